@@ -56,12 +56,15 @@ def duck_rows(folder: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    """Make values comparable: timestamps to UTC epoch micros, Rows to tuples."""
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return ("ts", v)
-    if isinstance(v, float) and math.isnan(v):
-        return ("nan",)
+        return round((v - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
@@ -70,9 +73,8 @@ def _norm(v):
 def _key(row):
     out = []
     for v in row:
-        v = _norm(v)
         if isinstance(v, float):
-            out.append((1, round(v, 4)))
+            out.append((1, float("inf") if math.isnan(v) else round(v, 4)))
         elif v is None:
             out.append((0, ""))
         else:
@@ -81,8 +83,10 @@ def _key(row):
 
 
 def _close(a, b) -> bool:
-    a, b = _norm(a), _norm(b)
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+    if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
+        return True
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) \
+            and not isinstance(b, bool):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
     if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
         return all(_close(x, y) for x, y in zip(a, b))
@@ -90,8 +94,8 @@ def _close(a, b) -> bool:
 
 
 def assert_same_rows(actual, expected, ordered: bool = False):
-    actual = [tuple(r) for r in actual]
-    expected = [tuple(r) for r in expected]
+    actual = [_norm(tuple(r)) for r in actual]
+    expected = [_norm(tuple(r)) for r in expected]
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     if not ordered:
         actual = sorted(actual, key=_key)
