@@ -73,8 +73,8 @@ def _norm(v):
 def _key(row):
     out = []
     for v in row:
-        if isinstance(v, float):
-            out.append((1, float("inf") if math.isnan(v) else round(v, 4)))
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((1, float("inf") if math.isnan(v) else round(float(v), 4)))
         elif v is None:
             out.append((0, ""))
         else:
