@@ -45,10 +45,17 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", quarantine_reason()).filter(F.col("reason").isNotNull())
 
 
-def store_rows(raw: DataFrame) -> DataFrame:
-    """Good raw rows reduced to the store's shape: one latest row per ``(path, slot)``."""
-    good = raw.filter(quarantine_reason().isNull()).withColumn("epoch", slot_of("epoch"))
-    latest = latest_per_slot(good, keep_received=True)
+def store_rows(raw: DataFrame, validate: bool = True) -> DataFrame:
+    """Raw rows reduced to the store's shape: one latest row per ``(path, slot)``.
+
+    With ``validate`` (the clean store) bad rows are left out; without it every
+    row takes part and NaN counts as a gap, which is what the reports use.
+    """
+    if validate:
+        rows = raw.filter(quarantine_reason().isNull())
+    else:
+        rows = raw.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+    latest = latest_per_slot(rows.withColumn("epoch", slot_of("epoch")), keep_received=True)
     return latest.select("path", "epoch", "value", "received_at",
                          F.to_date(F.timestamp_seconds("epoch")).alias("day"))
 
