@@ -19,8 +19,12 @@ def _col(c) -> Column:
 
 
 def nodes(path="path") -> Column:
-    """The path split into its nodes (a literal-dot split, empty nodes kept)."""
-    return F.split(_col(path), "[.]", -1)
+    """The path split into its nodes (a literal-dot split, empty nodes kept).
+
+    The pattern is an escaped single character, which the JVM splits without
+    running the regex engine.
+    """
+    return F.split(_col(path), "\\.", -1)
 
 
 def node(path="path", n: int = 3) -> Column:
@@ -33,8 +37,20 @@ def node_count(path="path") -> Column:
 
 
 def drop_node(path="path", n: int = 1) -> Column:
-    """The path with node ``n`` removed and the remaining nodes re-joined."""
-    return F.array_join(F.filter(nodes(path), lambda _, i: i != n), ".")
+    """The path with node ``n`` removed and the remaining nodes re-joined.
+
+    Written as two anchored replacements (node ``n`` followed by a dot, or node
+    ``n`` as the last node) so it compiles to plain code instead of a lambda
+    over an array.  A path with ``n`` or fewer nodes is returned unchanged.
+    """
+    p = _col(path)
+    count = node_count(p)
+    inner = F.regexp_replace(p, "^((?:[^.]*\\.){%d})[^.]*\\." % n, "$1")
+    if n == 0:
+        last = F.lit("")
+    else:
+        last = F.regexp_replace(p, "^((?:[^.]*\\.){%d}[^.]*)\\.[^.]*$" % (n - 1), "$1")
+    return F.when(count > n + 1, inner).when(count == n + 1, last).otherwise(p)
 
 
 def _glob_body(pattern: str) -> str:
@@ -81,6 +97,14 @@ def glob_to_regex(pattern: str) -> str:
     return "^" + _glob_body(pattern) + "$"
 
 
+def glob_literal_suffix(pattern: str) -> str:
+    """The literal text after the last wildcard (empty when the glob ends in one)."""
+    cut = -1
+    for ch in "*}]?":
+        cut = max(cut, pattern.rfind(ch))
+    return pattern[cut + 1:]
+
+
 def glob_literal_prefix(pattern: str) -> str:
     """The literal text before the first wildcard; Parquet can skip on it."""
     cut = len(pattern)
@@ -98,6 +122,11 @@ def path_matches_glob(pattern: str, path="path") -> Column:
     pushes into the Parquet scan as a row-group filter.
     """
     cond = _col(path).rlike(glob_to_regex(pattern))
+    # Cheap literal tests first: conjuncts short-circuit, so the regex only
+    # runs on rows that already have the right head and tail.
+    suffix = glob_literal_suffix(pattern)
+    if suffix and suffix != pattern:
+        cond = _col(path).endswith(suffix) & cond
     prefix = glob_literal_prefix(pattern)
     if prefix:
         cond = _col(path).startswith(prefix) & cond

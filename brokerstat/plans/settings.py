@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brokerstat.functions.paths import nodes, path_matches_glob
+from brokerstat.functions.paths import drop_node, glob_literal_prefix, nodes, path_matches_glob
 from brokerstat.functions.patterns import start_anchored
 from brokerstat.functions.timefmt import lookback_seconds, slot_range_filter
 from brokerstat.operators.ranking import top_k_per_group
@@ -59,7 +59,7 @@ def validate_settings(settings: DataFrame) -> DataFrame:
     ]
     reason = reduce(lambda acc, chk: acc.when(~chk[1], F.lit(chk[0])),
                     checks[1:], F.when(~checks[0][1], F.lit(checks[0][0])))
-    topic_node = F.size(F.split(F.substring_index(pattern, "{topics}", 1), "[.]", -1)) - 1
+    topic_node = F.size(F.split(F.substring_index(pattern, "{topics}", 1), "\\.", -1)) - 1
     return settings.select(
         "*", reason.isNull().alias("valid"), reason.alias("reason"),
         agg.alias("agg"), lookback_seconds("lookback").alias("lookback_s"),
@@ -112,6 +112,13 @@ def load_jobs(settings: DataFrame, now: int, setting_id: int | None = None) -> l
     return jobs
 
 
+def _pushable(spec: ReportSpec) -> Column:
+    start, end = spec.end - spec.lookback, spec.end
+    cond = (F.col("epoch") >= F.lit(-(-start // 60) * 60)) & (F.col("epoch") <= F.lit((end // 60) * 60 + 59))
+    prefix = glob_literal_prefix(spec.pattern)
+    return cond & F.col("path").startswith(prefix) if prefix else cond
+
+
 def _job_condition(spec: ReportSpec) -> Column:
     cond = path_matches_glob(spec.pattern) & slot_range_filter(spec.end - spec.lookback, spec.end)
     if spec.regex is not None:
@@ -133,16 +140,27 @@ def reports_for_settings(spark: SparkSession, samples: DataFrame,
     if not jobs:
         empty = "setting_id long, position int, at_timestamp string, target string, message_count double"
         return spark.createDataFrame([], empty)
-    conditions = [(j.setting_id, _job_condition(j.spec)) for j in jobs]
-    rows = samples.filter(reduce(lambda a, b: a | b, (c for _, c in conditions)))
-    tags = F.array_compact(F.array(*[F.when(c, F.lit(sid)) for sid, c in conditions]))
-    tagged = rows.withColumn("setting_id", F.explode(tags))
-    # Per-job node positions, looked up from a small literal map.
-    merge_map = F.create_map(*[x for j in jobs for x in (F.lit(j.setting_id), F.lit(j.spec.merge_node))])
-    name_map = F.create_map(*[x for j in jobs for x in (F.lit(j.setting_id), F.lit(j.spec.name_node))])
-    agg_map = F.create_map(*[x for j in jobs for x in (F.lit(j.setting_id), F.lit(j.spec.agg))])
-    m = F.element_at(merge_map, F.col("setting_id"))
-    series = F.array_join(F.filter(nodes("path"), lambda _, i: i != m), ".")
+    # A cheap pre-filter Parquet can use (the union of the jobs' epoch ranges
+    # and their literal path prefixes); each job's full condition is then
+    # evaluated once per row to tag the row with the jobs it feeds.
+    scan_filter = reduce(lambda a, b: a | b, (_pushable(j.spec) for j in jobs))
+    tags = F.array_compact(F.array(*[F.when(_job_condition(j.spec), F.lit(j.setting_id))
+                                     for j in jobs]))
+    tagged = samples.filter(scan_filter).withColumn("_tags", tags) \
+        .filter(F.size("_tags") > 0).withColumn("setting_id", F.explode("_tags")).drop("_tags")
+    # Per-job node positions: a short CASE over the distinct values in use.
+    series = None
+    for m in sorted({j.spec.merge_node for j in jobs}):
+        ids = [j.setting_id for j in jobs if j.spec.merge_node == m]
+        branch = F.col("setting_id").isin(ids)
+        series = F.when(branch, drop_node("path", m)) if series is None else \
+            series.when(branch, drop_node("path", m))
+    name_node = None
+    for k in sorted({j.spec.name_node for j in jobs}):
+        ids = [j.setting_id for j in jobs if j.spec.name_node == k]
+        branch = F.col("setting_id").isin(ids)
+        name_node = F.when(branch, F.lit(k)) if name_node is None else name_node.when(branch, F.lit(k))
+    sum_ids = [j.setting_id for j in jobs if j.spec.agg == "sum"]
     cleaned = clean_values(tagged).withColumn("series", series)
     latest = latest_per_slot(cleaned, keys=("setting_id", "path", "epoch"), carry=("series",),
                              cluster=("setting_id", "series", "epoch"))
@@ -150,10 +168,9 @@ def reports_for_settings(spark: SparkSession, samples: DataFrame,
     records = merged.groupBy("setting_id", "series").agg(
         F.max("epoch").cast("string").alias("at_timestamp"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("_sum"), F.avg("value").alias("_avg"))
-    is_sum = F.element_at(agg_map, F.col("setting_id")) == "sum"
+    is_sum = F.col("setting_id").isin(sum_ids)
     records = records.select(
-        "setting_id", "at_timestamp",
-        F.get(F.split("series", "[.]", -1), F.element_at(name_map, F.col("setting_id"))).alias("target"),
+        "setting_id", "at_timestamp", F.get(nodes("series"), name_node).alias("target"),
         F.when(is_sum, F.col("_sum")).otherwise(F.col("_avg")).alias("value")
     ).filter(F.col("value").isNotNull())
     totals = records.groupBy("setting_id").agg(F.sum("value").alias("_total"))
