@@ -49,10 +49,10 @@ def render_requests(batches: DataFrame, endpoint: str, start: str = "-5minutes",
     return batches.select("batch_id", url.alias("url"))
 
 
-def http_get(url: str, timeout: float = 30.0) -> tuple[int | None, str | None]:
-    """The default transport: one GET, returning ``(status, body)``."""
+def http_get(request: dict, attempt: int, timeout: float = 30.0) -> tuple[int | None, str | None]:
+    """The default transport: one GET of ``request['url']``, returning ``(status, body)``."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as reply:
+        with urllib.request.urlopen(request["url"], timeout=timeout) as reply:
             return reply.status, reply.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
@@ -63,14 +63,17 @@ def http_get(url: str, timeout: float = 30.0) -> tuple[int | None, str | None]:
 FETCH_SCHEMA = ("batch_id long, attempt int, requested_at timestamp, status int, "
                 "url string, body string")
 
+Transport = Callable[[dict, int], tuple]
 
-def render_fetch(requests: DataFrame, transport: Callable[[str], tuple] | None = None,
-                 attempts: int = 3, backoff: float = 0.5, partitions: int | None = None) -> DataFrame:
+
+def render_fetch(requests: DataFrame, transport: Transport | None = None, attempts: int = 3,
+                 backoff: float = 0.5, partitions: int | None = None) -> DataFrame:
     """Run every request on the executors with up to ``attempts`` tries.
 
     One output row per attempt, like the saved replies: a batch stops after its
-    first 2xx reply; connection failures give a null status.  ``transport`` is
-    any picklable ``url -> (status, body)`` callable (HTTP by default), so a
+    first 2xx reply; a connection failure gives a null status.  ``transport``
+    is any picklable ``(request row as dict, attempt) -> (status, body)``
+    callable (HTTP by default); extra request columns reach it unchanged, so a
     recorded or fake endpoint can stand in.  Resolving the attempts into one
     outcome is :func:`brokerstat.operators.responses.batch_outcomes`.
     """
@@ -81,11 +84,12 @@ def render_fetch(requests: DataFrame, transport: Callable[[str], tuple] | None =
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             rows = []
-            for batch_id, url in zip(frame["batch_id"], frame["url"]):
+            for request in frame.to_dict("records"):
                 for attempt in range(1, attempts + 1):
                     started = pd.Timestamp.now(tz="UTC")
-                    status, body = get(url)
-                    rows.append((batch_id, attempt, started, status, url, body))
+                    status, body = get(request, attempt)
+                    status = None if status is None or pd.isna(status) else int(status)
+                    rows.append((request["batch_id"], attempt, started, status, request["url"], body))
                     if status is not None and 200 <= status <= 299:
                         break
                     if attempt < attempts and backoff:
@@ -96,4 +100,4 @@ def render_fetch(requests: DataFrame, transport: Callable[[str], tuple] | None =
             out["attempt"] = out["attempt"].astype("int32")
             yield out
 
-    return requests.select("batch_id", "url").mapInPandas(fetch, FETCH_SCHEMA)
+    return requests.mapInPandas(fetch, FETCH_SCHEMA)
