@@ -39,10 +39,14 @@ def top_k(records: DataFrame, k: int = 20) -> DataFrame:
 
 
 def total_row(records: DataFrame, label: str | None, as_of: int) -> DataFrame:
-    """The summary row: ``as_of`` as a string, the label verbatim, the grand total."""
+    """The summary row: ``as_of`` as a string, the label verbatim, the grand total.
+
+    A missing label is the match-everything regex ``.*``, which is what a job
+    without a topic filter reports on.
+    """
     return records.agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("message_count")).select(
         F.lit(str(int(as_of))).alias("at_timestamp"),
-        F.lit(label).cast("string").alias("target"), "message_count")
+        F.lit(".*" if label is None else label).cast("string").alias("target"), "message_count")
 
 
 def union_total(total: DataFrame, top: DataFrame) -> DataFrame:
