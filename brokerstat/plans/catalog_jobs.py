@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brokerstat.functions.paths import node, node_count
 from brokerstat.operators import catalog as cat
-from brokerstat.operators.samples import is_topic_metric
+from brokerstat.operators.samples import is_topic_metric, topic_slots
 from brokerstat.plans.ingestion import SPAN_END
 from brokerstat.session import work_dir
 from brokerstat.sources.tables import read_table
@@ -107,3 +107,27 @@ FROM metric_samples m JOIN dd ON split_part(m.path, '.', 4) = dd.topic
 WHERE len(string_split(m.path, '.')) > 3 AND m.epoch * 1000000 > epoch_us(dd.deleted_at)
 GROUP BY dd.topic, dd.deleted_at
 """
+
+
+def partition_load(samples: DataFrame, live: DataFrame, as_of: int, lookback: int) -> DataFrame:
+    """Per live, non-internal topic: its merged message-in rate and the load per partition.
+
+    ``avg_rate``/``peak_rate`` are the mean and maximum of the topic's non-null
+    merged slots over ``[as_of - lookback, as_of]`` (null when it reported none);
+    dividing by the partition count shows which topics need more partitions.
+    """
+    rates = topic_slots(samples, start=as_of - lookback, end=as_of).groupBy("topic").agg(
+        F.avg("value").alias("avg_rate"), F.max("value").alias("peak_rate"))
+    topics = live.filter(~F.col("is_internal")).select("topic_id", "topic", "partitions")
+    joined = topics.join(rates, "topic", "left")
+    per = F.when(F.col("partitions") > 0, F.col("partitions").cast("double"))
+    return joined.select("topic_id", "topic", "partitions", "avg_rate", "peak_rate",
+                         (F.col("avg_rate") / per).alias("avg_rate_per_partition"),
+                         (F.col("peak_rate") / per).alias("peak_rate_per_partition"))
+
+
+def partition_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Message-in load per partition of every live topic over the last day of the span."""
+    listing, changes = _inputs(spark, folder)
+    return partition_load(read_samples(spark, folder), cat.live_catalog(listing, changes),
+                          SPAN_END, 86400)

@@ -110,3 +110,25 @@ def test_small_log_edge_cases(spark):
     assert hist == [(1, t(2026, 5, 4), t(2026, 5, 5), 3), (1, t(2026, 5, 5), t(2026, 5, 10), 6),
                     (1, t(2026, 5, 10), None, 1), (2, t(2026, 5, 4), t(2026, 5, 7), 6),
                     (3, t(2026, 5, 8), None, 12)]
+
+
+def test_partition_load_matches_composition(spark, data_root):
+    import duckdb
+
+    from brokerstat.plans.catalog_jobs import partition_load_report_job
+    from brokerstat.plans.rollup_jobs import merged_slots_sql
+
+    folder = os.path.join(data_root, "sf0.1")
+    got = partition_load_report_job(spark, folder).collect()
+    lt, ch = read_table(spark, folder, "broker_topics"), read_table(spark, folder, "topic_changes")
+    live = live_catalog(lt, ch).toPandas()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW metric_samples AS SELECT * FROM read_parquet('{folder}/metric_samples.parquet')")
+    con.register("live", live)
+    sql = "WITH" + merged_slots_sql(("MessagesInPerSec",), None, 1779062400 - 86400, 1779062400) + """,
+        r AS (SELECT topic, avg(value) AS a, max(value) AS p FROM merged GROUP BY topic)
+        SELECT topic_id, l.topic, partitions, a, p,
+               CASE WHEN partitions > 0 THEN a / partitions END,
+               CASE WHEN partitions > 0 THEN p / partitions END
+        FROM live l LEFT JOIN r ON l.topic = r.topic WHERE NOT is_internal"""
+    assert_same_rows(got, [tuple(r) for r in con.execute(sql).fetchall()])
