@@ -225,3 +225,28 @@ def test_series_json_source_fails_on_bad_records(spark, tmp_path):
     bad.write_text(json.dumps([{"target": "a", "datapoints": "not a list"}]))
     with pytest.raises(Exception):
         series_source(spark, str(bad), "json").collect()
+
+
+def test_fetch_retries_and_failure_policy(spark):
+    from brokerstat.operators.responses import FetchFailed, fetched_series
+    from brokerstat.sources.render import render_fetch
+
+    body = json.dumps([{"target": "app_in_a", "datapoints": [[1.5, 60], [None, 120]]}])
+    # Scripted replies of a made-up endpoint: batch 1 succeeds on its third try,
+    # batch 2 never does.
+    script = {1: [(500, "<html>busy</html>"), (503, None), (200, body)], 2: [(500, "x")] * 3}
+
+    def transport(request, attempt):
+        return script[request["batch_id"]][attempt - 1]
+
+    requests = spark.createDataFrame([(1, "http://h/render?a"), (2, "http://h/render?b")],
+                                     "batch_id long, url string")
+    fetched = render_fetch(requests, transport, attempts=3, backoff=0.0) \
+        .withColumn("run_id", F.lit(7).cast("long")) \
+        .withColumn("response_id", F.col("batch_id") * 10 + F.col("attempt"))
+    rows = sorted((r["batch_id"], r["attempt"], r["status"]) for r in fetched.collect())
+    assert rows == [(1, 1, 500), (1, 2, 503), (1, 3, 200), (2, 1, 500), (2, 2, 500), (2, 3, 500)]
+    with pytest.raises(FetchFailed):
+        fetched_series(fetched)
+    (series,) = fetched_series(fetched, on_error="skip").collect()
+    assert series["target"] == "app_in_a" and series["datapoints"] == [[1.5, 60.0], [None, 120.0]]
