@@ -192,12 +192,12 @@ def heavy_topics(samples: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counts are exact (a hash aggregate with map-side combining reads the feed
     once), which is within any approximate bound.
     """
-    counts = samples.groupBy(F.when(is_topic_metric(), node("path", 3)).alias("topic")) \
+    counts = samples.filter(is_topic_metric()).groupBy(node("path", 3).alias("topic")) \
         .agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = counts.agg(F.sum("approx_rows").alias("_n")).withColumn("_k", F.lit(1))
-    shared = counts.filter(F.col("topic").isNotNull()).withColumn("_k", F.lit(1)) \
-        .join(F.broadcast(total), "_k")
-    return shared.select("topic", "approx_rows", (F.col("approx_rows") / F.col("_n")).alias("share")) \
+    # N counts every row; as a scalar subquery over the bare table it needs no
+    # columns (Parquet answers from file footers) and no join.
+    total_rows = samples.select(F.count(F.lit(1))).scalar()
+    return counts.select("topic", "approx_rows", (F.col("approx_rows") / total_rows).alias("share")) \
         .filter(F.col("share") >= min_share)
 
 

@@ -3,11 +3,14 @@
 Raw deliveries are validated first.  Bad rows (malformed paths, NaN or
 infinite values) go to a quarantine table with a reason; good rows are reduced
 to the latest delivery per ``(path, slot)`` (ties: a non-null value, then the
-larger) and written partitioned by UTC day.  Null values stay as gaps.
+larger) and written partitioned by UTC day, and inside each day by hour of the
+slot, so an upsert rewrites only the hours it reaches rather than whole days.
+Readers see the columns ``path, epoch, value, received_at, day``.  Null values
+stay as gaps.
 
 * :func:`ingest_samples` builds or rebuilds the store from raw rows.
 * :func:`merge_samples` folds a late batch into an existing store, rewriting
-  only the day partitions the batch reaches (dynamic partition overwrite).
+  only the day/hour partitions the batch reaches (dynamic partition overwrite).
   Both are idempotent: the winner of a slot is a maximum, so re-running on the
   same input reproduces the same table.
 """
@@ -27,6 +30,8 @@ from brokerstat.sources.tables import samples as read_samples
 GOOD_PATH = r"^[A-Za-z0-9_-]+(\.[A-Za-z0-9_-]+)*$"
 
 STORE_SCHEMA = T.StructType(list(schemas.METRIC_SAMPLES.fields) + [T.StructField("day", T.DateType())])
+STORE_LAYOUT = T.StructType(list(STORE_SCHEMA.fields) + [T.StructField("hour", T.IntegerType())])
+PARTITIONS = ["day", "hour"]
 QUARANTINE_SCHEMA = T.StructType(list(schemas.METRIC_SAMPLES.fields) + [
     T.StructField("reason", T.StringType()), T.StructField("batch", T.StringType())])
 
@@ -60,12 +65,18 @@ def store_rows(raw: DataFrame, validate: bool = True) -> DataFrame:
                          F.to_date(F.timestamp_seconds("epoch")).alias("day"))
 
 
+def hour_of(epoch="epoch"):
+    return F.hour(F.timestamp_seconds(epoch)).cast("int")
+
+
 def _write_store(rows: DataFrame, store_path: str) -> None:
-    # Sorting inside each task writes one file per day at a time, and sorted
-    # files give later readers tight path/epoch statistics to skip on.
-    (rows.sortWithinPartitions("day", "path", "epoch").write
+    # Sorting inside each task writes one file per partition at a time, and
+    # sorted files give later readers tight path/epoch statistics to skip on.
+    if "hour" not in rows.columns:
+        rows = rows.withColumn("hour", hour_of())
+    (rows.sortWithinPartitions("day", "hour", "path", "epoch").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(store_path))
+     .partitionBy(*PARTITIONS).parquet(store_path))
 
 
 def _write_quarantine(bad: DataFrame, quarantine_path: str, batch: str) -> None:
@@ -74,7 +85,12 @@ def _write_quarantine(bad: DataFrame, quarantine_path: str, batch: str) -> None:
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(store_path)
+    return read_store_partitions(spark, store_path).drop("hour")
+
+
+def read_store_partitions(spark: SparkSession, store_path: str) -> DataFrame:
+    """The store with its ``hour`` partition column, for pruning by day and hour."""
+    return spark.read.schema(STORE_LAYOUT).parquet(store_path)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -90,19 +106,21 @@ def ingest_samples(raw: DataFrame, store_path: str, quarantine_path: str,
 
 def merge_samples(spark: SparkSession, batch_rows: DataFrame, store_path: str,
                   quarantine_path: str, batch: str, staging_path: str) -> None:
-    """Merge a batch of raw rows into the store, touching only its days.
+    """Merge a batch of raw rows into the store, touching only its days and hours.
 
-    The affected day partitions are read (partition pruning), combined with
-    the batch, reduced again and staged to ``staging_path``; the staged rows
-    then replace exactly those partitions.  Staging cuts the lineage, so the
-    overwrite never reads the files it replaces.
+    The affected partitions are read (partition pruning through a semi-join
+    with the batch's day/hour pairs), combined with the batch, reduced again
+    and staged to ``staging_path``; the staged rows then replace exactly those
+    partitions.  Staging cuts the lineage, so the overwrite never reads the
+    files it replaces.
     """
     _write_quarantine(quarantined_rows(batch_rows), quarantine_path, batch)
-    fresh = store_rows(batch_rows).select(*schemas.METRIC_SAMPLES.fieldNames())
-    days = fresh.select(F.to_date(F.timestamp_seconds("epoch")).alias("day")).distinct()
-    existing = read_store(spark, store_path).join(F.broadcast(days), "day", "left_semi") \
-        .select(*schemas.METRIC_SAMPLES.fieldNames())
-    combined = store_rows(existing.unionByName(fresh))
+    fresh = store_rows(batch_rows).withColumn("hour", hour_of())
+    touched = fresh.select(*PARTITIONS).distinct()
+    existing = read_store_partitions(spark, store_path).join(F.broadcast(touched), PARTITIONS,
+                                                             "left_semi")
+    columns = schemas.METRIC_SAMPLES.fieldNames()
+    combined = store_rows(existing.select(*columns).unionByName(fresh.select(*columns)))
     combined.write.mode("overwrite").parquet(staging_path)
     _write_store(spark.read.schema(STORE_SCHEMA).parquet(staging_path), store_path)
 

@@ -2,8 +2,8 @@
 
 All three share :mod:`brokerstat.streaming.store_stream`.  The last two keep
 an unvalidated latest-delivery table (NaN as a gap, as the reports define it)
-and add a refresher that recomputes the touched days of their output table from the
-store, so late rows (hours or days late) update the windows they belong to.
+and add a refresher that recomputes the touched hours of their output table from
+the store, so late rows (hours or days late) update the windows they belong to.
 """
 
 from __future__ import annotations
@@ -17,16 +17,18 @@ from brokerstat.functions.timefmt import slot_of
 from brokerstat.operators.ranking import top_k_per_group
 from brokerstat.operators.samples import merged_slots, topic_measure_pattern
 from brokerstat.plans.ingestion import DEFAULT_REGEX
-from brokerstat.plans.store import STORE_SCHEMA, read_quarantine, read_store
+from brokerstat.plans.store import (STORE_SCHEMA, PARTITIONS, hour_of, read_quarantine, read_store,
+                                    read_store_partitions)
 from brokerstat.session import work_dir
-from brokerstat.streaming.store_stream import (overwrite_days, raw_sample_stream, run_to_end,
-                                               start_store_stream)
+from brokerstat.streaming.store_stream import (overwrite_partitions, raw_sample_stream, run_to_end,
+                                               start_store_stream, touched_partitions)
 
 MESSAGES_IN = topic_measure_pattern("MessagesInPerSec", "OneMinuteRate")
 
 
-def _store_days(spark: SparkSession, store_path: str, days: list) -> DataFrame:
-    rows = read_store(spark, store_path).filter(F.col("day").isin(days))
+def _store_hours(spark: SparkSession, store_path: str, pairs: list) -> DataFrame:
+    rows = read_store_partitions(spark, store_path).join(
+        F.broadcast(touched_partitions(spark, pairs)), PARTITIONS, "left_semi")
     # The store already holds one latest row per (path, slot); its received_at
     # lets the shared merge keep that same row.
     return rows.select("path", "epoch", "value", "received_at")
@@ -58,10 +60,11 @@ def hourly_reports(store_rows: DataFrame, regex: str = DEFAULT_REGEX, k: int = 2
 
 
 def _refresher(builder, out_path: str, time_col: str):
-    def refresh(spark: SparkSession, store_path: str, days: list) -> None:
-        result = builder(_store_days(spark, store_path, days)).withColumn(
-            "day", F.to_date(F.timestamp_seconds(time_col)))
-        overwrite_days(result, out_path, f"{out_path}-stage/{uuid.uuid4().hex}")
+    def refresh(spark: SparkSession, store_path: str, pairs: list) -> None:
+        result = builder(_store_hours(spark, store_path, pairs)) \
+            .withColumn("day", F.to_date(F.timestamp_seconds(time_col))) \
+            .withColumn("hour", hour_of(time_col))
+        overwrite_partitions(result, out_path, f"{out_path}-stage/{uuid.uuid4().hex}")
     return refresh
 
 
@@ -89,7 +92,7 @@ def stream_hourly_reports(spark: SparkSession, source_dir: str, base: str,
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("day")
+    return spark.read.parquet(path).drop("day", "hour")
 
 
 def samples_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:

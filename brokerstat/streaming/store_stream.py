@@ -1,15 +1,16 @@
 """Keep the clean sample store current from the raw feed read as a stream.
 
-Each micro-batch (``foreachBatch``) is upserted into the day-partitioned store
-with the store's own rules: the latest delivery of a ``(path, slot)`` wins, no
-matter how late it arrives.  Derived tables (topic windows, hourly reports)
-are then recomputed for exactly the days the batch touched and swapped in with
-a dynamic partition overwrite.
+Each micro-batch (``foreachBatch``) is upserted into the store (partitioned by
+day and hour) with the store's own rules: the latest delivery of a
+``(path, slot)`` wins, no matter how late it arrives.  Only the day/hour
+partitions the batch reaches are read and rewritten.  Derived tables (topic
+windows, hourly reports) are then recomputed for exactly those hours and
+swapped in with a dynamic partition overwrite.
 
 Restarts are safe: the checkpoint records which files were consumed; a batch
 that was written but not yet committed is replayed, and replaying it changes
 nothing, because the upsert keeps a maximum, quarantine rows are written to a
-partition named after the batch id, and derived days are recomputed whole.
+partition named after the batch id, and derived hours are recomputed whole.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from brokerstat import schemas
-from brokerstat.plans.store import (STORE_SCHEMA, _write_quarantine, _write_store, quarantined_rows,
-                                    read_store, store_rows)
+from brokerstat.plans.store import (PARTITIONS, STORE_SCHEMA, _write_quarantine, _write_store,
+                                    hour_of, quarantined_rows, read_store_partitions, store_rows)
 
 Refresher = Callable[[SparkSession, str, list], None]
 
@@ -45,9 +46,14 @@ def _store_exists(spark: SparkSession, store_path: str) -> bool:
         return False
 
 
+def touched_partitions(spark: SparkSession, pairs: list) -> DataFrame:
+    """A small frame of ``(day, hour)`` pairs (bounded by the hours in the data)."""
+    return spark.createDataFrame(pairs, "day date, hour int")
+
+
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str,
                  validate: bool = True) -> list:
-    """Fold one batch of raw rows into ``<base>/store``; return the days it touched.
+    """Fold one batch of raw rows into ``<base>/store``; return the ``(day, hour)`` pairs touched.
 
     ``validate`` keeps the clean store (bad rows quarantined); without it the
     table keeps every path's latest delivery with NaN as a gap, the input the
@@ -58,21 +64,22 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str
     try:
         if validate:
             _write_quarantine(quarantined_rows(batch), quarantine_path, f"stream-{batch_id}")
-        fresh = store_rows(batch, validate).persist()
-        days = [r["day"] for r in fresh.select("day").distinct().collect()]
-        if days:
+        fresh = store_rows(batch, validate).withColumn("hour", hour_of()).persist()
+        pairs = [(r["day"], r["hour"]) for r in fresh.select(*PARTITIONS).distinct().collect()]
+        if pairs:
             if _store_exists(spark, store_path):
-                existing = read_store(spark, store_path).filter(F.col("day").isin(days)) \
-                    .select(*schemas.METRIC_SAMPLES.fieldNames())
-                merged = store_rows(existing.unionByName(
-                    fresh.select(*schemas.METRIC_SAMPLES.fieldNames())), validate)
+                columns = schemas.METRIC_SAMPLES.fieldNames()
+                existing = read_store_partitions(spark, store_path).join(
+                    F.broadcast(touched_partitions(spark, pairs)), PARTITIONS, "left_semi")
+                merged = store_rows(existing.select(*columns).unionByName(fresh.select(*columns)),
+                                    validate)
                 stage = f"{base}/stage/batch={batch_id}"
                 merged.write.mode("overwrite").parquet(stage)
                 _write_store(spark.read.schema(STORE_SCHEMA).parquet(stage), store_path)
             else:
                 _write_store(fresh, store_path)
         fresh.unpersist()
-        return days
+        return pairs
     finally:
         batch.unpersist()
 
@@ -80,13 +87,13 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str
 def start_store_stream(spark: SparkSession, raw: DataFrame, base: str,
                        refreshers: tuple[Refresher, ...] = (), available_now: bool = True,
                        checkpoint: str | None = None, validate: bool = True) -> StreamingQuery:
-    """Start the upsert stream; ``refreshers`` rebuild derived tables per touched day."""
+    """Start the upsert stream; ``refreshers`` rebuild derived tables per touched hour."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        days = upsert_batch(spark, batch, batch_id, base, validate)
-        if days:
+        pairs = upsert_batch(spark, batch, batch_id, base, validate)
+        if pairs:
             for refresh in refreshers:
-                refresh(spark, f"{base}/store", days)
+                refresh(spark, f"{base}/store", pairs)
 
     writer = raw.writeStream.foreachBatch(on_batch).option(
         "checkpointLocation", checkpoint or f"{base}/checkpoint")
@@ -102,9 +109,9 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def overwrite_days(result: DataFrame, path: str, stage: str) -> None:
-    """Replace the day partitions present in ``result`` (staged first to cut lineage)."""
+def overwrite_partitions(result: DataFrame, path: str, stage: str) -> None:
+    """Replace the day/hour partitions present in ``result`` (staged first to cut lineage)."""
     result.write.mode("overwrite").parquet(stage)
     staged = result.sparkSession.read.schema(result.schema).parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+     .partitionBy(*PARTITIONS).parquet(path))

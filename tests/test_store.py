@@ -15,10 +15,13 @@ from tests.conftest import assert_same_rows
 
 
 def _files(root):
+    """Data files per day partition (hour sub-partitions included)."""
     out = {}
     for day in sorted(os.listdir(root)):
         if day.startswith("day="):
-            out[day] = sorted(f for f in os.listdir(os.path.join(root, day)) if f.endswith(".parquet"))
+            out[day] = sorted(os.path.relpath(os.path.join(d, f), root)
+                              for d, _, files in os.walk(os.path.join(root, day))
+                              for f in files if f.endswith(".parquet"))
     return out
 
 

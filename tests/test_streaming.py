@@ -53,9 +53,9 @@ def test_derived_streams_match_batch(spark, sf001):
         frame.coalesce(1).write.parquet(os.path.join(source, f"f-{i}"))
     raw = read_samples(spark, sf001)
     rates = spark.read.parquet(stream_topic_rates(
-        spark, os.path.join(source, "*"), tempfile.mkdtemp(), "*.parquet")).drop("day")
+        spark, os.path.join(source, "*"), tempfile.mkdtemp(), "*.parquet")).drop("day", "hour")
     assert_same_rows(rates.collect(), topic_windows(raw).collect())
     reports = spark.read.parquet(stream_hourly_reports(
-        spark, os.path.join(source, "*"), tempfile.mkdtemp(), "*.parquet")).drop("day")
+        spark, os.path.join(source, "*"), tempfile.mkdtemp(), "*.parquet")).drop("day", "hour")
     assert_same_rows(reports.select("window_start", "position", "at_timestamp", "target",
                                     "message_count").collect(), hourly_reports(raw).collect())
