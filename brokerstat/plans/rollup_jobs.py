@@ -32,8 +32,12 @@ def hourly_rollup(samples: DataFrame) -> DataFrame:
 
 
 def write_by_day(df: DataFrame, epoch_col: str, path: str) -> DataFrame:
-    """Write ``df`` partitioned by the UTC day of ``epoch_col``; return the table read back."""
-    (df.withColumn("day", F.to_date(F.timestamp_seconds(epoch_col)))
+    """Write ``df`` partitioned by the UTC day of ``epoch_col``; return the table read back.
+
+    Roll-ups hold one row per topic and hour (or report row) at most, so each
+    day's rows are gathered into one task and written as one file.
+    """
+    (df.withColumn("day", F.to_date(F.timestamp_seconds(epoch_col))).repartition("day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     return df.sparkSession.read.parquet(path).drop("day")

@@ -51,7 +51,16 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
 
 
 def store_rows(raw: DataFrame, validate: bool = True) -> DataFrame:
-    """Raw rows reduced to the store's shape: one latest row per ``(path, slot)``.
+    """Raw rows reduced to the store's columns: one latest row per ``(path, slot)``.
+
+    With ``validate`` (the clean store) bad rows are left out; without it every
+    row takes part and NaN counts as a gap, which is what the reports use.
+    """
+    return partitioned_rows(raw, validate).drop("hour")
+
+
+def partitioned_rows(raw: DataFrame, validate: bool = True) -> DataFrame:
+    """:func:`store_rows` plus the ``hour`` partition column, clustered for writing.
 
     With ``validate`` (the clean store) bad rows are left out; without it every
     row takes part and NaN counts as a gap, which is what the reports use.
@@ -60,15 +69,31 @@ def store_rows(raw: DataFrame, validate: bool = True) -> DataFrame:
         rows = raw.filter(quarantine_reason().isNull())
     else:
         rows = raw.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
-    latest = latest_per_slot(rows.withColumn("epoch", slot_of("epoch")), keep_received=True)
-    return latest.select("path", "epoch", "value", "received_at",
-                         F.to_date(F.timestamp_seconds("epoch")).alias("day"))
+    rows = rows.withColumn("epoch", slot_of("epoch")) \
+        .withColumn("day", F.to_date(F.timestamp_seconds("epoch"))).withColumn("hour", hour_of()) \
+        .withColumn("_bucket", F.pmod(F.xxhash64("path"), F.lit(_buckets(raw))))
+    # The shuffle is clustered by the output partition (day, hour) and a path
+    # bucket: each task then holds whole partitions' buckets and writes one
+    # file for each, instead of one file per partition it happens to touch.
+    latest = latest_per_slot(rows, carry=("day", "hour", "_bucket"),
+                             cluster=("day", "hour", "_bucket"), keep_received=True)
+    return latest.select("path", "epoch", "value", "received_at", "day", "hour")
 
 
 def hour_of(epoch="epoch"):
     return F.hour(F.timestamp_seconds(epoch)).cast("int")
 
 
+def _buckets(df: DataFrame) -> int:
+    """Path buckets per hour: about one hour's share of the shuffle partitions.
+
+    Keys are (day, hour, bucket), so a day spreads over roughly as many keys as
+    there are shuffle partitions; file count stays near days x partitions.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, -(-partitions // 24))
+
+
 def _write_store(rows: DataFrame, store_path: str) -> None:
     # Sorting inside each task writes one file per partition at a time, and
     # sorted files give later readers tight path/epoch statistics to skip on.
@@ -101,7 +126,7 @@ def ingest_samples(raw: DataFrame, store_path: str, quarantine_path: str,
                    batch: str = "initial") -> None:
     """Write the clean store (by day) and the quarantine (by batch label)."""
     _write_quarantine(quarantined_rows(raw), quarantine_path, batch)
-    _write_store(store_rows(raw), store_path)
+    _write_store(partitioned_rows(raw), store_path)
 
 
 def merge_samples(spark: SparkSession, batch_rows: DataFrame, store_path: str,
@@ -115,14 +140,14 @@ def merge_samples(spark: SparkSession, batch_rows: DataFrame, store_path: str,
     files it replaces.
     """
     _write_quarantine(quarantined_rows(batch_rows), quarantine_path, batch)
-    fresh = store_rows(batch_rows).withColumn("hour", hour_of())
+    fresh = partitioned_rows(batch_rows)
     touched = fresh.select(*PARTITIONS).distinct()
     existing = read_store_partitions(spark, store_path).join(F.broadcast(touched), PARTITIONS,
                                                              "left_semi")
     columns = schemas.METRIC_SAMPLES.fieldNames()
-    combined = store_rows(existing.select(*columns).unionByName(fresh.select(*columns)))
+    combined = partitioned_rows(existing.select(*columns).unionByName(fresh.select(*columns)))
     combined.write.mode("overwrite").parquet(staging_path)
-    _write_store(spark.read.schema(STORE_SCHEMA).parquet(staging_path), store_path)
+    _write_store(spark.read.schema(STORE_LAYOUT).parquet(staging_path), store_path)
 
 
 def resend_conflicts(raw: DataFrame) -> DataFrame:

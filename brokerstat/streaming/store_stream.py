@@ -23,8 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from brokerstat import schemas
-from brokerstat.plans.store import (PARTITIONS, STORE_SCHEMA, _write_quarantine, _write_store,
-                                    hour_of, quarantined_rows, read_store_partitions, store_rows)
+from brokerstat.plans.store import (PARTITIONS, STORE_LAYOUT, _write_quarantine, _write_store,
+                                    partitioned_rows, quarantined_rows, read_store_partitions)
 
 Refresher = Callable[[SparkSession, str, list], None]
 
@@ -40,7 +40,7 @@ def raw_sample_stream(spark: SparkSession, source_dir: str, glob: str = "*.parqu
 
 def _store_exists(spark: SparkSession, store_path: str) -> bool:
     try:
-        spark.read.schema(STORE_SCHEMA).parquet(store_path).limit(0).collect()
+        spark.read.schema(STORE_LAYOUT).parquet(store_path).limit(0).collect()
         return True
     except AnalysisException:
         return False
@@ -64,18 +64,18 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str
     try:
         if validate:
             _write_quarantine(quarantined_rows(batch), quarantine_path, f"stream-{batch_id}")
-        fresh = store_rows(batch, validate).withColumn("hour", hour_of()).persist()
+        fresh = partitioned_rows(batch, validate).persist()
         pairs = [(r["day"], r["hour"]) for r in fresh.select(*PARTITIONS).distinct().collect()]
         if pairs:
             if _store_exists(spark, store_path):
                 columns = schemas.METRIC_SAMPLES.fieldNames()
                 existing = read_store_partitions(spark, store_path).join(
                     F.broadcast(touched_partitions(spark, pairs)), PARTITIONS, "left_semi")
-                merged = store_rows(existing.select(*columns).unionByName(fresh.select(*columns)),
+                merged = partitioned_rows(existing.select(*columns).unionByName(fresh.select(*columns)),
                                     validate)
                 stage = f"{base}/stage/batch={batch_id}"
                 merged.write.mode("overwrite").parquet(stage)
-                _write_store(spark.read.schema(STORE_SCHEMA).parquet(stage), store_path)
+                _write_store(spark.read.schema(STORE_LAYOUT).parquet(stage), store_path)
             else:
                 _write_store(fresh, store_path)
         fresh.unpersist()
