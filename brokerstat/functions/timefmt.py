@@ -55,6 +55,16 @@ def lookback_seconds(column="lookback") -> Column:
     return F.when(c.rlike(LOOKBACK_PATTERN) & (value > 0), value)
 
 
+def utc_day(epoch="epoch") -> Column:
+    """The UTC calendar date of an epoch, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_col(epoch) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(epoch="epoch") -> Column:
+    """The UTC hour of day (0-23) of an epoch, whatever the session time zone."""
+    return (F.pmod(_col(epoch), F.lit(86400)) / F.lit(3600)).cast("int")
+
+
 def epoch_seconds_rounded(ts="ts") -> Column:
     """A timestamp as whole epoch seconds, rounded half up (not truncated)."""
     shifted = F.unix_micros(_col(ts)) + F.lit(500000)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerstat.functions.paths import node
-from brokerstat.functions.timefmt import slot_of
+from brokerstat.functions.timefmt import slot_of, utc_day
 from brokerstat.operators.ranking import top_k_per_group
 from brokerstat.operators.samples import (TOPIC_METRICS, clean_values, is_topic_metric,
                                           latest_per_slot, merged_slots, topic_slots)
@@ -37,7 +37,7 @@ def write_by_day(df: DataFrame, epoch_col: str, path: str) -> DataFrame:
     Roll-ups hold one row per topic and hour (or report row) at most, so each
     day's rows are gathered into one task and written as one file.
     """
-    (df.withColumn("day", F.to_date(F.timestamp_seconds(epoch_col))).repartition("day")
+    (df.withColumn("day", utc_day(epoch_col)).repartition("day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     return df.sparkSession.read.parquet(path).drop("day")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brokerstat import schemas
-from brokerstat.functions.timefmt import slot_of
+from brokerstat.functions.timefmt import slot_of, utc_day, utc_hour
 from brokerstat.operators.samples import latest_per_slot
 from brokerstat.session import work_dir
 from brokerstat.sources.tables import samples as read_samples
@@ -70,7 +70,7 @@ def partitioned_rows(raw: DataFrame, validate: bool = True) -> DataFrame:
     else:
         rows = raw.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
     rows = rows.withColumn("epoch", slot_of("epoch")) \
-        .withColumn("day", F.to_date(F.timestamp_seconds("epoch"))).withColumn("hour", hour_of()) \
+        .withColumn("day", utc_day("epoch")).withColumn("hour", hour_of()) \
         .withColumn("_bucket", F.pmod(F.xxhash64("path"), F.lit(_buckets(raw))))
     # The shuffle is clustered by the output partition (day, hour) and a path
     # bucket: each task then holds whole partitions' buckets and writes one
@@ -81,7 +81,7 @@ def partitioned_rows(raw: DataFrame, validate: bool = True) -> DataFrame:
 
 
 def hour_of(epoch="epoch"):
-    return F.hour(F.timestamp_seconds(epoch)).cast("int")
+    return utc_hour(epoch)
 
 
 def _buckets(df: DataFrame) -> int:

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerstat.functions.timefmt import slot_of
+from brokerstat.functions.timefmt import slot_of, utc_day
 from brokerstat.operators.ranking import top_k_per_group
 from brokerstat.operators.samples import merged_slots, topic_measure_pattern
 from brokerstat.plans.ingestion import DEFAULT_REGEX
@@ -62,7 +62,7 @@ def hourly_reports(store_rows: DataFrame, regex: str = DEFAULT_REGEX, k: int = 2
 def _refresher(builder, out_path: str, time_col: str):
     def refresh(spark: SparkSession, store_path: str, pairs: list) -> None:
         result = builder(_store_hours(spark, store_path, pairs)) \
-            .withColumn("day", F.to_date(F.timestamp_seconds(time_col))) \
+            .withColumn("day", utc_day(time_col)) \
             .withColumn("hour", hour_of(time_col))
         overwrite_partitions(result, out_path, f"{out_path}-stage/{uuid.uuid4().hex}")
     return refresh

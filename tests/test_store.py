@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from brokerstat.functions.timefmt import utc_day
 from brokerstat.plans.store import (ingest_samples, merge_samples, quarantined_rows,
                                     read_quarantine, read_store, store_rows)
 from brokerstat.sources.tables import samples as read_samples
@@ -27,14 +28,14 @@ def _files(root):
 
 def test_late_batch_merges_into_its_days_only(spark, sf001):
     raw = read_samples(spark, sf001)
-    cutoff = F.lit("2026-05-16 00:00:00").cast("timestamp")
+    cutoff = F.timestamp_seconds(F.lit(1778889600))  # 2026-05-16 00:00 UTC
     base = tempfile.mkdtemp(prefix="brokerstat-store-")
     store, quarantine = f"{base}/store", f"{base}/quarantine"
     ingest_samples(raw.filter(F.col("received_at") < cutoff), store, quarantine)
     before = _files(store)
     batch = raw.filter(F.col("received_at") >= cutoff)
     batch_days = {f"day={r[0]}" for r in batch.select(
-        F.to_date(F.timestamp_seconds(F.col("epoch") - F.pmod("epoch", F.lit(60))))).distinct().collect()}
+        utc_day(F.col("epoch") - F.pmod("epoch", F.lit(60)))).distinct().collect()}
     merge_samples(spark, batch, store, quarantine, "late", f"{base}/stage-1")
     after = _files(store)
     untouched = set(before) - batch_days
