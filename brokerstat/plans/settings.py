@@ -200,7 +200,7 @@ def report_per_setting_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports_for_settings(spark, read_samples(spark, folder), jobs)
 
 
-def run_configured_job(spark: SparkSession, folder: str, setting_id: int, now: int) -> DataFrame:
+def run_configured_setting(spark: SparkSession, folder: str, setting_id: int, now: int) -> DataFrame:
     """Validate one settings row, build its report, and deliver it as configured.
 
     Console jobs print every row untruncated; the others send keyless JSON
@@ -219,7 +219,7 @@ def run_configured_job(spark: SparkSession, folder: str, setting_id: int, now: i
 def configured_job_job(spark: SparkSession, folder: str) -> DataFrame:
     """The first configured job (smallest setting id) as of the end of the span."""
     first = settings_table(spark, folder).agg(F.min("setting_id")).collect()[0][0]
-    return run_configured_job(spark, folder, first, SPAN_END)
+    return run_configured_setting(spark, folder, first, SPAN_END)
 
 
 _LOOKBACK_RE = "'^-([0-9]+)(min|minutes|h|hours|d|days)$'"
