@@ -132,3 +132,47 @@ def test_partition_load_matches_composition(spark, data_root):
                CASE WHEN partitions > 0 THEN p / partitions END
         FROM live l LEFT JOIN r ON l.topic = r.topic WHERE NOT is_internal"""
     assert_same_rows(got, [tuple(r) for r in con.execute(sql).fetchall()])
+
+
+def _replayed_live(folder):
+    listing = pd.read_parquet(os.path.join(folder, "broker_topics.parquet"))
+    changes = pd.read_parquet(os.path.join(folder, "topic_changes.parquet"))
+    live, _ = replay(listing, changes)
+    return pd.DataFrame(live, columns=["topic_id", "topic", "partitions", "replication_factor",
+                                       "cleanup_policy", "retention_ms", "is_internal",
+                                       "created_at", "updated_at"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_drift_and_silent_topics(spark, data_root, scale):
+    import duckdb
+
+    from brokerstat.plans.catalog_jobs import catalog_drift_job, silent_topics_job
+
+    folder = os.path.join(data_root, scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW metric_samples AS SELECT * FROM read_parquet('{folder}/metric_samples.parquet')")
+    con.register("live", _replayed_live(folder))
+    drift = con.execute("""
+        WITH s AS (
+          SELECT split_part(path, '.', 4) AS topic, max(epoch) AS last_epoch FROM metric_samples
+          WHERE len(string_split(path, '.')) = 6 AND starts_with(path, 'servers.')
+            AND split_part(path, '.', 3) = 'KafkaBrokerTopicMetrics' GROUP BY 1),
+        c AS (SELECT DISTINCT topic FROM live WHERE NOT is_internal)
+        SELECT coalesce(s.topic, c.topic), s.topic IS NOT NULL, c.topic IS NOT NULL,
+               CASE WHEN c.topic IS NULL THEN s.last_epoch END
+        FROM s FULL OUTER JOIN c ON s.topic = c.topic
+        WHERE (s.topic IS NULL) <> (c.topic IS NULL)""").fetchall()
+    assert_same_rows(catalog_drift_job(spark, folder).collect(), drift)
+    silent = con.execute(r"""
+        WITH v AS (
+          SELECT regexp_extract(path, '^servers\.[^.]*\.KafkaBrokerTopicMetrics\.(.+)\.MessagesInPerSec\.OneMinuteRate$', 1) AS topic,
+                 epoch FROM metric_samples
+          WHERE regexp_full_match(path, 'servers\.[^.]*\.KafkaBrokerTopicMetrics\..+\.MessagesInPerSec\.OneMinuteRate')
+            AND value IS NOT NULL AND NOT isnan(value)),
+        t AS (SELECT topic, max(epoch) AS last_value_epoch,
+                     bool_or(epoch BETWEEN 1779062400 - 86400 AND 1779062400) AS recent
+              FROM v GROUP BY topic)
+        SELECT l.topic_id, l.topic, t.last_value_epoch FROM live l LEFT JOIN t ON l.topic = t.topic
+        WHERE NOT l.is_internal AND NOT coalesce(t.recent, false)""").fetchall()
+    assert_same_rows(silent_topics_job(spark, folder).collect(), silent)
