@@ -36,14 +36,18 @@ def node_count(path="path") -> Column:
     return F.size(nodes(path))
 
 
-def drop_node(path="path", n: int = 1) -> Column:
+def drop_node(path="path", n: int = 1, known_nodes: int | None = None) -> Column:
     """The path with node ``n`` removed and the remaining nodes re-joined.
 
     Written as two anchored replacements (node ``n`` followed by a dot, or node
     ``n`` as the last node) so it compiles to plain code instead of a lambda
     over an array.  A path with ``n`` or fewer nodes is returned unchanged.
+    ``known_nodes`` skips counting when the caller already knows the count
+    (paths that matched a glob of fixed length).
     """
     p = _col(path)
+    if known_nodes is not None and known_nodes > n + 1:
+        return F.regexp_replace(p, "^((?:[^.]*\\.){%d})[^.]*\\." % n, "$1")
     count = node_count(p)
     inner = F.regexp_replace(p, "^((?:[^.]*\\.){%d})[^.]*\\." % n, "$1")
     if n == 0:
@@ -97,6 +101,21 @@ def glob_to_regex(pattern: str) -> str:
     return "^" + _glob_body(pattern) + "$"
 
 
+def glob_node_count(pattern: str) -> int | None:
+    """Nodes every path matching the glob has, or None when alternatives vary it."""
+    depth, dots = 0, 0
+    for ch in pattern:
+        if ch == "{":
+            depth += 1
+        elif ch == "}":
+            depth -= 1
+        elif ch == "." and depth == 0:
+            dots += 1
+        elif ch == "." and depth > 0:
+            return None
+    return dots + 1
+
+
 def glob_literal_suffix(pattern: str) -> str:
     """The literal text after the last wildcard (empty when the glob ends in one)."""
     cut = -1

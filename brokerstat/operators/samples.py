@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerstat.functions.paths import drop_node, node, node_count, path_matches_glob
+from brokerstat.functions.paths import (drop_node, glob_node_count, node, node_count,
+                                        path_matches_glob)
 from brokerstat.functions.patterns import starts_with_regex
 from brokerstat.functions.timefmt import slot_of, slot_range_filter
 
@@ -147,7 +148,8 @@ def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
         rows = rows.filter(starts_with_regex(regex, node("path", topic_node)))
     if extra_filter is not None:
         rows = rows.filter(extra_filter)
-    rows = clean_values(rows).withColumn("series", drop_node("path", merge_node))
+    series = drop_node("path", merge_node, glob_node_count(pattern))
+    rows = clean_values(rows).withColumn("series", series)
     latest = latest_per_slot(rows, keys=("path", "epoch"), carry=("series",),
                              cluster=("series", "epoch"))
     merged = latest.groupBy("series", "epoch").agg(F.sum("value").alias("value"))
