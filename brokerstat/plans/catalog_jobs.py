@@ -131,3 +131,78 @@ def partition_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
     listing, changes = _inputs(spark, folder)
     return partition_load(read_samples(spark, folder), cat.live_catalog(listing, changes),
                           SPAN_END, 86400)
+
+
+# DuckDB statement of the live catalog: events numbered per topic id (listing
+# first, then changes by changed_at and change_id); state is read from the last
+# create, delete or listing onwards.
+_LIVE_CATALOG_CTE = """
+ch AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY logged_at) AS r
+                 FROM topic_changes) WHERE r = 1),
+ev AS (
+  SELECT topic_id, topic, 'LIST' AS op, partitions, replication_factor, cleanup_policy,
+         retention_ms, is_internal, created_at, listed_at AS at_ts, 0 AS phase,
+         CAST(-1 AS BIGINT) AS cid
+  FROM broker_topics
+  UNION ALL
+  SELECT topic_id, topic, upper(trim(op, E' \\t\\n\\r')), partitions, NULL::INTEGER, NULL::VARCHAR,
+         retention_ms, false, changed_at, changed_at, 1, change_id
+  FROM ch),
+seqd AS (SELECT *, row_number() OVER (PARTITION BY topic_id ORDER BY phase, at_ts, cid) AS seq FROM ev),
+st AS (SELECT topic_id, max(seq) FILTER (WHERE op IN ('LIST', 'CREATE', 'DELETE')) AS s
+       FROM seqd GROUP BY topic_id),
+cur AS (SELECT seqd.*, st.s FROM seqd JOIN st USING (topic_id) WHERE seq >= s),
+live AS (
+  SELECT topic_id, max(topic) FILTER (WHERE seq = s) AS topic,
+         arg_max_null(partitions, seq) FILTER (WHERE seq = s OR op = 'ALTER_PARTITIONS') AS partitions,
+         max(replication_factor) FILTER (WHERE seq = s) AS replication_factor,
+         max(cleanup_policy) FILTER (WHERE seq = s) AS cleanup_policy,
+         arg_max_null(retention_ms, seq) FILTER (WHERE seq = s OR op = 'ALTER_CONFIG') AS retention_ms,
+         bool_or(is_internal) FILTER (WHERE seq = s) AS is_internal,
+         max(created_at) FILTER (WHERE seq = s) AS created_at, max(at_ts) AS updated_at
+  FROM cur GROUP BY topic_id
+  HAVING max(op) FILTER (WHERE seq = s) <> 'DELETE')"""
+
+TOPIC_CATALOG_UPSERT_SQL = "WITH" + _LIVE_CATALOG_CTE + "\nSELECT * FROM live"
+
+CATALOG_DRIFT_SQL = "WITH" + _LIVE_CATALOG_CTE + """,
+s AS (
+  SELECT split_part(path, '.', 4) AS topic, max(epoch) AS last_epoch FROM metric_samples
+  WHERE len(string_split(path, '.')) = 6 AND starts_with(path, 'servers.')
+    AND split_part(path, '.', 3) = 'KafkaBrokerTopicMetrics' GROUP BY 1),
+c AS (SELECT DISTINCT topic FROM live WHERE NOT is_internal)
+SELECT coalesce(s.topic, c.topic) AS topic, s.topic IS NOT NULL AS in_samples,
+       c.topic IS NOT NULL AS in_catalog, CASE WHEN c.topic IS NULL THEN s.last_epoch END AS last_epoch
+FROM s FULL OUTER JOIN c ON s.topic = c.topic
+WHERE (s.topic IS NULL) <> (c.topic IS NULL)
+"""
+
+SILENT_TOPICS_SQL = "WITH" + _LIVE_CATALOG_CTE + r""",
+v AS (
+  SELECT regexp_extract(path,
+           '^servers\.[^.]*\.KafkaBrokerTopicMetrics\.(.+)\.MessagesInPerSec\.OneMinuteRate$', 1) AS topic,
+         epoch FROM metric_samples
+  WHERE regexp_full_match(path, 'servers\.[^.]*\.KafkaBrokerTopicMetrics\..+\.MessagesInPerSec\.OneMinuteRate')
+    AND value IS NOT NULL AND NOT isnan(value)),
+t AS (SELECT topic, max(epoch) AS last_value_epoch,
+             bool_or(epoch BETWEEN 1779062400 - 86400 AND 1779062400) AS recent
+      FROM v GROUP BY topic)
+SELECT l.topic_id, l.topic, t.last_value_epoch FROM live l LEFT JOIN t ON l.topic = t.topic
+WHERE NOT l.is_internal AND NOT coalesce(t.recent, false)
+"""
+
+
+def _partition_load_sql() -> str:
+    from brokerstat.plans.rollup_jobs import merged_slots_sql
+    return "WITH" + _LIVE_CATALOG_CTE + "," + merged_slots_sql(
+        ("MessagesInPerSec",), None, SPAN_END - 86400, SPAN_END) + """,
+r AS (SELECT topic, avg(value) AS a, max(value) AS p FROM merged GROUP BY topic)
+SELECT topic_id, l.topic, partitions, a AS avg_rate, p AS peak_rate,
+       CASE WHEN partitions > 0 THEN a / partitions END AS avg_rate_per_partition,
+       CASE WHEN partitions > 0 THEN p / partitions END AS peak_rate_per_partition
+FROM live l LEFT JOIN r ON l.topic = r.topic WHERE NOT is_internal
+"""
+
+
+PARTITION_LOAD_REPORT_SQL = _partition_load_sql()

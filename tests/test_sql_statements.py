@@ -51,6 +51,11 @@ CASES = {
     "samples_quarantine": (store.samples_quarantine_job, store.SAMPLES_QUARANTINE_SQL),
     "sample_resend_conflicts": (store.sample_resend_conflicts_job, store.SAMPLE_RESEND_CONFLICTS_SQL),
     "samples_after_delete": (catalog_jobs.samples_after_delete_job, catalog_jobs.SAMPLES_AFTER_DELETE_SQL),
+    "topic_catalog_upsert": (catalog_jobs.topic_catalog_upsert_job, catalog_jobs.TOPIC_CATALOG_UPSERT_SQL),
+    "catalog_drift": (catalog_jobs.catalog_drift_job, catalog_jobs.CATALOG_DRIFT_SQL),
+    "silent_topics": (catalog_jobs.silent_topics_job, catalog_jobs.SILENT_TOPICS_SQL),
+    "partition_load_report": (catalog_jobs.partition_load_report_job,
+                              catalog_jobs.PARTITION_LOAD_REPORT_SQL),
     "hourly_topic_rollup": (rollup_jobs.hourly_topic_rollup_job, rollup_jobs.HOURLY_TOPIC_ROLLUP_SQL),
     "daily_topic_rollup": (rollup_jobs.daily_topic_rollup_job, rollup_jobs.DAILY_TOPIC_ROLLUP_SQL),
     "topic_throughput_profile": (rollup_jobs.topic_throughput_profile_job,
