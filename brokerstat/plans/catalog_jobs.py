@@ -136,7 +136,7 @@ def partition_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB statement of the live catalog: events numbered per topic id (listing
 # first, then changes by changed_at and change_id); state is read from the last
 # create, delete or listing onwards.
-_LIVE_CATALOG_CTE = """
+_CATALOG_EVENTS_CTE = """
 ch AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY logged_at) AS r
                  FROM topic_changes) WHERE r = 1),
@@ -149,7 +149,9 @@ ev AS (
   SELECT topic_id, topic, upper(trim(op, E' \\t\\n\\r')), partitions, NULL::INTEGER, NULL::VARCHAR,
          retention_ms, false, changed_at, changed_at, 1, change_id
   FROM ch),
-seqd AS (SELECT *, row_number() OVER (PARTITION BY topic_id ORDER BY phase, at_ts, cid) AS seq FROM ev),
+seqd AS (SELECT *, row_number() OVER (PARTITION BY topic_id ORDER BY phase, at_ts, cid) AS seq FROM ev)"""
+
+_LIVE_CATALOG_CTE = _CATALOG_EVENTS_CTE + """,
 st AS (SELECT topic_id, max(seq) FILTER (WHERE op IN ('LIST', 'CREATE', 'DELETE')) AS s
        FROM seqd GROUP BY topic_id),
 cur AS (SELECT seqd.*, st.s FROM seqd JOIN st USING (topic_id) WHERE seq >= s),
@@ -206,3 +208,40 @@ FROM live l LEFT JOIN r ON l.topic = r.topic WHERE NOT is_internal
 
 
 PARTITION_LOAD_REPORT_SQL = _partition_load_sql()
+
+# DuckDB statement of the catalog history: incarnations start at each create,
+# delete or listing; alters of a live incarnation open a version only when
+# their value changes; a delete of a live id closes the open version.
+TOPIC_CATALOG_HISTORY_SQL = "WITH" + _CATALOG_EVENTS_CTE + """,
+inc AS (
+  SELECT *, sum(CASE WHEN op IN ('LIST', 'CREATE', 'DELETE') THEN 1 ELSE 0 END)
+              OVER (PARTITION BY topic_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS inc
+  FROM seqd),
+st AS (
+  SELECT *,
+         first_value(op) OVER (PARTITION BY topic_id, inc ORDER BY seq) AS first_op,
+         first_value(topic) OVER (PARTITION BY topic_id, inc ORDER BY seq) AS inc_topic,
+         last_value(CASE WHEN op IN ('LIST', 'CREATE', 'ALTER_PARTITIONS') THEN {'v': partitions} END
+                    IGNORE NULLS) OVER (PARTITION BY topic_id, inc ORDER BY seq
+                                        ROWS UNBOUNDED PRECEDING) AS p,
+         last_value(CASE WHEN op IN ('LIST', 'CREATE', 'ALTER_CONFIG') THEN {'v': retention_ms} END
+                    IGNORE NULLS) OVER (PARTITION BY topic_id, inc ORDER BY seq
+                                        ROWS UNBOUNDED PRECEDING) AS r
+  FROM inc),
+lv AS (SELECT *, inc > 0 AND first_op IN ('LIST', 'CREATE') AS live FROM st),
+mk AS (
+  SELECT *,
+         op IN ('LIST', 'CREATE')
+           OR (live AND op = 'ALTER_PARTITIONS'
+               AND p IS DISTINCT FROM lag(p) OVER (PARTITION BY topic_id, inc ORDER BY seq))
+           OR (live AND op = 'ALTER_CONFIG'
+               AND r IS DISTINCT FROM lag(r) OVER (PARTITION BY topic_id, inc ORDER BY seq)) AS opens,
+         op = 'DELETE' AND coalesce(lag(live) OVER (PARTITION BY topic_id ORDER BY seq), false) AS closes
+  FROM lv),
+b AS (
+  SELECT *, lead(at_ts) OVER (PARTITION BY topic_id ORDER BY seq) AS valid_to
+  FROM mk WHERE opens OR closes)
+SELECT topic_id, inc_topic AS topic, p.v AS partitions, r.v AS retention_ms, at_ts AS valid_from,
+       valid_to
+FROM b WHERE opens
+"""

@@ -52,6 +52,8 @@ CASES = {
     "sample_resend_conflicts": (store.sample_resend_conflicts_job, store.SAMPLE_RESEND_CONFLICTS_SQL),
     "samples_after_delete": (catalog_jobs.samples_after_delete_job, catalog_jobs.SAMPLES_AFTER_DELETE_SQL),
     "topic_catalog_upsert": (catalog_jobs.topic_catalog_upsert_job, catalog_jobs.TOPIC_CATALOG_UPSERT_SQL),
+    "topic_catalog_history": (catalog_jobs.topic_catalog_history_job,
+                              catalog_jobs.TOPIC_CATALOG_HISTORY_SQL),
     "catalog_drift": (catalog_jobs.catalog_drift_job, catalog_jobs.CATALOG_DRIFT_SQL),
     "silent_topics": (catalog_jobs.silent_topics_job, catalog_jobs.SILENT_TOPICS_SQL),
     "partition_load_report": (catalog_jobs.partition_load_report_job,
