@@ -61,6 +61,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
+        if root:
+            # Named in the settings but not yet applied to the context, which
+            # DataFrame.checkpoint() reads.
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
