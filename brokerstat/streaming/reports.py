@@ -17,7 +17,8 @@ from brokerstat.functions.timefmt import slot_of, utc_day
 from brokerstat.operators.ranking import top_k_per_group
 from brokerstat.operators.samples import merged_slots, topic_measure_pattern
 from brokerstat.plans.ingestion import DEFAULT_REGEX
-from brokerstat.plans.store import (STORE_SCHEMA, PARTITIONS, hour_of, read_quarantine, read_store,
+from brokerstat.plans.rollup_jobs import merged_slots_sql
+from brokerstat.plans.store import (PARTITIONS, hour_of, read_quarantine, read_store,
                                     read_store_partitions)
 from brokerstat.session import work_dir
 from brokerstat.streaming.store_stream import (overwrite_partitions, raw_sample_stream, run_to_end,
@@ -116,13 +117,12 @@ def windowed_ingestion_report_stream_job(spark: SparkSession, folder: str) -> Da
         .select("window_start", "position", "at_timestamp", "target", "message_count")
 
 
-__all__ = ["STORE_SCHEMA", "hourly_reports", "samples_stream_ingest_job", "stream_hourly_reports",
+__all__ = ["hourly_reports", "samples_stream_ingest_job", "stream_hourly_reports",
            "stream_samples_ingest", "stream_topic_rates", "topic_rates_stream_job", "topic_windows",
            "windowed_ingestion_report_stream_job"]
 
 
 def _merged(regex=None):
-    from brokerstat.plans.rollup_jobs import merged_slots_sql
     return merged_slots_sql(("MessagesInPerSec",), regex)
 
 

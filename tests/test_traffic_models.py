@@ -6,7 +6,6 @@ import math
 import os
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from brokerstat.plans.traffic_models import (anomaly_scores, forecast, hourly_rates,
