@@ -1,10 +1,13 @@
 """Operators over raw metric samples ``(path, epoch, value, received_at)``.
 
-The central one is :func:`latest_per_slot`: a metrics store receives the same
-``(path, minute slot)`` more than once (exact repeats, re-sends with a new value,
-late deliveries), and every report counts only the latest delivery.  It runs as
-hash aggregates behind a single shuffle, and the host merge that follows reuses
-that shuffle's partitioning (see :func:`merged_slots`).
+A metrics store receives the same ``(path, minute slot)`` more than once
+(exact repeats, re-sends with a new value, late deliveries), and every report
+counts only the latest delivery.  Both :func:`latest_per_slot` and
+:func:`merge_latest` collect the distinct deliveries of a group into a set:
+the set is built map-side before the shuffle, so repeated rows collapse where
+they are read (even if one group of copies were a third of the feed), and the
+choice of the latest delivery and the merge over hosts happen after a single
+exchange on the group key.
 """
 
 from __future__ import annotations
@@ -71,35 +74,52 @@ def clean_values(samples: DataFrame) -> DataFrame:
         "value", F.when(~F.isnan("value"), F.col("value")))
 
 
-def _delivery_rank() -> Column:
-    # Later arrival wins; at the same arrival a non-null value wins.  Both fit
-    # one long, so the choice is a hash-aggregate max_by, not a sort.
+def delivery_rank() -> Column:
+    """Later arrival wins; at the same arrival a non-null value wins.  Both fit one long."""
     return F.unix_micros("received_at") * 2 + F.col("value").isNotNull().cast("long")
 
 
-def latest_per_slot(samples: DataFrame, keys=("path", "epoch"), carry=(), cluster=None,
+def latest_per_slot(samples: DataFrame, keys=("path", "epoch"), carry=(),
                     keep_received: bool = False) -> DataFrame:
     """One row per ``keys``: the value of the latest delivery.
 
-    Ties on arrival time prefer a non-null value, then the larger value.
-    ``samples`` must already hold slots (see :func:`clean_values`).  ``carry``
-    names columns that depend only on the keys (such as a merged path); they
-    ride along as extra grouping keys.  ``cluster`` chooses the shuffle keys:
-    when a later step groups by a coarser key set, clustering on that set lets
-    the whole chain run on one exchange.
+    Ties on arrival time prefer a non-null value, then the larger value (the
+    maximum of ``(rank, value)``).  ``samples`` must already hold slots (see
+    :func:`clean_values`).  ``carry`` names columns that depend only on the
+    keys; they ride along as extra grouping keys.
     """
     keys, carry = list(keys), list(carry)
-    ranked = samples.withColumn("_rank", _delivery_rank())
-    ranked = ranked.repartition(*(cluster or keys))
-    group = keys + carry
-    # Level 1 folds rows of equal rank (repeats, or ties settled by the larger
-    # value); level 2 then has a unique maximum rank per key.
-    level1 = ranked.groupBy(*group, "_rank").agg(F.max("value").alias("value"))
-    level2 = level1.groupBy(*group).agg(F.max_by("value", "_rank").alias("value"),
-                                        F.max("_rank").alias("_rank"))
+    ranked = samples.withColumn("_rank", delivery_rank())
+    best = F.array_max(F.collect_set(F.struct("_rank", "value")))
+    latest = ranked.groupBy(*keys, *carry).agg(best.alias("_best"))
+    out = latest.select(*keys, *carry, F.col("_best.value").alias("value"),
+                        F.col("_best._rank").alias("_rank"))
     if keep_received:
-        level2 = level2.withColumn("received_at", F.timestamp_micros(F.floor(F.col("_rank") / 2)))
-    return level2.drop("_rank")
+        out = out.withColumn("received_at", F.timestamp_micros(F.floor(F.col("_rank") / 2)))
+    return out.drop("_rank")
+
+
+def merge_latest(rows: DataFrame, keys) -> DataFrame:
+    """Per ``keys`` (a merge key such as ``(series, slot)``): latest value per path, merged.
+
+    ``rows`` hold ``path``, ``value`` and ``received_at``.  Output adds
+    ``value`` (sum of the paths' latest non-null values, null when none),
+    ``n_paths`` and ``n_values``.  One exchange on ``keys``; the distinct
+    deliveries are gathered map-side, then each path's latest is the last of
+    its run in the sorted set.
+    """
+    keys = list(keys)
+    ranked = rows.withColumn("_rank", delivery_rank())
+    grouped = ranked.groupBy(*keys).agg(
+        F.array_sort(F.collect_set(F.struct("path", "_rank", "value"))).alias("_d"))
+    d = F.col("_d")
+    latest = F.filter(d, lambda e, i: (i == F.size(d) - 1) | (F.get(d, i + 1)["path"] != e["path"]))
+    total = F.aggregate(latest, F.lit(None).cast("double"),
+                        lambda acc, e: F.when(e["value"].isNull(), acc)
+                        .otherwise(F.coalesce(acc, F.lit(0.0)) + e["value"]))
+    return grouped.select(*keys, total.alias("value"), F.size(latest).cast("int").alias("n_paths"),
+                          F.size(F.filter(latest, lambda e: e["value"].isNotNull())).cast("int")
+                          .alias("n_values"))
 
 
 def clean_samples(samples: DataFrame, keep_received: bool = True) -> DataFrame:
@@ -115,12 +135,7 @@ def sum_across_nodes(samples: DataFrame, m: int = 1) -> DataFrame:
     """
     rows = clean_values(samples.filter(node_count("path") > m)) \
         .withColumn("merged_path", drop_node("path", m))
-    latest = latest_per_slot(rows, keys=("path", "epoch"), carry=("merged_path",),
-                             cluster=("merged_path", "epoch"))
-    return latest.groupBy("merged_path", "epoch").agg(
-        F.sum("value").alias("value"),
-        F.count(F.lit(1)).cast("int").alias("n_paths"),
-        F.count("value").cast("int").alias("n_values"))
+    return merge_latest(rows, ("merged_path", "epoch"))
 
 
 def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
@@ -136,8 +151,8 @@ def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
     non-null).  Output: ``series`` (merged path), ``target`` (node
     ``name_node`` of the merged path), ``epoch`` (slot), ``value``.
 
-    Dedup and merge group by supersets of ``(series, slot)``, so both run on a
-    single hash exchange; one hot topic still spreads across its slots.
+    Dedup and merge run as one aggregate keyed by ``(series, slot)`` (see
+    :func:`merge_latest`); one hot topic still spreads across its slots.
     """
     rows = samples.filter(path_matches_glob(pattern))
     if start is not None or end is not None:
@@ -150,9 +165,7 @@ def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
         rows = rows.filter(extra_filter)
     series = drop_node("path", merge_node, glob_node_count(pattern))
     rows = clean_values(rows).withColumn("series", series)
-    latest = latest_per_slot(rows, keys=("path", "epoch"), carry=("series",),
-                             cluster=("series", "epoch"))
-    merged = latest.groupBy("series", "epoch").agg(F.sum("value").alias("value"))
+    merged = merge_latest(rows, ("series", "epoch"))
     return merged.withColumn("target", node("series", name_node)).select(
         "series", "target", "epoch", "value")
 

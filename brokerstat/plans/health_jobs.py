@@ -21,7 +21,7 @@ SLOT = 60
 
 def gap_report(samples: DataFrame) -> DataFrame:
     """Per path: slot range, expected slots, values present, gaps and the longest gap."""
-    latest = latest_per_slot(clean_values(samples), cluster=("path",))
+    latest = latest_per_slot(clean_values(samples))
     bounds = latest.groupBy("path").agg(
         F.min("epoch").alias("first_epoch"), F.max("epoch").alias("last_epoch"),
         F.count("value").alias("n_values"),
@@ -110,7 +110,7 @@ def under_replicated_spans(samples: DataFrame) -> DataFrame:
     """Per broker, maximal runs of consecutive slots reporting under-replicated partitions."""
     rows = clean_values(samples.filter(path_matches_glob(UNDER_REPLICATED))) \
         .withColumn("host", node("path", 1))
-    latest = latest_per_slot(rows, carry=("host",), cluster=("path",))
+    latest = latest_per_slot(rows, carry=("host",))
     bad = latest.filter(F.col("value") > 0)
     by_host = Window.partitionBy("host").orderBy("epoch")
     island = (F.col("epoch") / SLOT).cast("long") - F.row_number().over(by_host)

@@ -107,7 +107,7 @@ def broker_load(samples: DataFrame) -> DataFrame:
     host_path = F.col("path").rlike(r"^servers\.[^.]*\.KafkaBrokerTopicMetrics\.MessagesInPerSec\.OneMinuteRate$")
     rows = clean_values(samples.filter(F.col("path").startswith("servers.") & (topic_path | host_path))) \
         .withColumn("host", node("path", 1)).withColumn("_is_topic", topic_path)
-    latest = latest_per_slot(rows, carry=("host", "_is_topic"), cluster=("host", "epoch"))
+    latest = latest_per_slot(rows, carry=("host", "_is_topic"))
     per_slot = latest.groupBy("host", "epoch").agg(
         F.sum(F.when(F.col("_is_topic"), F.col("value"))).alias("topic_rate"),
         F.max(F.when(~F.col("_is_topic"), F.col("value"))).alias("host_rate"))

@@ -27,7 +27,7 @@ from brokerstat.functions.patterns import start_anchored
 from brokerstat.functions.timefmt import lookback_seconds, slot_range_filter
 from brokerstat.operators.ranking import top_k_per_group
 from brokerstat.operators.report import record_order
-from brokerstat.operators.samples import clean_values, latest_per_slot
+from brokerstat.operators.samples import clean_values, merge_latest
 from brokerstat.plans.ingestion import ReportSpec, SPAN_END
 from brokerstat.sinks import delivery
 from brokerstat.sources.tables import read_table
@@ -162,9 +162,7 @@ def reports_for_settings(spark: SparkSession, samples: DataFrame,
         name_node = F.when(branch, F.lit(k)) if name_node is None else name_node.when(branch, F.lit(k))
     sum_ids = [j.setting_id for j in jobs if j.spec.agg == "sum"]
     cleaned = clean_values(tagged).withColumn("series", series)
-    latest = latest_per_slot(cleaned, keys=("setting_id", "path", "epoch"), carry=("series",),
-                             cluster=("setting_id", "series", "epoch"))
-    merged = latest.groupBy("setting_id", "series", "epoch").agg(F.sum("value").alias("value"))
+    merged = merge_latest(cleaned, ("setting_id", "series", "epoch"))
     records = merged.groupBy("setting_id", "series").agg(
         F.max("epoch").cast("string").alias("at_timestamp"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("_sum"), F.avg("value").alias("_avg"))

@@ -72,12 +72,12 @@ def partitioned_rows(raw: DataFrame, validate: bool = True) -> DataFrame:
     rows = rows.withColumn("epoch", slot_of("epoch")) \
         .withColumn("day", utc_day("epoch")).withColumn("hour", hour_of()) \
         .withColumn("_bucket", F.pmod(F.xxhash64("path"), F.lit(_buckets(raw))))
-    # The shuffle is clustered by the output partition (day, hour) and a path
-    # bucket: each task then holds whole partitions' buckets and writes one
-    # file for each, instead of one file per partition it happens to touch.
-    latest = latest_per_slot(rows, carry=("day", "hour", "_bucket"),
-                             cluster=("day", "hour", "_bucket"), keep_received=True)
-    return latest.select("path", "epoch", "value", "received_at", "day", "hour")
+    latest = latest_per_slot(rows, carry=("day", "hour", "_bucket"), keep_received=True)
+    # De-duplicated rows are then gathered by output partition (day, hour) and
+    # a path bucket, so each task writes one file per bucket it holds instead
+    # of one file per partition it happens to touch.
+    return latest.repartition("day", "hour", "_bucket") \
+        .select("path", "epoch", "value", "received_at", "day", "hour")
 
 
 def hour_of(epoch="epoch"):
