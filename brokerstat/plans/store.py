@@ -154,11 +154,11 @@ def resend_conflicts(raw: DataFrame) -> DataFrame:
     """``(path, slot)`` pairs delivered with at least two distinct values.
 
     Null counts as a value and NaN equals NaN.  Level one groups by the value
-    itself (one row per distinct value), level two by the slot; both run on
-    one exchange clustered by ``(path, slot)``.
+    itself (one row per distinct value), with partial aggregation before its
+    shuffle so repeated rows collapse where they are read; level two groups
+    the distinct values by slot.
     """
-    rows = raw.withColumn("epoch", slot_of("epoch")) \
-        .withColumn("_r", F.unix_micros("received_at")).repartition("path", "epoch")
+    rows = raw.withColumn("epoch", slot_of("epoch")).withColumn("_r", F.unix_micros("received_at"))
     per_value = rows.groupBy("path", "epoch", "value").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_r").alias("_first"), F.max("_r").alias("_last"))
     nn = F.col("value").isNotNull()
