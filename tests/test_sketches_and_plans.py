@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pytest
 
@@ -87,3 +88,25 @@ def test_flagship_plan_shape(spark, data_root):
     assert "StringStartsWith(path,servers.)" in plan and "GreaterThanOrEqual(epoch," in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "SortAggregate" not in plan
+
+
+def test_repeated_rows_collapse_before_the_shuffle(spark):
+    import datetime as dt
+
+    from brokerstat import schemas
+    from brokerstat.plans.ingestion import ReportSpec, ingestion_report
+
+    t = dt.datetime(2026, 5, 18)
+    path = "servers.h{}.KafkaBrokerTopicMetrics.app_in_hot.MessagesInPerSec.OneMinuteRate"
+    # One delivery repeated many times, as a stuck sender would.
+    rows = [(path.format(1), 1779062400, 5.0, t)] * 5000 + [(path.format(2), 1779062400, 2.0, t)]
+    df = spark.createDataFrame(rows, schemas.METRIC_SAMPLES).repartition(4)
+    report = ingestion_report(df, ReportSpec(as_of=1779062400, lookback=60))
+    assert [tuple(r) for r in report.collect()] == [("1779062400", "app_in_.*", 7.0),
+                                                    ("1779062400", "app_in_hot", 7.0)]
+    fresh = ingestion_report(df, ReportSpec(as_of=1779062400, lookback=60))
+    lines = [line.strip(" :+-") for line in spark.sparkContext._jvm.PythonSQLUtils.explainString(
+        fresh._jdf.queryExecution(), "simple").split("\n")]
+    (at,) = [i for i, line in enumerate(lines)
+             if re.match(r"Exchange hashpartitioning\(series#\d+L?, epoch#\d+L?", line)][:1]
+    assert "partial_collect_set" in lines[at + 1]
