@@ -24,7 +24,11 @@ _LOCAL_BITS = 33
 def with_global_position(df: DataFrame, order, name: str = "position") -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    # A row id as the last sort key: rows equal in every ordering column (which
+    # rank in any order) still spread over the range partitions.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    tagged = tied.orderBy(*order, F.col("_tie")).drop("_tie") \
+        .withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)) \
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

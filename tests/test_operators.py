@@ -250,3 +250,19 @@ def test_fetch_retries_and_failure_policy(spark):
         fetched_series(fetched)
     (series,) = fetched_series(fetched, on_error="skip").collect()
     assert series["target"] == "app_in_a" and series["datapoints"] == [[1.5, 60.0], [None, 120.0]]
+
+
+def test_global_positions_spread_full_ties(spark):
+    from brokerstat.operators.ranking import with_global_position
+
+    # A third of the rows are identical on every ordering column.
+    rows = [(0.0, "hot")] * 3000 + [(float(i), f"t{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "value double, target string").repartition(6)
+    ranked = with_global_position(df, [F.col("value").desc(), F.col("target")])
+    positions = sorted(r["position"] for r in ranked.collect())
+    assert positions == list(range(1, 9001))
+    top = ranked.filter(F.col("position") <= 2).orderBy("position").collect()
+    assert [r["target"] for r in top] == ["t5999", "t5998"]
+    # Values 5999..1 take places 1..5999, the tied rows 6000..8999, and t0 (also 0.0) comes last.
+    assert {r["target"] for r in ranked.filter(F.col("position").between(6000, 8999)).collect()} == {"hot"}
+    assert ranked.filter(F.col("position") == 9000).collect()[0]["target"] == "t0"
