@@ -15,3 +15,16 @@ def test_list_and_run(spark, data_root, capsys, tmp_path):
                  "--show", "0", "--out", str(out)]) == 0
     expected = JOBS["ingestion_report"](spark, os.path.join(data_root, "sf0.01")).count()
     assert spark.read.parquet(str(out)).count() == expected > 1
+
+
+def test_configured_console_job_prints_its_report(spark, data_root, capsys):
+    from brokerstat.plans.settings import load_jobs, settings_table
+
+    folder = os.path.join(data_root, "sf0.01")
+    console = [j for j in load_jobs(settings_table(spark, folder), 1779062400) if j.console_writer]
+    assert console
+    job = console[0]
+    assert main(["configured", "--data", folder, "--setting-id", str(job.setting_id),
+                 "--now", "1779062400"]) == 0
+    printed = capsys.readouterr().out
+    assert "message_count" in printed and job.spec.label in printed
