@@ -2,12 +2,11 @@
 
 A metrics store receives the same ``(path, minute slot)`` more than once
 (exact repeats, re-sends with a new value, late deliveries), and every report
-counts only the latest delivery.  Both :func:`latest_per_slot` and
-:func:`merge_latest` collect the distinct deliveries of a group into a set:
-the set is built map-side before the shuffle, so repeated rows collapse where
-they are read (even if one group of copies were a third of the feed), and the
-choice of the latest delivery and the merge over hosts happen after a single
-exchange on the group key.
+counts only the latest delivery.  :func:`latest_per_slot` keeps the maximum of
+``(arrival rank, value)`` per key, an aggregate with a fixed-size buffer that
+Spark combines map-side before the shuffle, so repeated rows and re-sends of
+one key collapse where they are read (even if one key held a third of the
+feed).  :func:`merge_latest` then sums the paths' latest values per merge key.
 """
 
 from __future__ import annotations
@@ -83,15 +82,16 @@ def latest_per_slot(samples: DataFrame, keys=("path", "epoch"), carry=(),
                     keep_received: bool = False) -> DataFrame:
     """One row per ``keys``: the value of the latest delivery.
 
-    Ties on arrival time prefer a non-null value, then the larger value (the
-    maximum of ``(rank, value)``).  ``samples`` must already hold slots (see
-    :func:`clean_values`).  ``carry`` names columns that depend only on the
-    keys; they ride along as extra grouping keys.
+    Ties on arrival time prefer a non-null value, then the larger value: the
+    maximum of ``(rank, value)``.  The maximum has a fixed-size buffer and is
+    combined map-side, so however many rows one key receives (copies or
+    re-sends), each map task ships one row for it.  ``samples`` must already
+    hold slots (see :func:`clean_values`).  ``carry`` names columns that depend
+    only on the keys; they ride along as extra grouping keys.
     """
     keys, carry = list(keys), list(carry)
     ranked = samples.withColumn("_rank", delivery_rank())
-    best = F.array_max(F.collect_set(F.struct("_rank", "value")))
-    latest = ranked.groupBy(*keys, *carry).agg(best.alias("_best"))
+    latest = ranked.groupBy(*keys, *carry).agg(F.max(F.struct("_rank", "value")).alias("_best"))
     out = latest.select(*keys, *carry, F.col("_best.value").alias("value"),
                         F.col("_best._rank").alias("_rank"))
     if keep_received:
@@ -104,22 +104,14 @@ def merge_latest(rows: DataFrame, keys) -> DataFrame:
 
     ``rows`` hold ``path``, ``value`` and ``received_at``.  Output adds
     ``value`` (sum of the paths' latest non-null values, null when none),
-    ``n_paths`` and ``n_values``.  One exchange on ``keys``; the distinct
-    deliveries are gathered map-side, then each path's latest is the last of
-    its run in the sorted set.
+    ``n_paths`` and ``n_values``.  Each path's latest delivery is a bounded,
+    map-side combined aggregate; the merge over paths is a second one.
     """
     keys = list(keys)
-    ranked = rows.withColumn("_rank", delivery_rank())
-    grouped = ranked.groupBy(*keys).agg(
-        F.array_sort(F.collect_set(F.struct("path", "_rank", "value"))).alias("_d"))
-    d = F.col("_d")
-    latest = F.filter(d, lambda e, i: (i == F.size(d) - 1) | (F.get(d, i + 1)["path"] != e["path"]))
-    total = F.aggregate(latest, F.lit(None).cast("double"),
-                        lambda acc, e: F.when(e["value"].isNull(), acc)
-                        .otherwise(F.coalesce(acc, F.lit(0.0)) + e["value"]))
-    return grouped.select(*keys, total.alias("value"), F.size(latest).cast("int").alias("n_paths"),
-                          F.size(F.filter(latest, lambda e: e["value"].isNotNull())).cast("int")
-                          .alias("n_values"))
+    latest = latest_per_slot(rows, keys=[*keys, "path"])
+    return latest.groupBy(*keys).agg(F.sum("value").alias("value"),
+                                     F.count(F.lit(1)).cast("int").alias("n_paths"),
+                                     F.count("value").cast("int").alias("n_values"))
 
 
 def clean_samples(samples: DataFrame, keep_received: bool = True) -> DataFrame:
@@ -151,8 +143,9 @@ def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
     non-null).  Output: ``series`` (merged path), ``target`` (node
     ``name_node`` of the merged path), ``epoch`` (slot), ``value``.
 
-    Dedup and merge run as one aggregate keyed by ``(series, slot)`` (see
-    :func:`merge_latest`); one hot topic still spreads across its slots.
+    Dedup per ``(series, slot, path)`` and the merge per ``(series, slot)`` are
+    both combined map-side (see :func:`merge_latest`); one hot topic still
+    spreads across its slots.
     """
     rows = samples.filter(path_matches_glob(pattern))
     if start is not None or end is not None:

@@ -87,7 +87,7 @@ def test_flagship_plan_shape(spark, data_root):
     assert "TakeOrderedAndProject" in plan
     assert "StringStartsWith(path,servers.)" in plan and "GreaterThanOrEqual(epoch," in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert "SortAggregate" not in plan
+    assert "partial_max" in plan and "collect_set" not in plan
 
 
 def test_repeated_rows_collapse_before_the_shuffle(spark):
@@ -108,5 +108,5 @@ def test_repeated_rows_collapse_before_the_shuffle(spark):
     lines = [line.strip(" :+-") for line in spark.sparkContext._jvm.PythonSQLUtils.explainString(
         fresh._jdf.queryExecution(), "simple").split("\n")]
     (at,) = [i for i, line in enumerate(lines)
-             if re.match(r"Exchange hashpartitioning\(series#\d+L?, epoch#\d+L?", line)][:1]
-    assert "partial_collect_set" in lines[at + 1]
+             if re.match(r"Exchange hashpartitioning\(series#\d+, epoch#\d+L?, path#", line)][:1]
+    assert "partial_max" in lines[at + 1]
