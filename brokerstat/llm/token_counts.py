@@ -25,7 +25,7 @@ VOCABULARY = "piece_bpe_32k.model"
 WORD_MARK = "▁"
 ZIPF_SHIFT = 2.7
 BYTE_SCORE = -25.0       # score of one byte of an unknown character: below that of any piece
-MEMORY_NODES = 1_200_000  # trie nodes a Python worker keeps before it starts afresh
+MEMORY_NODES = 800_000  # trie nodes a Python worker keeps before it starts afresh
 
 
 class PrefixCounts(dict):
