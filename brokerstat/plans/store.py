@@ -17,6 +17,10 @@ stay as gaps.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +31,7 @@ from brokerstat.operators.samples import latest_per_slot
 from brokerstat.session import work_dir
 from brokerstat.sources.tables import samples as read_samples
 
-GOOD_PATH = r"^[A-Za-z0-9_-]+(\.[A-Za-z0-9_-]+)*$"
+FORBIDDEN = r"[^A-Za-z0-9_.-]"
 
 STORE_SCHEMA = T.StructType(list(schemas.METRIC_SAMPLES.fields) + [T.StructField("day", T.DateType())])
 STORE_LAYOUT = T.StructType(list(STORE_SCHEMA.fields) + [T.StructField("hour", T.IntegerType())])
@@ -36,12 +40,53 @@ QUARANTINE_SCHEMA = T.StructType(list(schemas.METRIC_SAMPLES.fields) + [
     T.StructField("reason", T.StringType()), T.StructField("batch", T.StringType())])
 
 
+def good_path(path: Column) -> Column:
+    """Nodes of letters, digits, ``_`` and ``-``, separated by single dots."""
+    return ((path != "") & ~path.startswith(".") & ~path.endswith(".") & ~path.contains("..")
+            & ~path.rlike(FORBIDDEN))
+
+
+def in_partitions(pairs: list) -> Column:
+    """A condition on ``(day, hour)`` pairs made of literals, so that only their files are listed and read."""
+    hours: dict = {}
+    for day, hour in pairs:
+        hours.setdefault(day, []).append(hour)
+    return reduce(lambda a, b: a | b,
+                  [(F.col("day") == F.lit(day)) & F.col("hour").isin(sorted(h)) for day, h in sorted(hours.items())],
+                  F.lit(False))
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def replace_partitions(spark: SparkSession, rows: Callable[[], DataFrame], store_path: str, stage: str) -> None:
+    """Write ``rows()`` to ``stage``, then over the store's partitions.
+
+    Replacing a partition deletes its old files first.  If an earlier run of the same step
+    stopped in between, its complete stage is written again: rows recomputed from the damaged
+    store would lack what was deleted.  A finished stage is removed by the run that made it.
+    """
+    done = f"{stage}-applied"
+    recover = _path_exists(spark, f"{stage}/_SUCCESS") and not _path_exists(spark, done)
+    if not recover:
+        stage = f"{stage}-{uuid.uuid4().hex}" if _path_exists(spark, done) else stage
+        rows().write.mode("overwrite").parquet(stage)
+    _write_store(spark.read.schema(STORE_LAYOUT).parquet(stage), store_path)
+    if recover:
+        spark.range(1).write.mode("overwrite").parquet(done)
+    else:
+        target = spark._jvm.org.apache.hadoop.fs.Path(stage)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def quarantine_reason(path: Column | str = "path", value: Column | str = "value") -> Column:
     """``bad_path`` or ``non_finite_value`` for a bad raw row, null for a good one."""
     p = F.col(path) if isinstance(path, str) else path
     v = F.col(value) if isinstance(value, str) else value
     bad_value = F.coalesce(F.isnan(v) | v.isin(float("inf"), float("-inf")), F.lit(False))
-    return (F.when(p.isNull() | ~p.rlike(GOOD_PATH), F.lit("bad_path"))
+    return (F.when(~F.coalesce(good_path(p), F.lit(False)), F.lit("bad_path"))
             .when(bad_value, F.lit("non_finite_value")))
 
 
@@ -133,21 +178,25 @@ def merge_samples(spark: SparkSession, batch_rows: DataFrame, store_path: str,
                   quarantine_path: str, batch: str, staging_path: str) -> None:
     """Merge a batch of raw rows into the store, touching only its days and hours.
 
-    The affected partitions are read (partition pruning through a semi-join
-    with the batch's day/hour pairs), combined with the batch, reduced again
-    and staged to ``staging_path``; the staged rows then replace exactly those
-    partitions.  Staging cuts the lineage, so the overwrite never reads the
-    files it replaces.
+    The affected partitions are read (the batch's day/hour pairs become literal
+    partition filters), combined with the batch, reduced again and staged to
+    ``staging_path``; the staged rows then replace exactly those partitions.  A
+    merge that stopped halfway is finished by running it again with the same
+    ``staging_path``.
     """
     _write_quarantine(quarantined_rows(batch_rows), quarantine_path, batch)
-    fresh = partitioned_rows(batch_rows)
-    touched = fresh.select(*PARTITIONS).distinct()
-    existing = read_store_partitions(spark, store_path).join(F.broadcast(touched), PARTITIONS,
-                                                             "left_semi")
+    good = batch_rows.filter(quarantine_reason().isNull())
+    slot = slot_of("epoch")
+    pairs = [tuple(r) for r in good.select(utc_day(slot), hour_of(slot)).distinct().collect()]
+    if not pairs:
+        return
     columns = schemas.METRIC_SAMPLES.fieldNames()
-    combined = partitioned_rows(existing.select(*columns).unionByName(fresh.select(*columns)))
-    combined.write.mode("overwrite").parquet(staging_path)
-    _write_store(spark.read.schema(STORE_LAYOUT).parquet(staging_path), store_path)
+
+    def combined() -> DataFrame:
+        existing = read_store_partitions(spark, store_path).filter(in_partitions(pairs))
+        return partitioned_rows(existing.select(*columns).unionByName(good.select(*columns)))
+
+    replace_partitions(spark, combined, store_path, staging_path)
 
 
 def resend_conflicts(raw: DataFrame) -> DataFrame:

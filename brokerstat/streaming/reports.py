@@ -18,18 +18,17 @@ from brokerstat.operators.ranking import top_k_per_group
 from brokerstat.operators.samples import merged_slots, topic_measure_pattern
 from brokerstat.plans.ingestion import DEFAULT_REGEX
 from brokerstat.plans.rollup_jobs import merged_slots_sql
-from brokerstat.plans.store import (PARTITIONS, hour_of, read_quarantine, read_store,
+from brokerstat.plans.store import (hour_of, in_partitions, read_quarantine, read_store,
                                     read_store_partitions)
 from brokerstat.session import work_dir
 from brokerstat.streaming.store_stream import (overwrite_partitions, raw_sample_stream, run_to_end,
-                                               start_store_stream, touched_partitions)
+                                               start_store_stream)
 
 MESSAGES_IN = topic_measure_pattern("MessagesInPerSec", "OneMinuteRate")
 
 
 def _store_hours(spark: SparkSession, store_path: str, pairs: list) -> DataFrame:
-    rows = read_store_partitions(spark, store_path).join(
-        F.broadcast(touched_partitions(spark, pairs)), PARTITIONS, "left_semi")
+    rows = read_store_partitions(spark, store_path).filter(in_partitions(pairs))
     # The store already holds one latest row per (path, slot); its received_at
     # lets the shared merge keep that same row.
     return rows.select("path", "epoch", "value", "received_at")
@@ -96,9 +95,15 @@ def _table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("day", "hour")
 
 
+def samples_source(folder: str) -> str:
+    """The samples table as a stream source.  Braces make the path a pattern, which a stream
+    accepts for a single file as well as for a folder of part files."""
+    return f"{folder.rstrip('/')}/{{metric_samples.parquet}}"
+
+
 def samples_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "samples_stream_ingest")
-    stream_samples_ingest(spark, folder, base, "metric_samples.parquet")
+    stream_samples_ingest(spark, samples_source(folder), base)
     return read_store(spark, f"{base}/store")
 
 
@@ -108,12 +113,12 @@ def samples_stream_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_rates_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "topic_rates_stream")
-    return _table(spark, stream_topic_rates(spark, folder, base, "metric_samples.parquet"))
+    return _table(spark, stream_topic_rates(spark, samples_source(folder), base))
 
 
 def windowed_ingestion_report_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "windowed_ingestion_report_stream")
-    return _table(spark, stream_hourly_reports(spark, folder, base, "metric_samples.parquet")) \
+    return _table(spark, stream_hourly_reports(spark, samples_source(folder), base)) \
         .select("window_start", "position", "at_timestamp", "target", "message_count")
 
 

@@ -18,13 +18,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from brokerstat import schemas
 from brokerstat.plans.store import (PARTITIONS, STORE_LAYOUT, _write_quarantine, _write_store,
-                                    partitioned_rows, quarantined_rows, read_store_partitions)
+                                    in_partitions, partitioned_rows, quarantined_rows,
+                                    read_store_partitions, replace_partitions)
 
 Refresher = Callable[[SparkSession, str, list], None]
 
@@ -46,11 +46,6 @@ def _store_exists(spark: SparkSession, store_path: str) -> bool:
         return False
 
 
-def touched_partitions(spark: SparkSession, pairs: list) -> DataFrame:
-    """A small frame of ``(day, hour)`` pairs (bounded by the hours in the data)."""
-    return spark.createDataFrame(pairs, "day date, hour int")
-
-
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str,
                  validate: bool = True) -> list:
     """Fold one batch of raw rows into ``<base>/store``; return the ``(day, hour)`` pairs touched.
@@ -69,13 +64,13 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str
         if pairs:
             if _store_exists(spark, store_path):
                 columns = schemas.METRIC_SAMPLES.fieldNames()
-                existing = read_store_partitions(spark, store_path).join(
-                    F.broadcast(touched_partitions(spark, pairs)), PARTITIONS, "left_semi")
-                merged = partitioned_rows(existing.select(*columns).unionByName(fresh.select(*columns)),
-                                    validate)
-                stage = f"{base}/stage/batch={batch_id}"
-                merged.write.mode("overwrite").parquet(stage)
-                _write_store(spark.read.schema(STORE_LAYOUT).parquet(stage), store_path)
+
+                def merged() -> DataFrame:
+                    existing = read_store_partitions(spark, store_path).filter(in_partitions(pairs))
+                    return partitioned_rows(
+                        existing.select(*columns).unionByName(fresh.select(*columns)), validate)
+
+                replace_partitions(spark, merged, store_path, f"{base}/stage/batch={batch_id}")
             else:
                 _write_store(fresh, store_path)
         fresh.unpersist()
