@@ -60,7 +60,7 @@ def live_catalog(listing: DataFrame, changes: DataFrame) -> DataFrame:
                                       F.col("_key"))).alias("partitions"),
         F.max_by("retention_ms", F.when(is_start | (F.col("op") == "ALTER_CONFIG"),
                                         F.col("_key"))).alias("retention_ms"),
-        F.max("at").alias("updated_at"))
+        F.max_by("at", "_key").alias("updated_at"))
     return state.filter(F.col("s.op") != "DELETE").select(
         "topic_id", F.col("s.topic").alias("topic"), "partitions",
         F.col("s.replication_factor").alias("replication_factor"),
@@ -106,6 +106,8 @@ def catalog_history(listing: DataFrame, changes: DataFrame) -> DataFrame:
     bounds = marked.filter(F.col("_opens") | F.col("_closes"))
     nxt = Window.partitionBy("topic_id").orderBy("_key")
     versions = bounds.withColumn("valid_to", F.lead("at").over(nxt)).filter("_opens")
+    # A change from before the listing leaves the listed version no time in which it held.
+    versions = versions.filter(F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("at")))
     return versions.select("topic_id", F.col("_topic").alias("topic"),
                            F.col("_p.v").alias("partitions"), F.col("_r.v").alias("retention_ms"),
                            F.col("at").alias("valid_from"), "valid_to")
