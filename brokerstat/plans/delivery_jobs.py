@@ -25,13 +25,13 @@ def json_encode_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kafka_sink_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages handed to the Kafka writer (sent when a broker is configured)."""
-    return delivery.deliver_to_kafka(positioned_report(spark, folder), OUTPUT_TOPIC) \
-        .select("topic", "value")
+    """The report's messages; sent if the environment names a broker, else only built."""
+    return ingestion_report_to_kafka_job(spark, folder).select("topic", "value")
 
 
 def ingestion_report_to_kafka_job(spark: SparkSession, folder: str) -> DataFrame:
-    return delivery.deliver_to_kafka(positioned_report(spark, folder), OUTPUT_TOPIC)
+    return delivery.deliver_to_kafka(positioned_report(spark, folder), OUTPUT_TOPIC,
+                                     dry_run=delivery.kafka_options() is None)
 
 
 def console_sink_job(spark: SparkSession, folder: str) -> DataFrame:

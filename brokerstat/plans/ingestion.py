@@ -67,6 +67,8 @@ INGESTION_REPORT_AVG_SQL = INGESTION_REPORT_SQL.replace(
     "coalesce(sum(value), 0) AS v\n  FROM merged GROUP BY topic",
     "avg(value) AS v\n  FROM merged GROUP BY topic HAVING count(value) > 0")
 
+BYTES_INGESTION_REPORT_SQL = INGESTION_REPORT_SQL.replace("MessagesInPerSec", "BytesInPerSec")
+
 
 @dataclass(frozen=True)
 class ReportSpec:
@@ -132,6 +134,12 @@ def ingestion_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingestion_report(read_samples(spark, folder), ReportSpec(as_of=SPAN_END))
 
 
+def bytes_ingestion_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The sum-mode report over byte-in rates; ``message_count`` then holds bytes per second."""
+    pattern = "servers.*.KafkaBrokerTopicMetrics.*.BytesInPerSec.OneMinuteRate"
+    return ingestion_report(read_samples(spark, folder), ReportSpec(as_of=SPAN_END, pattern=pattern))
+
+
 def ingestion_report_avg_job(spark: SparkSession, folder: str) -> DataFrame:
     """Average-mode report: total of per-topic mean rates and the 20 highest means."""
     return ingestion_report(read_samples(spark, folder), ReportSpec(as_of=SPAN_END, agg="avg"))

@@ -15,6 +15,7 @@ merge, records and per-job top-k all group by the job id as well.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,13 +30,13 @@ from brokerstat.operators.ranking import top_k_per_group
 from brokerstat.operators.report import record_order
 from brokerstat.operators.samples import clean_values, merge_latest
 from brokerstat.plans.ingestion import ReportSpec, SPAN_END
+from brokerstat.session import checkpoint_root
 from brokerstat.sinks import delivery
 from brokerstat.sources.tables import read_table
 from brokerstat.sources.tables import samples as read_samples
 
 TARGET_PATTERN = (r"^aliasByNode\(\s*sumSeriesWithWildcards\(\s*(.+?)\s*,\s*(-?[0-9]+)\s*\)"
                   r"\s*,\s*(-?[0-9]+)\s*\)$")
-MAX_JOBS = 10000
 
 
 def _valid_regex(column: Column) -> Column:
@@ -46,7 +47,7 @@ def _valid_regex(column: Column) -> Column:
 def validate_settings(settings: DataFrame) -> DataFrame:
     """Every settings row with ``valid``, the first failing check as ``reason``,
     and the parsed parameters of the job."""
-    agg = F.lower(F.trim(F.col("aggregation")))
+    agg = F.lower(F.regexp_replace("aggregation", r"^\s+|\s+$", ""))
     pattern = F.regexp_extract("target", TARGET_PATTERN, 1)
     target_ok = F.col("target").rlike(TARGET_PATTERN) & pattern.contains("{topics}")
     regex_ok = F.col("topic_regex").isNull() | _valid_regex(F.col("topic_regex"))
@@ -79,7 +80,7 @@ class ConfiguredJob:
 
 
 def load_jobs(settings: DataFrame, now: int, setting_id: int | None = None) -> list[ConfiguredJob]:
-    """Validated jobs, read to the driver (a settings table is small and bounded).
+    """Validated jobs, read to the driver: a settings table is written by hand, a few dozen rows.
 
     With ``setting_id``, that one row must be valid or a ``ValueError`` says why.
     """
@@ -89,9 +90,7 @@ def load_jobs(settings: DataFrame, now: int, setting_id: int | None = None) -> l
     rows = checked.select(
         "setting_id", "app_name", "topic_regex", "agg", "lookback_s", "pattern", "merge_node",
         "name_node", "topic_node", F.floor(F.unix_micros("as_of") / 1000000).alias("as_of_s"),
-        "top_k", "console_writer", "output_topic", "valid", "reason").limit(MAX_JOBS + 1).collect()
-    if len(rows) > MAX_JOBS:
-        raise ValueError(f"more than {MAX_JOBS} report settings")
+        "top_k", "console_writer", "output_topic", "valid", "reason").collect()
     if setting_id is not None:
         if not rows:
             raise ValueError(f"no settings row {setting_id}")
@@ -101,12 +100,17 @@ def load_jobs(settings: DataFrame, now: int, setting_id: int | None = None) -> l
     for r in rows:
         if not r["valid"]:
             continue
+        # Negative nodes count from the end, the naming node after the merge has removed one.
+        count = r["pattern"].count(".") + 1
+        merge_node, name_node = r["merge_node"], r["name_node"]
+        merge_node += count if merge_node < 0 else 0
+        name_node += count - 1 if name_node < 0 else 0
         spec = ReportSpec(regex=r["topic_regex"], pattern=r["pattern"],
                           as_of=r["as_of_s"] if r["as_of_s"] is not None else now,
                           lookback=r["lookback_s"], agg=r["agg"],
                           k=r["top_k"] if r["top_k"] is not None else 20,
-                          topic_node=r["topic_node"], merge_node=r["merge_node"],
-                          name_node=r["name_node"])
+                          topic_node=r["topic_node"], merge_node=merge_node,
+                          name_node=name_node)
         jobs.append(ConfiguredJob(r["setting_id"], r["app_name"], spec,
                                   bool(r["console_writer"]), r["output_topic"]))
     return jobs
@@ -198,26 +202,34 @@ def report_per_setting_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports_for_settings(spark, read_samples(spark, folder), jobs)
 
 
-def run_configured_setting(spark: SparkSession, folder: str, setting_id: int, now: int) -> DataFrame:
+def run_configured_setting(spark: SparkSession, folder: str, setting_id: int, now: int,
+                           transform: Callable[[DataFrame], DataFrame] | None = None,
+                           dry_run: bool = False) -> DataFrame:
     """Validate one settings row, build its report, and deliver it as configured.
 
     Console jobs print every row untruncated; the others send keyless JSON
-    messages to their output topic (connection from the environment).
+    messages to their output topic (connection from the environment; without one
+    this raises, unless ``dry_run`` asks for the report only).  ``transform``
+    changes the report before it is delivered and returned.
     """
+    checkpoint_root(spark)
     (job,) = load_jobs(settings_table(spark, folder), now, setting_id)
     report = reports_for_settings(spark, read_samples(spark, folder), [job]) \
         .coalesce(1).sortWithinPartitions("position")
+    if transform:
+        report = transform(report)
+    report = report.checkpoint()  # what is delivered is what is returned
     if job.console_writer:
-        delivery.console_sink(report.drop("setting_id", "position"))
+        delivery.console_sink(report.drop("setting_id", "position"), report.count())
     elif job.output_topic:
-        delivery.deliver_to_kafka(report, job.output_topic)
+        delivery.deliver_to_kafka(report, job.output_topic, dry_run=dry_run)
     return report.select("at_timestamp", "target", "message_count")
 
 
 def configured_job_job(spark: SparkSession, folder: str) -> DataFrame:
     """The first configured job (smallest setting id) as of the end of the span."""
     first = settings_table(spark, folder).agg(F.min("setting_id")).collect()[0][0]
-    return run_configured_setting(spark, folder, first, SPAN_END)
+    return run_configured_setting(spark, folder, first, SPAN_END, dry_run=delivery.kafka_options() is None)
 
 
 _LOOKBACK_RE = "'^-([0-9]+)(min|minutes|h|hours|d|days)$'"

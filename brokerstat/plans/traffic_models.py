@@ -114,7 +114,9 @@ def anomaly_scores(hourly: DataFrame, threshold: float = 4.0, min_history: int =
     base = base.select("topic", "_hod", "n_history", F.col("_q")[1].alias("expected"),
                        ((F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349)).alias("spread"))
     scored = rates.join(base, ["topic", "_hod"])
-    score = F.when(F.col("spread") > 0, (F.col("avg_rate") - F.col("expected")) / F.col("spread"))
+    # A flat history has no spread; a hundredth of its level stands in, so that a jump shows.
+    unit = F.when(F.col("spread") > 0, F.col("spread")).otherwise(F.greatest(0.01 * F.abs("expected"), F.lit(1e-6)))
+    score = (F.col("avg_rate") - F.col("expected")) / unit
     return scored.select("topic", "hour_start", "avg_rate", "expected", "spread", score.alias("score"),
                          F.coalesce((F.abs(score) > threshold) & (F.col("n_history") >= min_history),
                                     F.lit(False)).alias("is_anomaly"))

@@ -61,11 +61,13 @@ def send_to_kafka(messages: DataFrame, topic: str, options: dict) -> None:
      .option("topic", topic).save())
 
 
-def deliver_to_kafka(report: DataFrame, topic: str, environ=None) -> DataFrame:
-    """Send the report when a broker is configured; return the messages handed over."""
+def deliver_to_kafka(report: DataFrame, topic: str, environ=None, dry_run: bool = False) -> DataFrame:
+    """Send the report and return the messages handed over; ``dry_run`` only builds them."""
     messages = report_messages(report, topic)
     options = kafka_options(environ)
-    if options is not None:
+    if options is None and not dry_run:
+        raise RuntimeError("KAFKA_BOOTSTRAP_SERVERS is not set: the report was not sent")
+    if not dry_run:
         send_to_kafka(messages, topic, options)
     return messages
 

@@ -17,7 +17,7 @@ def test_one_pass_equals_each_setting_alone(spark, data_root):
     jobs = load_jobs(settings_table(spark, folder), NOW)
     assert jobs
     for job in jobs:
-        alone = run_configured_setting(spark, folder, job.setting_id, NOW).collect()
+        alone = run_configured_setting(spark, folder, job.setting_id, NOW, dry_run=True).collect()
         mine = together.filter(F.col("setting_id") == job.setting_id).orderBy("position") \
             .select("at_timestamp", "target", "message_count").collect()
         assert_same_rows(alone, mine, ordered=True)

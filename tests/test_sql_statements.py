@@ -14,6 +14,7 @@ from tests.conftest import assert_same_rows, duck_rows
 CASES = {
     "ingestion_report": (ingestion.ingestion_report_job, ingestion.INGESTION_REPORT_SQL),
     "ingestion_report_avg": (ingestion.ingestion_report_avg_job, ingestion.INGESTION_REPORT_AVG_SQL),
+    "bytes_ingestion_report": (ingestion.bytes_ingestion_report_job, ingestion.BYTES_INGESTION_REPORT_SQL),
     "path_glob_filter": (sample_jobs.path_glob_filter_job, sample_jobs.PATH_GLOB_FILTER_SQL),
     "lookback_filter": (sample_jobs.lookback_filter_job, sample_jobs.LOOKBACK_FILTER_SQL),
     "alias_by_node": (sample_jobs.alias_by_node_job, sample_jobs.ALIAS_BY_NODE_SQL),
