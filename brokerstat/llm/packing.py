@@ -243,17 +243,16 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
     runs = places(plan(counts))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        by_length = {length: run for length, run in runs.groupby("length")}
+        ordered = runs.sort_values(["length", "first"])
+        starts = ordered["length"].to_numpy() << 48 | ordered["first"].to_numpy()
+        each, sequence, offset = (ordered[c].to_numpy() for c in ("each", "sequence", "offset"))
         for batch in batches:
-            for length, part in batch.groupby("length"):
-                run = by_length[length]
-                at = np.searchsorted(run["first"].to_numpy(), part["number"].to_numpy(), "right") - 1
-                run = run.iloc[at]
-                nth = part["number"].to_numpy() - run["first"].to_numpy()
-                yield part.drop(columns=["number", "row"]).assign(
-                    sequence_id=run["sequence"].to_numpy() + nth // run["each"].to_numpy(),
-                    offset=run["offset"].to_numpy() + nth % run["each"].to_numpy() * length,
-                ).astype({"doc_id": "Int64"})
+            length, number = batch["length"].to_numpy(), batch["number"].to_numpy()
+            run = np.searchsorted(starts, length << 48 | number, "right") - 1
+            nth = number - ordered["first"].to_numpy()[run]
+            yield batch.drop(columns=["number", "row"]).assign(
+                sequence_id=sequence[run] + nth // each[run],
+                offset=offset[run] + nth % each[run] * length).astype({"doc_id": "Int64"})
 
     return numbered(rows).select("doc_id", "piece", "start", "length", "ids_crc32", "number", "row").mapInPandas(
         place, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint")
