@@ -124,9 +124,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    kept = quality_verdicts(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The rows that pass, with their own columns.  Each row is judged by itself, also when ids repeat."""
+    rows = docs.select("lang", "source", "text", F.struct(*docs.columns).alias("row"))
+    judged, _ = judge(rows)
+    return judged.where("kept").select("row.*")
 
 
 def quality_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
