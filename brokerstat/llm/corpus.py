@@ -32,6 +32,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Each row of ``docs`` as one struct ``doc`` beside a unique ``row``, stored so that the numbers
+    stay.  Rows are then chosen by number: ids may be null or repeat."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), name)
+
+
 def per_text(function: Callable[[str], tuple], fields: dict[str, str]) -> Callable[[str], Column]:
     """A column function that applies ``function`` to each text (null: empty) in Arrow batches and
     returns a struct of ``fields`` (name to SQL type)."""

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerstat.llm.corpus import corpus_table, per_text, stored
+from brokerstat.llm.corpus import corpus_table, numbered, per_text, stored
 
 MIN_CHUNK = 512
 # Where a chunk may end: white space or punctuation before a byte of a small set, about once in
@@ -57,25 +57,30 @@ def identifiers_hold(recipes: DataFrame) -> bool:
     return clashes.where("a <> b").isEmpty()
 
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: the id that stays for its text, the number of rows with that
-    text, whether this row stays, and the text's SHA-256."""
-    recipes = stored(
-        docs.select("doc_id", per_text(recipe, RECIPE)("text").alias("r")).select(
-            "doc_id", F.monotonically_increasing_id().alias("row"), "r.sha256", "r.ids", "r.digests"),
-        "recipes")
+def duplicate_rows(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs`` (row, doc_id, text): its number, the id that stays for its text,
+    the number of rows with that text, whether this row stays, and the text's SHA-256."""
+    recipes = stored(docs.select("doc_id", "row", per_text(recipe, RECIPE)("text").alias("r")).select(
+        "doc_id", "row", "r.sha256", "r.ids", "r.digests"), "recipes")
     listed = "ids" if identifiers_hold(recipes) else "digests"
     rows = recipes.select("doc_id", "row", "sha256", F.col(listed).alias("recipe"))
     groups = rows.groupBy("recipe").agg(F.max(F.struct("doc_id", "row")).alias("stays"),
                                         F.count(F.lit(1)).alias("group_size"))
     return rows.join(groups, "recipe").select(
-        "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size",
+        "row", "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("stays.row")).alias("kept"), F.col("sha256").alias("text_sha256"))
 
 
+def duplicate_groups(docs: DataFrame) -> DataFrame:
+    """:func:`duplicate_rows` of documents without numbers of their own."""
+    return duplicate_rows(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))).drop("row")
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One document of each distinct text, with its own columns (``doc_id`` must be unique)."""
-    return docs.join(duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One row of each distinct text, with its own columns."""
+    rows = numbered(docs, "numbered_documents")
+    kept = duplicate_rows(rows.select("row", "doc.doc_id", "doc.text")).where("kept").select("row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerstat.llm.components import connected_components
-from brokerstat.llm.corpus import corpus_table, per_text, stored
+from brokerstat.llm.corpus import corpus_table, numbered, per_text, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -220,24 +220,34 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
         bucket_links, "a bigint, b bigint")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per document: its fingerprint in hexadecimal, and the smallest document id reachable
-    over links, its own included."""
-    prints = stored(docs.select("doc_id", per_text(lambda t: (fingerprint(t),), {"fp": "bigint"})("text")["fp"].alias("fp")),
+def near_duplicate_rows(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs`` (row, doc_id, text): its number, its fingerprint in hexadecimal, the
+    smallest document id reachable over links, its own included, and whether the row stands for its
+    group.  A null id comes last: it names a group only when all its ids are null."""
+    prints = stored(docs.select("row", "doc_id", per_text(lambda t: (fingerprint(t),), {"fp": "bigint"})("text")["fp"].alias("fp")),
                     "fingerprints")
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("lowest")), "distinct_fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    distinct = stored(prints.groupBy("fp").agg(first.alias("first")), "distinct_fingerprints")
     groups = connected_components(near_links(distinct.select("fp"))).withColumnRenamed("node", "fp")
     member = distinct.join(groups, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     named = member.select("fp", "root").join(
-        member.groupBy("root").agg(F.min("lowest").alias("component_id")), "root").drop("root")
+        member.groupBy("root").agg(F.min("first").alias("first")), "root").drop("root")
     return prints.join(named, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "row", "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """:func:`near_duplicate_rows` of documents without numbers of their own: id, fingerprint, group."""
+    numbers = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return near_duplicate_rows(numbers).drop("row", "kept")
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, with its own columns."""
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each near-duplicate group, that of the smallest id, with its own columns."""
+    rows = numbered(docs, "numbered_documents")
+    kept = near_duplicate_rows(rows.select("row", "doc.doc_id", "doc.text")).where("kept").select("row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -262,3 +262,20 @@ def test_empty_tables(spark, docs):
                  packing.pack(none, path), quality_rules.quality_verdicts(none), mixing.mix(none),
                  toxicity.toxicity_scores(none, labels), quality_classifier.quality_scores(none, labels)):
         assert made.count() == 0
+
+
+def test_filtering_stages_choose_rows_when_ids_are_null_or_repeat(spark):
+    long_text = " ".join(f"word{i} stands beside{i}" for i in range(60))
+    other = " ".join(f"another{i} tale{i} told" for i in range(60))
+    docs = spark.createDataFrame(
+        [(1, "en", "web", long_text, 7), (1, "en", "web", long_text, 7), (None, "en", None, other, 8),
+         (None, "en", None, other, 8), (2, None, "web", None, 9), (3, "en", "web", "", 9)],
+        "doc_id long, lang string, source string, text string, row int")
+    for stage in (exact_dedup.drop_copies, simhash.keep_one_per_group):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        assert sorted((r["doc_id"] or 0, r["row"]) for r in kept.collect())[:2] == [(0, 8), (1, 7)]
+        assert kept.count() == 3
+    good = quality_rules.keep_good(docs)
+    assert good.columns == docs.columns
+    assert sorted((r["doc_id"] or 0) for r in good.collect()) == [0, 0, 1, 1]
