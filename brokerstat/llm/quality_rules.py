@@ -98,36 +98,41 @@ def group_bounds(measured: DataFrame) -> DataFrame:
     return both.select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"), *bounds)
 
 
-def judge(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` (with columns text, lang, source) with their counts and verdict, and
-    the bounds applied.  The caller selects what ``docs`` carries along."""
-    measured = docs.withColumn("counts", per_text(text_counts, dict.fromkeys(COUNTS, "bigint"))("text")).select(
+def measure(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (with columns text, lang, source) with their counts instead of the text.
+    The caller selects what ``docs`` carries along."""
+    counted = docs.withColumn("counts", per_text(text_counts, dict.fromkeys(COUNTS, "bigint"))("text")).select(
         *[c for c in docs.columns if c != "text"], *[F.col(f"counts.{c}").alias(c) for c in COUNTS])
-    measured = measured.withColumn(
+    return counted.withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))).withColumns(_measures())
-    measured = stored(measured, "quality_counts")
-    bounds = stored(group_bounds(measured), "quality_bounds")
+
+
+def judge(measured: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Measured rows with ``kept``: not failed outright, and inside the bounds of their group."""
     inside = F.lit(True)
-    for measure in MEASURES:
-        inside &= F.col(measure).between(F.col(f"{measure}_min"), F.col(f"{measure}_max"))
+    for name in MEASURES:
+        inside &= F.col(name).between(F.col(f"{name}_min"), F.col(f"{name}_max"))
     judged = measured.join(bounds, F.col("lang").eqNullSafe(F.col("group_lang"))
                            & F.col("source").eqNullSafe(F.col("group_source")), "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True))), bounds
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """One row per document: its counts, whether it fails outright, and whether it is kept."""
-    judged, _ = judge(docs.select("doc_id", "lang", "source", "text"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                         "n_repeat_words", "base_failed", "kept")
+    measured = stored(measure(docs.select("doc_id", "lang", "source", "text")), "quality_counts")
+    return judge(measured, stored(group_bounds(measured), "quality_bounds")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows that pass, with their own columns.  Each row is judged by itself, also when ids repeat."""
-    rows = docs.select("lang", "source", "text", F.struct(*docs.columns).alias("row"))
-    judged, _ = judge(rows)
-    return judged.where("kept").select("row.*")
+    """The rows that pass, with their own columns.  Each row is judged by itself, also when ids repeat.
+
+    Texts are counted once for the bounds and again for the verdict, so no copy of them is stored."""
+    measured = stored(measure(docs.select("lang", "source", "text")), "quality_counts")
+    bounds = stored(group_bounds(measured), "quality_bounds")
+    rows = measure(docs.select("lang", "source", "text", F.struct(*docs.columns).alias("row")))
+    return judge(rows, bounds).where("kept").select("row.*")
 
 
 def quality_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
