@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerstat.plans import (catalog_jobs, delivery_jobs, health_jobs, ingestion, response_jobs,
+from brokerstat.plans import (capacity_jobs, catalog_jobs, delivery_jobs, health_jobs, ingestion, response_jobs,
                               rollup_jobs, sample_jobs, series_jobs, settings, store,
                               traffic_models)
 from brokerstat.streaming import reports as stream_jobs
@@ -29,5 +29,5 @@ def _collect(*modules) -> dict[str, Job]:
 
 
 JOBS: dict[str, Job] = _collect(ingestion, sample_jobs, series_jobs, delivery_jobs, response_jobs,
-                                settings, store, catalog_jobs, rollup_jobs, health_jobs,
+                                settings, store, catalog_jobs, capacity_jobs, rollup_jobs, health_jobs,
                                 traffic_models, stream_jobs)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from brokerstat.functions.paths import node, node_count
 from brokerstat.operators import catalog as cat
 from brokerstat.operators.samples import is_topic_metric, topic_slots
-from brokerstat.plans.ingestion import SPAN_END
-from brokerstat.plans.rollup_jobs import merged_slots_sql
+from brokerstat.plans.ingestion import SPAN_END, SPAN_START, ReportSpec
+from brokerstat.plans.rollup_jobs import REPORT_BACKFILL_SQL, merged_slots_sql, report_backfill
 from brokerstat.session import work_dir
 from brokerstat.sources.tables import read_table
 from brokerstat.sources.tables import samples as read_samples
@@ -134,6 +134,26 @@ def partition_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
                           SPAN_END, 86400)
 
 
+def topics_over_time(history: DataFrame, first: int, last: int, step: int) -> DataFrame:
+    """``as_of, topic``: the topics that existed at each ``as_of`` in ``first..last`` (every ``step`` s)."""
+    def steps_until(at: str):  # grid points before the time
+        return F.ceil((F.unix_micros(at) - F.lit(first * 1_000_000)) / (step * 1_000_000))
+
+    start = F.greatest(steps_until("valid_from"), F.lit(0))
+    end = F.least(F.coalesce(steps_until("valid_to"), F.lit((last - first) // step + 1)),
+                  F.lit((last - first) // step + 1))
+    return history.filter(start < end).select(
+        "topic", F.explode(F.sequence(start, end - 1)).alias("_n")).select(
+        (F.col("_n") * step + first).alias("as_of"), "topic").distinct()
+
+
+def listed_topics_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly reports over the topics that existed at each hour: deleted topics drop out."""
+    hours = (SPAN_START + 3600, SPAN_END, 3600)
+    topics = topics_over_time(cat.catalog_history(*_inputs(spark, folder)), *hours)
+    return report_backfill(read_samples(spark, folder), *hours, ReportSpec(as_of=SPAN_END), topics)
+
+
 # DuckDB statement of the live catalog: events numbered per topic id (listing
 # first, then changes by changed_at and change_id); state is read from the last
 # create, delete or listing onwards.
@@ -245,3 +265,9 @@ SELECT topic_id, inc_topic AS topic, p.v AS partitions, r.v AS retention_ms, at_
        valid_to
 FROM b WHERE opens
 """
+
+LISTED_TOPICS_REPORT_SQL = REPORT_BACKFILL_SQL.replace("WITH", f"WITH versions AS ({TOPIC_CATALOG_HISTORY_SQL}),", 1) \
+    .replace("GROUP BY ALL),\nranked", """
+  WHERE EXISTS (SELECT 1 FROM versions v WHERE v.topic = m.topic AND epoch_us(v.valid_from) <= g.as_of * 1000000
+                AND (v.valid_to IS NULL OR epoch_us(v.valid_to) > g.as_of * 1000000))
+  GROUP BY ALL),\nranked""")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerstat.functions.paths import node, path_matches_glob
-from brokerstat.operators.samples import clean_values, latest_per_slot, topic_slots
+from brokerstat.operators.samples import clean_values, latest_per_slot, topic_measure_pattern, topic_slots
 from brokerstat.plans.ingestion import SPAN_END, SPAN_START
 from brokerstat.plans.rollup_jobs import hourly_rollup, merged_slots_sql
 from brokerstat.sources.tables import samples as read_samples
@@ -21,17 +21,15 @@ SLOT = 60
 
 def gap_report(samples: DataFrame) -> DataFrame:
     """Per path: slot range, expected slots, values present, gaps and the longest gap."""
-    latest = latest_per_slot(clean_values(samples))
-    bounds = latest.groupBy("path").agg(
+    real_epoch = F.when(F.col("value").isNotNull(), F.col("epoch"))
+    before = Window.partitionBy("path").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    latest = latest_per_slot(clean_values(samples)).withColumn(
+        "_gap", (real_epoch - F.last(real_epoch, ignorenulls=True).over(before)) / SLOT - 1)
+    out = latest.groupBy("path").agg(
         F.min("epoch").alias("first_epoch"), F.max("epoch").alias("last_epoch"),
         F.count("value").alias("n_values"),
-        F.min(F.when(F.col("value").isNotNull(), F.col("epoch"))).alias("_first_value"),
-        F.max(F.when(F.col("value").isNotNull(), F.col("epoch"))).alias("_last_value"))
-    valued = latest.filter(F.col("value").isNotNull())
-    prev = F.lag("epoch").over(Window.partitionBy("path").orderBy("epoch"))
-    interior = valued.withColumn("_gap", (F.col("epoch") - prev) / SLOT - 1) \
-        .groupBy("path").agg(F.max("_gap").alias("_interior"))
-    out = bounds.join(interior, "path", "left")
+        F.min(real_epoch).alias("_first_value"), F.max(real_epoch).alias("_last_value"),
+        F.max("_gap").alias("_interior"))
     expected = ((F.col("last_epoch") - F.col("first_epoch")) / SLOT + 1).cast("long")
     longest = F.when(F.col("n_values") == 0, expected).otherwise(F.greatest(
         F.coalesce(F.col("_interior"), F.lit(0)),
@@ -66,14 +64,11 @@ def fill_forward(slots: DataFrame, max_points: int = 5) -> DataFrame:
     ``max_points`` points and is marked ``filled``.
     """
     by_topic = Window.partitionBy("topic").orderBy("epoch")
-    nxt = F.lead("epoch").over(by_topic)
-    with_next = slots.withColumn("_next", nxt)
-    missing = with_next.filter(F.col("_next") > F.col("epoch") + SLOT).select(
-        "topic", F.explode(F.sequence(F.col("epoch") + SLOT, F.col("_next") - SLOT,
-                                      F.lit(SLOT).cast("long"))).alias("epoch"),
-        F.lit(None).cast("double").alias("value"))
-    grid = slots.select("topic", "epoch", "value").unionByName(missing)
-    back = Window.partitionBy("topic").orderBy("epoch").rowsBetween(-max_points, -1)
+    until = F.coalesce(F.lead("epoch").over(by_topic) - SLOT, F.col("epoch"))
+    grid = slots.withColumn("_until", until).select(
+        "topic", F.posexplode(F.sequence("epoch", "_until", F.lit(SLOT).cast("long"))).alias("_n", "epoch"),
+        "value").withColumn("value", F.when(F.col("_n") == 0, F.col("value")))
+    back = by_topic.rowsBetween(-max_points, -1)
     carried = F.last("value", ignorenulls=True).over(back)
     filled = grid.withColumn("_carried", carried)
     return filled.select(
@@ -124,6 +119,42 @@ def under_replicated_spans_job(spark: SparkSession, folder: str) -> DataFrame:
     return under_replicated_spans(read_samples(spark, folder))
 
 
+MESSAGES_IN = topic_measure_pattern("MessagesInPerSec", "OneMinuteRate")
+
+
+def broker_outages(samples: DataFrame, as_of: int, min_slots: int = 5, before: int = 60) -> DataFrame:
+    """Runs of at least ``min_slots`` minutes without any value from a broker, and the rate missed.
+
+    ``lost_rate`` sums, over the topics the broker reported in the ``before`` slots ahead of the run,
+    their mean message-in rate there.  ``ongoing`` runs last until ``as_of``.
+    """
+    end = as_of - as_of % SLOT
+    rows = clean_values(samples.filter(F.col("path").startswith("servers.") & (F.col("epoch") < end + SLOT))) \
+        .withColumn("host", node("path", 1))
+    reported = latest_per_slot(rows, carry=("host",)).filter(F.col("value").isNotNull()) \
+        .select("host", "epoch").distinct()
+    following = F.lead("epoch").over(Window.partitionBy("host").orderBy("epoch"))
+    outages = reported.withColumn("_next", following).select(
+        "host", (F.col("epoch") + SLOT).alias("start_epoch"),
+        (F.coalesce("_next", F.lit(end + SLOT)) - SLOT).alias("end_epoch"), F.col("_next").isNull().alias("ongoing")) \
+        .withColumn("n_slots", ((F.col("end_epoch") - F.col("start_epoch")) / SLOT + 1).cast("long")) \
+        .filter(F.col("n_slots") >= min_slots)
+    rates = latest_per_slot(rows.filter(path_matches_glob(MESSAGES_IN)), carry=("host",)) \
+        .filter(F.col("value").isNotNull())
+    # One row per outage and slot ahead of it, so that rates join by host and slot, not by host alone.
+    ahead = outages.select("host", "start_epoch", F.explode(F.sequence(
+        F.col("start_epoch") - before * SLOT, F.col("start_epoch") - SLOT, F.lit(SLOT).cast("long"))).alias("epoch"))
+    lost = ahead.join(rates, ["host", "epoch"]).groupBy("host", "start_epoch", "path").agg(F.avg("value").alias("_rate")) \
+        .groupBy("host", "start_epoch").agg(F.count(F.lit(1)).cast("int").alias("n_topics"), F.sum("_rate").alias("lost_rate"))
+    return outages.join(lost, ["host", "start_epoch"], "left").select(
+        "host", "start_epoch", "end_epoch", "n_slots", "ongoing", F.coalesce("n_topics", F.lit(0)).alias("n_topics"),
+        F.coalesce("lost_rate", F.lit(0.0)).alias("lost_rate"))
+
+
+def broker_outages_job(spark: SparkSession, folder: str) -> DataFrame:
+    return broker_outages(read_samples(spark, folder), SPAN_END)
+
+
 def late_samples(samples: DataFrame, late_after: int = 300) -> DataFrame:
     """How late raw rows arrive per broker and day (every row counts)."""
     delay = (F.unix_micros("received_at") - F.col("epoch") * F.lit(1000000)) / F.lit(1e6)
@@ -204,6 +235,23 @@ SELECT b.path, first_epoch, last_epoch, (last_epoch - first_epoch) // 60 + 1 AS
 FROM b LEFT JOIN g ON b.path = g.path
 """
 
+BROKER_OUTAGES_SQL = _LATEST_ALL + r""",
+l AS (SELECT *, split_part(path, '.', 2) AS host FROM latest
+      WHERE starts_with(path, 'servers.') AND slot <= 1779062400 AND value IS NOT NULL),
+n AS (SELECT host, slot, lead(slot) OVER (PARTITION BY host ORDER BY slot) AS nxt
+      FROM (SELECT DISTINCT host, slot FROM l)),
+o AS (SELECT host, slot + 60 AS s, coalesce(nxt - 60, 1779062400) AS e, nxt IS NULL AS ongoing FROM n
+      WHERE (coalesce(nxt - 60, 1779062400) - slot) // 60 >= 5),
+t AS (SELECT o.host, o.s, l.path, avg(l.value) AS rate FROM o JOIN l ON l.host = o.host
+        AND l.slot BETWEEN o.s - 3600 AND o.s - 60
+      WHERE regexp_full_match(l.path, 'servers\.[^.]*\.KafkaBrokerTopicMetrics\.[^.]*\.MessagesInPerSec\.OneMinuteRate')
+      GROUP BY ALL),
+i AS (SELECT host, s, count(*) AS n, sum(rate) AS rate FROM t GROUP BY ALL)
+SELECT o.host, o.s AS start_epoch, o.e AS end_epoch, (o.e - o.s) // 60 + 1 AS n_slots, ongoing,
+       coalesce(i.n, 0) AS n_topics, coalesce(i.rate, 0) AS lost_rate
+FROM o LEFT JOIN i ON i.host = o.host AND i.s = o.s
+"""
+
 STALE_SERIES_SQL = """
 WITH l AS (
   SELECT path, max(epoch) FILTER (WHERE value IS NOT NULL AND NOT isnan(value) AND epoch <= 1779062400)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brokerstat.functions.paths import node
 from brokerstat.functions.timefmt import slot_of, utc_day
-from brokerstat.operators.ranking import top_k_per_group
+from brokerstat.operators.ranking import top_k_per_group, with_global_position
 from brokerstat.operators.samples import (TOPIC_METRICS, clean_values, is_topic_metric,
                                           latest_per_slot, merged_slots, topic_slots)
 from brokerstat.plans.ingestion import SPAN_START, ReportSpec, SPAN_END, records_from_samples
@@ -31,21 +31,22 @@ def hourly_rollup(samples: DataFrame) -> DataFrame:
         F.count(F.when(F.col("value").isNull(), 1)).cast("int").alias("null_slots"))
 
 
-def write_by_day(df: DataFrame, epoch_col: str, path: str) -> DataFrame:
+def write_by_day(df: DataFrame, epoch_col: str, path: str, spread: str) -> DataFrame:
     """Write ``df`` partitioned by the UTC day of ``epoch_col``; return the table read back.
 
-    Roll-ups hold one row per topic and hour (or report row) at most, so each
-    day's rows are gathered into one task and written as one file.
+    A day is dealt over several tasks by a hash of the column ``spread``, a fourteenth of the
+    shuffle partitions each; adaptive execution joins tasks that come out small.
     """
-    (df.withColumn("day", utc_day(epoch_col)).repartition("day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    buckets = -(-int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 14)
+    (df.withColumn("day", utc_day(epoch_col))
+     .repartition("day", F.pmod(F.xxhash64(spread), F.lit(buckets))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     return df.sparkSession.read.parquet(path).drop("day")
 
 
 def hourly_topic_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_by_day(hourly_rollup(read_samples(spark, folder)), "hour_start",
-                        work_dir(spark, "hourly_topic_rollup"))
+                        work_dir(spark, "hourly_topic_rollup"), spread="topic")
 
 
 def measure_slots(samples: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
@@ -120,10 +121,18 @@ def broker_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_history(samples: DataFrame) -> DataFrame:
+    """Each topic's rank by daily total, and its change from the day before; equal totals share a rank.
+
+    Topics are numbered over all days at once, so that no task ranks a whole day.  A rank is the
+    distance from the day's first number to the first number with the same total.
+    """
     daily = topic_slots(samples).groupBy("topic", slot_of("epoch", 86400).alias("day_start")) \
         .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("daily_total"))
-    ranked = daily.withColumn("rank", F.rank().over(
-        Window.partitionBy("day_start").orderBy(F.col("daily_total").desc())).cast("int"))
+    placed = with_global_position(daily, [F.col("day_start"), F.col("daily_total").desc()])
+    totals = placed.groupBy("day_start", "daily_total").agg(F.min("position").alias("_place"))
+    days = totals.groupBy("day_start").agg(F.min("_place").alias("_first"))
+    ranks = totals.join(days, "day_start").withColumn("rank", (F.col("_place") - F.col("_first") + 1).cast("int"))
+    ranked = placed.join(ranks, ["day_start", "daily_total"])
     prev_day = Window.partitionBy("topic").orderBy("day_start").rangeBetween(-86400, -86400)
     ranked = ranked.withColumn("prev_rank", F.max("rank").over(prev_day))
     return ranked.select("day_start", "topic", "daily_total", "rank", "prev_rank",
@@ -233,12 +242,14 @@ def top_k_per_prefix_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_k_per_prefix(read_samples(spark, folder), SPAN_END, 86400)
 
 
-def report_backfill(samples: DataFrame, first: int, last: int, step: int, spec: ReportSpec) -> DataFrame:
+def report_backfill(samples: DataFrame, first: int, last: int, step: int, spec: ReportSpec,
+                    topics: DataFrame | None = None) -> DataFrame:
     """The ingestion report at every ``as_of`` in ``first..last`` (every ``step`` s), in one pass.
 
     Each slot is tagged with the as-of times whose lookback covers it (at most
     ``lookback // step + 1`` of them), so the samples are read and de-duplicated
-    once and every report is a group of the same aggregation.
+    once and every report is a group of the same aggregation.  ``topics``
+    (``as_of, topic``) limits each report, total included, to the topics listed for it.
     """
     pattern, lb = spec.pattern, spec.lookback
     merged = merged_slots(samples, pattern, spec.regex, first - lb, last, spec.topic_node,
@@ -252,6 +263,9 @@ def report_backfill(samples: DataFrame, first: int, last: int, step: int, spec:
     records = tagged.groupBy("as_of", "series", "target").agg(
         F.max("epoch").cast("string").alias("at_timestamp"), value.alias("value")) \
         .filter(F.col("value").isNotNull())
+    if topics is not None:
+        listed = topics.select("as_of", F.col("topic").alias("target"))
+        records = records.join(listed, ["as_of", "target"], "left_semi")
     spark = samples.sparkSession
     grid = spark.range(first, last + 1, step).select(F.col("id").alias("as_of"))
     totals = records.groupBy("as_of").agg(F.sum("value").alias("_t"))
@@ -266,7 +280,7 @@ def report_backfill(samples: DataFrame, first: int, last: int, step: int, spec:
 def report_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     spec = ReportSpec(regex="app_in_.*", lookback=300, agg="sum", k=20, as_of=SPAN_END)
     report = report_backfill(read_samples(spark, folder), SPAN_START + 3600, SPAN_END, 3600, spec)
-    return write_by_day(report, "as_of", work_dir(spark, "report_backfill"))
+    return write_by_day(report, "as_of", work_dir(spark, "report_backfill"), spread="as_of")
 
 
 def merged_slots_sql(measures=("MessagesInPerSec",), regex: str | None = None,

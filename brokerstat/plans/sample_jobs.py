@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brokerstat.operators import samples as ops
 from brokerstat.plans.ingestion import DEFAULT_REGEX, SPAN_END
+from brokerstat.session import work_dir
 from brokerstat.sources.render import render_requests, topic_batches
 from brokerstat.sources.tables import samples as read_samples
 
@@ -40,7 +41,10 @@ def topic_regex_filter_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_semi_join_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.topic_semi_join(read_samples(spark, folder), selected_topics(spark, folder))
+    """The topic set is written first: its size on disk then decides whether the samples stay in place."""
+    path = work_dir(spark, "selected_topics")
+    selected_topics(spark, folder).write.parquet(path)
+    return ops.topic_semi_join(read_samples(spark, folder), spark.read.parquet(path))
 
 
 def sum_across_nodes_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brokerstat.functions.paths import drop_node, glob_literal_prefix, nodes, path_matches_glob
 from brokerstat.functions.patterns import start_anchored
@@ -30,7 +29,7 @@ from brokerstat.operators.ranking import top_k_per_group
 from brokerstat.operators.report import record_order
 from brokerstat.operators.samples import clean_values, merge_latest
 from brokerstat.plans.ingestion import ReportSpec, SPAN_END
-from brokerstat.session import checkpoint_root
+from brokerstat.session import checkpoint_root, work_dir
 from brokerstat.sinks import delivery
 from brokerstat.sources.tables import read_table
 from brokerstat.sources.tables import samples as read_samples
@@ -130,20 +129,10 @@ def _job_condition(spec: ReportSpec) -> Column:
     return cond
 
 
-def reports_for_settings(spark: SparkSession, samples: DataFrame,
-                         jobs: list[ConfiguredJob]) -> DataFrame:
-    """All jobs' reports from one scan: ``setting_id, position, at_timestamp, target, message_count``."""
-    schema = T.StructType([
-        T.StructField("setting_id", T.LongType()), T.StructField("label", T.StringType()),
-        T.StructField("as_of", T.LongType()), T.StructField("agg", T.StringType()),
-        T.StructField("k", T.IntegerType()), T.StructField("merge_node", T.IntegerType()),
-        T.StructField("name_node", T.IntegerType())])
-    params = spark.createDataFrame(
-        [(j.setting_id, j.spec.label, j.spec.end, j.spec.agg, j.spec.k, j.spec.merge_node,
-          j.spec.name_node) for j in jobs], schema)
+def records_for_settings(spark: SparkSession, samples: DataFrame, jobs: list[ConfiguredJob]) -> DataFrame:
+    """All jobs' records from one scan, uncut: ``setting_id, at_timestamp, target, value``."""
     if not jobs:
-        empty = "setting_id long, position int, at_timestamp string, target string, message_count double"
-        return spark.createDataFrame([], empty)
+        return spark.createDataFrame([], "setting_id long, at_timestamp string, target string, value double")
     # A cheap pre-filter Parquet can use (the union of the jobs' epoch ranges
     # and their literal path prefixes); each job's full condition is then
     # evaluated once per row to tag the row with the jobs it feeds.
@@ -171,10 +160,21 @@ def reports_for_settings(spark: SparkSession, samples: DataFrame,
         F.max("epoch").cast("string").alias("at_timestamp"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("_sum"), F.avg("value").alias("_avg"))
     is_sum = F.col("setting_id").isin(sum_ids)
-    records = records.select(
+    return records.select(
         "setting_id", "at_timestamp", F.get(nodes("series"), name_node).alias("target"),
         F.when(is_sum, F.col("_sum")).otherwise(F.col("_avg")).alias("value")
     ).filter(F.col("value").isNotNull())
+
+
+def reports_for_settings(spark: SparkSession, samples: DataFrame,
+                         jobs: list[ConfiguredJob]) -> DataFrame:
+    """All jobs' reports from one scan: ``setting_id, position, at_timestamp, target, message_count``."""
+    if not jobs:
+        empty = "setting_id long, position int, at_timestamp string, target string, message_count double"
+        return spark.createDataFrame([], empty)
+    params = spark.createDataFrame([(j.setting_id, j.spec.label, j.spec.end, j.spec.k) for j in jobs],
+                                   "setting_id long, label string, as_of long, k int")
+    records = records_for_settings(spark, samples, jobs)
     totals = records.groupBy("setting_id").agg(F.sum("value").alias("_total"))
     total_rows = F.broadcast(params).join(totals, "setting_id", "left").select(
         "setting_id", F.lit(0).cast("int").alias("position"),
@@ -226,6 +226,46 @@ def run_configured_setting(spark: SparkSession, folder: str, setting_id: int, no
     return report.select("at_timestamp", "target", "message_count")
 
 
+def run_configured_transform(spark: SparkSession, folder: str, now: int,
+                             transform: Callable[[DataFrame], DataFrame], dry_run: bool = False) -> DataFrame:
+    """Deliver what ``transform`` makes of each valid job's records, in place of the report.
+
+    The samples are read once for all jobs.  ``transform`` gets one job's ``at_timestamp, target,
+    value``, one row per topic and uncut.  Its rows are printed or sent, as the job's settings say,
+    and returned with their ``setting_id``.
+    """
+    jobs = load_jobs(settings_table(spark, folder), now)
+    path = work_dir(spark, "configured_records")
+    records_for_settings(spark, read_samples(spark, folder), jobs).write.partitionBy("setting_id").parquet(path)
+    records = spark.read.schema("at_timestamp string, target string, value double, setting_id long").parquet(path)
+    if not jobs:
+        return transform(records.drop("setting_id")).select(F.lit(0).cast("long").alias("setting_id"), "*")
+    made = [transform(records.filter(F.col("setting_id") == j.setting_id).drop("setting_id"))
+            .select(F.lit(j.setting_id).cast("long").alias("setting_id"), "*") for j in jobs]
+    checkpoint_root(spark)
+    rows = reduce(DataFrame.unionByName, made).checkpoint()  # what is delivered is what is returned
+    counts = dict(map(tuple, rows.groupBy("setting_id").count().collect()))
+    for job in jobs:
+        part = rows.filter(F.col("setting_id") == job.setting_id).drop("setting_id")
+        if job.console_writer:
+            delivery.console_sink(part, counts.get(job.setting_id, 0))
+        elif job.output_topic:
+            delivery.deliver_rows(part, job.output_topic, dry_run=dry_run)
+    return rows
+
+
+def share_of_total(records: DataFrame) -> DataFrame:
+    """Each record with its share of the sum of all (null when that is 0)."""
+    total = records.select(F.sum("value")).scalar()
+    return records.withColumn("share", F.when(total != 0, F.col("value") / total))
+
+
+def configured_transform_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every configured job delivers its topics' shares of the total instead of the top k."""
+    return run_configured_transform(spark, folder, SPAN_END, share_of_total,
+                                    dry_run=delivery.kafka_options() is None)
+
+
 def configured_job_job(spark: SparkSession, folder: str) -> DataFrame:
     """The first configured job (smallest setting id) as of the end of the span."""
     first = settings_table(spark, folder).agg(F.min("setting_id")).collect()[0][0]
@@ -304,3 +344,10 @@ FROM ranked r JOIN s ON r.setting_id = s.setting_id WHERE pos <= s.k
 
 CONFIGURED_JOB_SQL = ("SELECT at_timestamp, target, message_count FROM (" + REPORT_PER_SETTING_SQL +
                       ") WHERE setting_id = (SELECT min(setting_id) FROM report_settings)")
+
+CONFIGURED_TRANSFORM_SQL = REPORT_PER_SETTING_SQL.split(",\nranked AS")[0] + """
+SELECT setting_id, ts AS at_timestamp, topic AS target, v AS value,
+       CASE WHEN sum(v) OVER (PARTITION BY setting_id) <> 0
+            THEN v / sum(v) OVER (PARTITION BY setting_id) END AS share
+FROM kept
+"""

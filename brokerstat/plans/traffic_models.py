@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerstat.plans.rollup_jobs import hourly_rollup
+from brokerstat.session import work_dir
 from brokerstat.sources.tables import samples as read_samples
 
 HOUR = 3600
@@ -34,6 +35,13 @@ def hourly_rates(samples: DataFrame) -> DataFrame:
         .select("topic", "hour_start", "avg_rate")
 
 
+def stored_hourly_rates(samples: DataFrame) -> DataFrame:
+    """:func:`hourly_rates` written once, for models that use them several times."""
+    rates, path = hourly_rates(samples), work_dir(samples.sparkSession, "hourly_rates")
+    rates.write.parquet(path)
+    return samples.sparkSession.read.schema(rates.schema).parquet(path)
+
+
 def level_shifts(hourly: DataFrame, window_hours: int = 24, min_hours: int = 12,
                  threshold: float = 3.0) -> DataFrame:
     """Hours where a topic's level changes lastingly.
@@ -150,12 +158,12 @@ def rate_level_shifts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast(hourly_rates(read_samples(spark, folder)))
+    return forecast(stored_hourly_rates(read_samples(spark, folder)))
 
 
 def rate_anomaly_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    return anomaly_scores(hourly_rates(read_samples(spark, folder)))
+    return anomaly_scores(stored_hourly_rates(read_samples(spark, folder)))
 
 
 def topic_profile_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
-    return profile_clusters(hourly_rates(read_samples(spark, folder)))
+    return profile_clusters(stored_hourly_rates(read_samples(spark, folder)))

@@ -63,7 +63,16 @@ def send_to_kafka(messages: DataFrame, topic: str, options: dict) -> None:
 
 def deliver_to_kafka(report: DataFrame, topic: str, environ=None, dry_run: bool = False) -> DataFrame:
     """Send the report and return the messages handed over; ``dry_run`` only builds them."""
-    messages = report_messages(report, topic)
+    return _deliver(report_messages(report, topic), topic, environ, dry_run)
+
+
+def deliver_rows(rows: DataFrame, topic: str, environ=None, dry_run: bool = False) -> DataFrame:
+    """Send any rows as JSON objects of their columns and return the messages handed over."""
+    messages = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
+    return _deliver(messages, topic, environ, dry_run)
+
+
+def _deliver(messages: DataFrame, topic: str, environ, dry_run: bool) -> DataFrame:
     options = kafka_options(environ)
     if options is None and not dry_run:
         raise RuntimeError("KAFKA_BOOTSTRAP_SERVERS is not set: the report was not sent")

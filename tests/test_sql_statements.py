@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from brokerstat.plans import (catalog_jobs, delivery_jobs, health_jobs, ingestion, response_jobs,
+from brokerstat.plans import (capacity_jobs, catalog_jobs, delivery_jobs, health_jobs, ingestion, response_jobs,
                               rollup_jobs, sample_jobs, series_jobs, settings, store)
 from brokerstat.streaming import reports as stream_jobs
 from tests.conftest import assert_same_rows, duck_rows
@@ -79,6 +79,15 @@ CASES = {
     "late_sample_report": (health_jobs.late_sample_report_job, health_jobs.LATE_SAMPLE_REPORT_SQL),
     "rate_anomalies": (health_jobs.rate_anomalies_job, health_jobs.RATE_ANOMALIES_SQL),
     "topic_rate_trend": (health_jobs.topic_rate_trend_job, health_jobs.TOPIC_RATE_TREND_SQL),
+    "listed_topics_report": (catalog_jobs.listed_topics_report_job, catalog_jobs.LISTED_TOPICS_REPORT_SQL),
+    "traffic_usage_statement": (capacity_jobs.traffic_usage_statement_job,
+                                capacity_jobs.TRAFFIC_USAGE_STATEMENT_SQL),
+    "retention_footprint": (capacity_jobs.retention_footprint_job, capacity_jobs.RETENTION_FOOTPRINT_SQL),
+    "samples_age_out": (capacity_jobs.samples_age_out_job, capacity_jobs.SAMPLES_AGE_OUT_SQL),
+    "broker_outages": (health_jobs.broker_outages_job, health_jobs.BROKER_OUTAGES_SQL),
+    "report_missing_topics": (response_jobs.report_missing_topics_job,
+                              response_jobs.REPORT_MISSING_TOPICS_SQL),
+    "configured_transform": (settings.configured_transform_job, settings.CONFIGURED_TRANSFORM_SQL),
     "topic_rates_stream": (stream_jobs.topic_rates_stream_job, stream_jobs.TOPIC_RATES_STREAM_SQL),
 }
 
