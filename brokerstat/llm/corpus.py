@@ -78,7 +78,8 @@ class WordCodes(dict):
         if len(self) >= self.limit:
             self.clear()
         key = (word.lower().strip(PUNCTUATION) or word if self.plain else word).encode()
-        code = self[word] = (zlib.crc32(key) << 31) ^ zlib.adler32(key) ^ (len(key) << 58)
+        # Of the length only the lowest six bits fit above the checksums.
+        code = self[word] = (zlib.crc32(key) << 31) ^ zlib.adler32(key) ^ ((len(key) & 63) << 58)
         return code
 
     def of(self, text: str | None) -> np.ndarray:

@@ -210,6 +210,13 @@ def test_classifiers_on_held_out_rows(spark, label, score):
     assert {r["score"] for r in nothing.values()} == {0.5}
 
 
+@pytest.mark.parametrize("label, score", [("toxic", toxicity.toxicity_scores), ("quality", quality_classifier.quality_scores)])
+def test_classifiers_score_texts_with_long_words(spark, label, score):
+    docs, labels = labelled(spark, lambda i: words(i, 20) + " " + "x" * 64, lambda i: words(i, 20) + " " + "漢" * 3333 + "y", label)
+    got = result(score(docs, labels))
+    assert len(got) == 901 and all(0 <= r["score"] <= 1 for r in got.values())
+
+
 def test_token_counts_match_a_plain_search(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
     scores = token_counts.prefix_counts(path).scores
