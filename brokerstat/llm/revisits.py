@@ -7,7 +7,8 @@ headers that a not-modified reply may change.
 
 ``captures`` has capture_id, url, captured_at, is_revisit, headers (a map) and body.  Every revisit
 gives one row; ``outcome`` is 'resolved', 'changed' (the validators disagree) or 'missing' (no
-earlier response, or no URL or time).  Of responses at one time the largest id counts.  Null headers
+earlier response, or no URL or time).  Of responses at one time the largest id counts.  Ids may be
+null or repeat: a revisit stored k times gives k rows, copies of a response count once.  Null headers
 are empty, and a revisit without validators accepts the response.
 """
 
@@ -41,11 +42,18 @@ def lower_names(headers: Column) -> Column:
         F.filter(entries, lambda e: F.lower(e["key"]) == n), -1)["value"]))
 
 
+def placed(captures: DataFrame) -> DataFrame:
+    """``captures`` with their canonical URL ``page`` and their time ``at`` in microseconds."""
+    return captures.withColumns({"page": canonical_url(F.col("url")), "at": F.unix_micros("captured_at")})
+
+
 def latest_responses(captures: DataFrame) -> DataFrame:
-    """(capture_id, response_id) for every revisit; response_id is null without an earlier response."""
-    rows = captures.select(
-        "capture_id", "is_revisit", canonical_url(F.col("url")).alias("page"),
-        F.unix_micros("captured_at").alias("at")).withColumn("slot", F.floor(F.col("at") / (SLOT_SECONDS * 1_000_000)))
+    """Every revisit with its own columns, its page, and time and id of the latest earlier response
+    as ``response``, which is null without one."""
+    own = F.struct("capture_id", "url", "captured_at", "headers")
+    rows = placed(captures).select(
+        "capture_id", "is_revisit", "page", "at", F.when(F.col("is_revisit"), own).alias("revisit"),
+        F.floor(F.col("at") / (SLOT_SECONDS * 1_000_000)).alias("slot"))
     response = F.when(~F.coalesce("is_revisit", F.lit(False)), F.struct("at", "capture_id"))
     earlier = Window.partitionBy("page", "slot").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("page").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
@@ -53,20 +61,29 @@ def latest_responses(captures: DataFrame) -> DataFrame:
         F.max(response).alias("latest")).select("page", "slot", F.max("latest").over(before).alias("handed"))
     return rows.withColumn("within", F.max(response).over(earlier)).where("is_revisit").join(
         handed, ["page", "slot"], "left").select(
-        "capture_id", F.when(F.col("page").isNotNull() & F.col("at").isNotNull(),
-                             F.coalesce("within", "handed")["capture_id"]).alias("response_id"))
+        "revisit.*", "page", F.when(F.col("page").isNotNull() & F.col("at").isNotNull(),
+                                    F.coalesce("within", "handed")).alias("response"))
+
+
+def full_responses(captures: DataFrame) -> DataFrame:
+    """(page, response, full): headers and body of each response, one row per page, time and id.
+    If their contents differ, a hash chooses."""
+    rows = placed(captures.where(~F.coalesce("is_revisit", F.lit(False)))).where("page is not null and at is not null").select(
+        "page", F.struct("at", "capture_id").alias("response"), lower_names(F.col("headers")).alias("stored"), "body")
+    return rows.groupBy("page", "response").agg(F.max_by(
+        F.struct("stored", "body"), F.xxhash64(F.map_entries("stored"), "body")).alias("full"))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """One row per revisit: outcome, the response it refers to, merged headers and the body."""
-    responses = captures.where(~F.coalesce("is_revisit", F.lit(False))).select(
-        F.col("capture_id").alias("response_id"), lower_names(F.col("headers")).alias("stored"), "body")
-    revisits = captures.where("is_revisit").select("capture_id", "url", "captured_at", lower_names(F.col("headers")).alias("sent"))
+    revisits = latest_responses(captures).withColumn("sent", lower_names(F.col("headers"))).drop("headers")
     tag = lambda headers: F.regexp_replace(headers["etag"], "^W/", "")
     agree = F.when(F.col("sent")["etag"].isNotNull(), F.coalesce(tag(F.col("sent")) == tag(F.col("stored")), F.lit(False))).when(
         F.col("sent")["last-modified"].isNotNull(),
         F.coalesce(F.col("sent")["last-modified"] == F.col("stored")["last-modified"], F.lit(False))).otherwise(True)
-    joined = revisits.join(latest_responses(captures), "capture_id").join(responses, "response_id", "left").withColumn(
+    # Structs are equal also where both ids are null.
+    joined = revisits.join(full_responses(captures), ["page", "response"], "left").select(
+        *[c for c in revisits.columns if c != "response"], F.col("response.capture_id").alias("response_id"), "full.*").withColumn(
         "outcome", F.when(F.col("stored").isNull(), "missing").when(agree, "resolved").otherwise("changed"))
     resolved = F.col("outcome") == "resolved"
     update = F.map_filter("sent", lambda name, _: ~name.isin(NOT_MERGED))

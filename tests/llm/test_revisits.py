@@ -30,6 +30,22 @@ def test_revisits(spark):
     assert resolve_revisits(captures.limit(0)).count() == 0
 
 
+def test_null_and_repeated_ids(spark):
+    at = lambda minutes: dt.datetime(2024, 1, 1) + dt.timedelta(minutes=minutes)
+    captures = spark.createDataFrame(
+        [(1, "a.org/x", at(0), False, {"ETag": '"1"'}, "one")] * 3           # a response stored three times
+        + [(2, "a.org/x", at(5), True, {"ETag": '"1"'}, None)] * 2           # a revisit stored twice
+        + [(None, "a.org/x", at(6), True, {"ETag": '"1"'}, None),
+           (None, "a.org/y", at(0), False, {"ETag": '"2"'}, "two"),
+           (None, "a.org/y", at(200), True, {"ETag": '"2"'}, None),
+           (1, "a.org/z", at(0), False, {"ETag": '"3"'}, "three"),           # another response with the same id
+           (3, "a.org/z", at(7), True, {"ETag": '"3"'}, None)], SCHEMA)
+    got = [(r["url"], r["capture_id"], r["outcome"], r["response_id"], r["body"]) for r in resolve_revisits(captures).collect()]
+    assert sorted(got, key=str) == sorted([
+        ("a.org/x", 2, "resolved", 1, "one"), ("a.org/x", 2, "resolved", 1, "one"), ("a.org/x", None, "resolved", 1, "one"),
+        ("a.org/y", None, "resolved", None, "two"), ("a.org/z", 3, "resolved", 1, "three")], key=str)
+
+
 def test_canonical_urls(spark):
     urls = spark.createDataFrame([("HTTP://A.org:80",), ("https://a.org/#x",), ("a.org.",)], "u string")
     assert {r[0] for r in urls.select(canonical_url(urls.u)).collect()} == {"a.org/"}
