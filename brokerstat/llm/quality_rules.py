@@ -3,8 +3,9 @@
 Each text gets a few counts (words, symbols, repeated lines, repeated three-word windows).  A text
 fails outright when it is very short or mostly repetition.  The other rules have no fixed cutoff:
 every (language, source) group keeps a mergeable quantile sketch of each measure, and a text is
-rejected when a measure lies far outside the middle half of its own group.  Groups with few rows
-use the merged sketches of their language.
+rejected when a measure lies far outside the middle half of its own group.  The merged sketches of
+the language only widen the bounds of small groups, the less the more rows they have: a few rows say
+little about a source's spread, but a small source with a style of its own keeps it.
 
 Null and empty texts have no words and fail.  Null languages and sources form groups of their own.
 """
@@ -12,7 +13,7 @@ Null and empty texts have no words and fail.  Null languages and sources form gr
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerstat.llm.corpus import corpus_table, per_text, stored
@@ -23,8 +24,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_rep
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MIN_GROUP_ROWS = 200  # smaller groups use their language's merged sketch
-FENCE = 3.0           # accepted distance from the middle half, in widths of that half
+FULL_GROUP_ROWS = 200  # smaller groups have their bounds widened towards their language's
+FENCE = 3.0            # accepted distance from the middle half, in widths of that half
 # Measures, and the least distance from the middle half that counts as far: a group of
 # near-identical values must not reject a text for one stray character.
 MEASURES = {
@@ -89,12 +90,18 @@ def group_bounds(measured: DataFrame) -> DataFrame:
         *[F.kll_merge_agg_double(m).alias(f"{m}_lang") for m in MEASURES])
     both = sketches.join(languages.withColumnRenamed("lang", "of_lang"),
                          F.col("lang").eqNullSafe(F.col("of_lang")))
-    bounds = []
-    for measure, least in MEASURES.items():
-        sketch = F.when(F.col("rows") >= MIN_GROUP_ROWS, F.col(measure)).otherwise(F.col(f"{measure}_lang"))
+
+    def fences(sketch: str, least: float) -> tuple[Column, Column]:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         reach = F.greatest(FENCE * (high - low), F.lit(least))
-        bounds += [(low - reach).alias(f"{measure}_min"), (high + reach).alias(f"{measure}_max")]
+        return low - reach, high + reach
+
+    widening = F.greatest(1 - F.col("rows") / FULL_GROUP_ROWS, F.lit(0.0))
+    bounds = []
+    for measure, least in MEASURES.items():
+        (low, high), (lang_low, lang_high) = fences(measure, least), fences(f"{measure}_lang", least)
+        bounds += [(low - widening * F.greatest(low - lang_low, F.lit(0.0))).alias(f"{measure}_min"),
+                   (high + widening * F.greatest(lang_high - high, F.lit(0.0))).alias(f"{measure}_max")]
     return both.select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"), *bounds)
 
 

@@ -192,6 +192,15 @@ def test_quality_thresholds_follow_the_group(spark):
     assert not any(got[i]["kept"] for i in (5000, 5001, 5002)) and not got[5000]["base_failed"]
 
 
+def test_small_sources_keep_their_own_style(spark):
+    plain = [(i, words(i, 80), "en", "news") for i in range(600)]
+    code = [(1000 + i, words(i, 80).replace(" ", " # "), "en", "code") for i in range(20)]
+    few = [(2000 + i, words(i, 80), "en", "blog") for i in range(20)]
+    odd = [(5000, words(900, 80).replace(" ", " # "), "en", "blog")]
+    got = result(quality_rules.quality_verdicts(spark.createDataFrame(plain + code + few + odd, "doc_id long, text string, lang string, source string")))
+    assert {i for i, r in got.items() if not r["kept"]} == {5000}
+
+
 def labelled(spark, good, bad, label):
     rows = [(i, good(i) if i % 3 else bad(i), int(i % 3 > 0)) for i in range(900)]
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(5000, None)], "doc_id long, text string")
