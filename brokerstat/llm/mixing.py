@@ -6,7 +6,8 @@ number hashed from the document and a seed, so it needs no coordination, and a r
 mix.  Copies then go to places of a global order hashed from document, copy and seed.
 
 Sources without a target keep their present weight.  A null source is a source of its own; null and
-empty texts have size zero but are copied like the others.  Repeated rows draw the same number.
+empty texts have size zero but are copied like the others.  Rows without an id are told apart by
+their text.  Repeated rows draw the same number.
 """
 
 from __future__ import annotations
@@ -64,6 +65,11 @@ def poisson_steps(mean: float) -> np.ndarray:
     return np.minimum(np.cumsum(np.exp(logs)), 1)
 
 
+def identity() -> list[Column]:
+    """What the hashes of a document start from: its id, or its text if it has none."""
+    return [F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text"))]  # hashes pass over nulls
+
+
 def uniform(*columns: Column | str | int) -> Column:
     """A number in [0, 1) hashed from the columns."""
     return F.shiftrightunsigned(F.xxhash64(*[F.lit(c) if isinstance(c, int) else c for c in columns]), 11) / F.lit(float(1 << 53))
@@ -77,13 +83,13 @@ def replicated(docs: DataFrame, targets: DataFrame, seed: int = SEED) -> DataFra
         joined = docs.join(F.broadcast(rates), same)
     else:
         salted = rates.withColumn("rate_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        joined = docs.withColumn("doc_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(
+        joined = docs.withColumn("doc_salt", F.pmod(F.xxhash64(*identity()), F.lit(SALTS)).cast("int")).join(
             salted, same & (F.col("doc_salt") == F.col("rate_salt"))).drop("doc_salt", "rate_salt")
     # The number of steps not above u is the smallest count whose cumulative probability exceeds u.
-    drawn = joined.withColumn("u", uniform("doc_id", seed)).withColumn(
+    drawn = joined.withColumn("u", uniform(*identity(), seed)).withColumn(
         "copies", F.size(F.filter("steps", lambda p: p <= F.col("u"))))
     copies = drawn.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    placed = copies.withColumn("place", F.xxhash64("doc_id", "copy", F.lit(seed + 1)))
+    placed = copies.withColumn("place", F.xxhash64(*identity(), "copy", F.lit(seed + 1)))
     return placed.select(*[F.col(c) for c in docs.columns], "copy", "place").orderBy("place")
 
 

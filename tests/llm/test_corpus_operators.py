@@ -264,6 +264,14 @@ def test_mixing_reaches_its_targets(spark):
         mixing.BROADCAST_SOURCES = kept
 
 
+def test_mixing_draws_for_each_text_without_an_id(spark):
+    rows = [(None, f"text {i:05}", "nameless") for i in range(4000)] + [(i, f"text {i:05}", "named") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = spark.createDataFrame([("nameless", 1.0), ("named", 3.0)], "source string, weight double")
+    mixed = mixing.replicated(docs, targets).where("source = 'nameless'").collect()
+    assert abs(len(mixed) - 2000) < 200 and len({r["place"] for r in mixed}) == len(mixed)
+
+
 def test_poisson_steps():
     assert mixing.poisson_steps(0.0).tolist() == [1.0]
     for mean in (0.3, 4.0, 2000.0):
