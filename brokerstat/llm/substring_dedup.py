@@ -13,8 +13,8 @@ of first bytes in order, and neighbours with a common prefix of LENGTH bytes are
 Equal runs are collapsed before they meet.  Anchors with more than MAX_RUNS different runs don't fit
 a task; their strings are counted by 128-bit hash over the whole cluster instead.
 
-Null texts are empty.  Repeated rows are copies of each other.  Different texts need different ids;
-rows without an id are told apart by their text.
+Null texts are empty.  Repeated rows are copies of each other.  Rows are told apart by a hash of id
+and text together, so different texts may share an id or have none.
 """
 
 from __future__ import annotations
@@ -132,7 +132,7 @@ def spans_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def document_key() -> Column:
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
+    return F.xxhash64("doc_id", "text")
 
 
 def find_runs(docs: DataFrame) -> DataFrame:

@@ -87,6 +87,15 @@ def test_repeated_passages(docs, texts, monkeypatch, max_runs):
         assert (got[i]["n_bytes"], got[i]["n_removed"], got[i]["n_spans"], bytes(got[i]["kept"])) == (len(d), gone.sum(), spans, kept)
 
 
+def test_repeated_passages_of_texts_that_share_an_id(spark):
+    passage, alone = words(50, 100), words(51, 300)
+    rows = [(1, passage + words(52, 90)), (1, alone), (2, words(53, 20) + passage)]
+    got = substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = {r["n_bytes"]: r["n_removed"] for r in got}
+    assert len(got) == 3 and removed[len(alone)] == 0
+    assert all(removed[len(t)] >= len(passage) for _, t in rows if t != alone)
+
+
 def test_suffixes_are_sorted():
     random = np.random.default_rng(0)
     for letters, n in ((1, 500), (2, 700), (30, 900), (3, 1), (3, 2)):
