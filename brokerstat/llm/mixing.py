@@ -67,7 +67,7 @@ def poisson_steps(mean: float) -> np.ndarray:
 
 def identity() -> list[Column]:
     """What the hashes of a document start from: its id, or its text if it has none."""
-    return [F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text"))]  # hashes pass over nulls
+    return [F.col("doc.doc_id"), F.when(F.col("doc.doc_id").isNull(), F.col("doc.text"))]  # hashes pass over nulls
 
 
 def uniform(*columns: Column | str | int) -> Column:
@@ -76,29 +76,29 @@ def uniform(*columns: Column | str | int) -> Column:
 
 
 def replicated(docs: DataFrame, targets: DataFrame, seed: int = SEED) -> DataFrame:
-    """The columns of ``docs`` with ``copy`` (0, 1, ...) and ``place``, in the order of ``place``."""
-    rates = stored(repetition_rates(docs, targets), "mixing_rates").withColumnRenamed("source", "rate_source")
-    same = F.col("source").eqNullSafe(F.col("rate_source"))
+    """(doc, copy, place) for every copy of a document, in the order of ``place``.  ``doc`` holds the columns
+    of ``docs``, whatever their names."""
+    rates = stored(repetition_rates(docs, targets), "mixing_rates")
+    docs = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = F.col("doc.source").eqNullSafe(F.col("source"))
     if rates.count() <= BROADCAST_SOURCES:
         joined = docs.join(F.broadcast(rates), same)
     else:
         salted = rates.withColumn("rate_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         joined = docs.withColumn("doc_salt", F.pmod(F.xxhash64(*identity()), F.lit(SALTS)).cast("int")).join(
-            salted, same & (F.col("doc_salt") == F.col("rate_salt"))).drop("doc_salt", "rate_salt")
-    # The number of steps not above u is the smallest count whose cumulative probability exceeds u.
-    drawn = joined.withColumn("u", uniform(*identity(), seed)).withColumn(
-        "copies", F.size(F.filter("steps", lambda p: p <= F.col("u"))))
-    copies = drawn.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    placed = copies.withColumn("place", F.xxhash64(*identity(), "copy", F.lit(seed + 1)))
-    return placed.select(*[F.col(c) for c in docs.columns], "copy", "place").orderBy("place")
+            salted, same & (F.col("doc_salt") == F.col("rate_salt")))
+    # The number of steps not above the draw is the smallest count whose cumulative probability exceeds it.
+    copies = joined.withColumn("draw", uniform(*identity(), seed)).select(
+        "doc", F.size(F.filter("steps", lambda p: p <= F.col("draw"))).alias("copies")).where("copies > 0").select(
+        "doc", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    return copies.withColumn("place", F.xxhash64(*identity(), "copy", F.lit(seed + 1))).orderBy("place")
 
 
 def mix(docs: DataFrame) -> DataFrame:
     """``docs`` mixed to flattened source weights, with its own columns, in shuffled order."""
-    plain = docs.select("doc_id", "text", *[c for c in docs.columns if c not in ("doc_id", "text")])
-    return replicated(plain, flattened_targets(docs)).select(*docs.columns)
+    return replicated(docs, flattened_targets(docs)).select("doc.*")
 
 
 def mixed_corpus_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents").select("doc_id", "source", "text")
-    return replicated(docs, flattened_targets(docs))
+    return replicated(docs, flattened_targets(docs)).select("doc.*", "copy", "place")
