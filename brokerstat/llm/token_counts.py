@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import math
 import os
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,7 @@ WORD_MARK = "▁"
 ZIPF_SHIFT = 2.7
 BYTE_SCORE = -25.0       # score of one byte of an unknown character: below that of any piece
 MEMORY_NODES = 800_000  # trie nodes a Python worker keeps before it starts afresh
+LONGEST_SHARED = 200    # characters of a word that gets trie nodes; longer ones hardly share prefixes
 
 
 class PrefixCounts(dict):
@@ -44,6 +46,8 @@ class PrefixCounts(dict):
     def __missing__(self, word: str) -> int:
         if len(self.score) > MEMORY_NODES:
             self._start()
+        if len(word) > LONGEST_SHARED:
+            return self._alone(WORD_MARK + word)
         text, node, path = WORD_MARK + word, 0, [0]
         for end, letter in enumerate(text, 1):
             child = self.next.get((node, letter))
@@ -54,6 +58,21 @@ class PrefixCounts(dict):
         self[word] = self.count[node]
         return self.count[node]
 
+    def _alone(self, text: str) -> int:
+        """The count of a long word: the same scores, of which only as many as a piece is long are kept."""
+        scores, counts = deque([0.0], self.longest), deque([0], self.longest)
+        for end in range(1, len(text) + 1):
+            size = len(text[end - 1].encode())
+            best, pieces = scores[-1] + BYTE_SCORE * size, counts[-1] + size
+            first = end - len(scores)
+            for start in range(first, end):
+                score = self.scores.get(text[start:end])
+                if score is not None and score + scores[start - first] > best:
+                    best, pieces = score + scores[start - first], counts[start - first] + 1
+            scores.append(best)
+            counts.append(pieces)
+        return counts[-1]
+
     def _extend(self, text: str, end: int, path: list[int]) -> int:
         """A node for the prefix text[:end], scored from the nodes of its own prefixes."""
         size = len(text[end - 1].encode())
