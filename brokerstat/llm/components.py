@@ -19,8 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stored(_sorted(links.select("a", "b").where("a <> b")), "links")
     while True:
         both = edges.union(edges.select("b", "a")).toDF("node", "near")
-        lowest = both.groupBy("node").agg(F.min("near").alias("low")).select(
-            "node", F.least("node", "low").alias("low"))
+        # Stored, so that adaptive execution can split a node with very many links in the join.
+        lowest = stored(both.groupBy("node").agg(F.min("near").alias("low")).select(
+            "node", F.least("node", "low").alias("low")), "lowest_neighbours")
         larger = both.where("near > node").join(lowest, "node").select(F.col("near").alias("a"), F.col("low").alias("b"))
         edges_up = _sorted(larger.where("a <> b"))
         lowest = edges_up.groupBy("b").agg(F.min("a").alias("low"))

@@ -15,9 +15,12 @@ from brokerstat.sources.tables import table_path
 
 ARROW_TYPES = {
     "bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary(),
-    "array<bigint>": pa.list_(pa.int64()), "array<binary>": pa.list_(pa.binary()),
+    "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64()), "array<binary>": pa.list_(pa.binary()),
 }
 PUNCTUATION = ".,;:!?\"'()[]"
+BATCH_BYTES = 4 << 20      # text that goes to a Python worker at once, one long text aside
+SENT_ROWS = 2_000_000      # row numbers that may be sent to every executor (16 MB)
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,9 +41,26 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
     return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), name)
 
 
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of :func:`numbered` ``rows`` but for those with the stored numbers ``dropped``.
+
+    Up to SENT_ROWS numbers go to the tasks that read the texts, which then stay in place.  More
+    are joined by a shuffle; the result is the same."""
+    few = dropped.count() <= SENT_ROWS
+    return rows.join(F.broadcast(dropped) if few else dropped, "row", "left_anti").select("doc.*")
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time instead of Spark's 64, so that a worker's memory
+    doesn't depend on their length.  A limit that the session sets itself stays."""
+    if spark.conf.get(BATCH_SETTING) == "67108864b":
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def per_text(function: Callable[[str], tuple], fields: dict[str, str]) -> Callable[[str], Column]:
     """A column function that applies ``function`` to each text (null: empty) in Arrow batches and
     returns a struct of ``fields`` (name to SQL type)."""
+    small_batches(SparkSession.active())
     types = [ARROW_TYPES[t] for t in fields.values()]
 
     def batch(texts: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerstat.llm.corpus import corpus_table, numbered, per_text, stored
+from brokerstat.llm.corpus import corpus_table, numbered, per_text, stored, without
 
 MIN_CHUNK = 512
 # Where a chunk may end: white space or punctuation before a byte of a small set, about once in
@@ -64,8 +64,9 @@ def duplicate_rows(docs: DataFrame) -> DataFrame:
         "doc_id", "row", "r.sha256", "r.ids", "r.digests"), "recipes")
     listed = "ids" if identifiers_hold(recipes) else "digests"
     rows = recipes.select("doc_id", "row", "sha256", F.col(listed).alias("recipe"))
-    groups = rows.groupBy("recipe").agg(F.max(F.struct("doc_id", "row")).alias("stays"),
-                                        F.count(F.lit(1)).alias("group_size"))
+    # Stored groups let adaptive execution split a text that many of the rows share.
+    groups = stored(rows.groupBy("recipe").agg(F.max(F.struct("doc_id", "row")).alias("stays"),
+                                               F.count(F.lit(1)).alias("group_size")), "text_groups")
     return rows.join(groups, "recipe").select(
         "row", "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("stays.row")).alias("kept"), F.col("sha256").alias("text_sha256"))
@@ -79,8 +80,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One row of each distinct text, with its own columns."""
     rows = numbered(docs, "numbered_documents")
-    kept = duplicate_rows(rows.select("row", "doc.doc_id", "doc.text")).where("kept").select("row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    return without(rows, stored(duplicate_rows(
+        rows.select("row", "doc.doc_id", "doc.text")).where("not kept").select("row"), "copies"))
 
 
 def duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:

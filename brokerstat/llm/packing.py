@@ -26,17 +26,19 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brokerstat.llm.corpus import corpus_table, stored
+from brokerstat.llm.corpus import corpus_table, small_batches, stored
 
 CAPACITY = 2048
 CLOSING_ID = 0
 TOKENIZER = "word_bpe_49k.json"
 LARGE = (2, 3, 4)       # plans are made with lengths over a half, a third or a quarter as the large ones
 GROUPS = 40             # rounded sizes of the large lengths
-MEMORY_WORDS = 700_000  # words whose ids a Python worker remembers
+MEMORY_WORDS = 400_000  # words whose ids a Python worker remembers
+PIECES = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()})
 
 
 class WordIds(dict):
@@ -83,18 +85,19 @@ def pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Token counts and checksums of every piece: (doc_id, piece, start, length, ids_crc32)."""
     size = 4 * CAPACITY
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, closing = word_ids(tokenizer), np.array([CLOSING_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                ids = words.of(text or "") + closing
-                rows += [(doc_id, i, i * CAPACITY, len(part) // 4, zlib.crc32(part))
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):  # one text at a time becomes a Python string
+                ids = words.of(text.as_py() or "") + closing
+                rows += [(doc_id.as_py(), i, i * CAPACITY, len(part) // 4, zlib.crc32(part))
                          for i, part in enumerate(ids[at:at + size] for at in range(0, len(ids), size))]
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PIECES.types)], schema=PIECES)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(
+    small_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerstat.llm.corpus import corpus_table
+from brokerstat.llm.corpus import corpus_table, small_batches
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"          # stands for a space in pieces
@@ -266,6 +266,7 @@ def encoded(docs: DataFrame, model: bytes) -> DataFrame:
             if ids:
                 yield rows(ids, found)
 
+    small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         encode, "doc_id bigint, ids array<int>, starts array<bigint>, ends array<bigint>, decoded string")
 

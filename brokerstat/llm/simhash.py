@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerstat.llm.components import connected_components
-from brokerstat.llm.corpus import corpus_table, numbered, per_text, stored
+from brokerstat.llm.corpus import corpus_table, numbered, per_text, stored, without
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -230,8 +230,9 @@ def near_duplicate_rows(docs: DataFrame) -> DataFrame:
     distinct = stored(prints.groupBy("fp").agg(first.alias("first")), "distinct_fingerprints")
     groups = connected_components(near_links(distinct.select("fp"))).withColumnRenamed("node", "fp")
     member = distinct.join(groups, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    named = member.select("fp", "root").join(
-        member.groupBy("root").agg(F.min("first").alias("first")), "root").drop("root")
+    firsts = stored(member.groupBy("root").agg(F.min("first").alias("first")), "first_documents")
+    # Stored sides let adaptive execution split a group or a fingerprint that many of the rows share.
+    named = stored(member.select("fp", "root").join(firsts, "root").drop("root"), "named_fingerprints")
     return prints.join(named, "fp").select(
         "row", "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))
@@ -246,8 +247,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """One row of each near-duplicate group, that of the smallest id, with its own columns."""
     rows = numbered(docs, "numbered_documents")
-    kept = near_duplicate_rows(rows.select("row", "doc.doc_id", "doc.text")).where("kept").select("row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    return without(rows, stored(near_duplicate_rows(
+        rows.select("row", "doc.doc_id", "doc.text")).where("not kept").select("row"), "near_copies"))
 
 
 def near_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:
