@@ -14,12 +14,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerstat.llm.corpus import (WordCodes, corpus_table, id_remainder, labelled_sample,
-                                   per_text)
+                                   per_text, stored)
 
 BITS = 20
 MAX_TRAINING_ROWS = 24_000
@@ -63,46 +63,46 @@ class Ftrl:
         self.n[places] = after
 
 
-def fit(rows: pd.DataFrame) -> pd.DataFrame:
+def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Learn from (places, label) in the order given; the model is all that is kept of them."""
     model = Ftrl(1 << BITS)
-    rows = rows.sort_values(["doc_id"])
-    examples = list(zip(rows["places"], rows["label"]))
-    order = np.random.default_rng(7)
-    for _ in range(EPOCHS):
-        for i in order.permutation(len(examples)):
-            model.learn(*examples[i])
-    weights = model.weights(slice(None))
+    for batch in batches:
+        for places, label in zip(batch["places"], batch["label"].to_pylist()):
+            model.learn(places.values.to_numpy(), label)
+    weights = model.weights(slice(None)).astype(np.float32)
     places = np.flatnonzero(weights)
-    return pd.DataFrame({"place": places, "weight": weights[places]})
+    yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(weights[places])], ["place", "weight"])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """The weight of each place, learnt from labelled rows that are not held out."""
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Places with a weight, in order, and their weights, learnt from labelled rows that are not held out.
+
+    Every epoch is a pass over the stored features in an order of its own.  Spark sorts them, on disk
+    if need be, so long texts don't add up in the task that trains."""
     usable = labels.where((id_remainder(F.col("doc_id"), HELD_OUT[0]) != HELD_OUT[1])
                           & F.col("toxic").isin(0, 1))
     sample = labelled_sample(usable, "toxic", MAX_TRAINING_ROWS)
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordCodes()
-        for rows in batches:
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "label": rows["label"],
-                                "places": [features(words.of(t)) for t in rows["text"]]})
-
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInPandas(
-        extract, "doc_id bigint, label int, places array<int>")
-    fitted = examples.groupBy().applyInPandas(fit, "place int, weight double").toPandas()
-    weights = np.zeros(1 << BITS, np.float32)
-    weights[fitted["place"].to_numpy(np.int64)] = fitted["weight"]
-    return weights
+    words = WordCodes()
+    found = per_text(lambda text: (features(words.of(text)),), {"places": "array<int>"})
+    examples = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
+        "doc_id", "label", found("text")["places"].alias("places")), "toxicity_examples")
+    epochs = examples.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(EPOCHS)))).repartition(1).sortWithinPartitions(
+        "epoch", F.xxhash64("epoch", "doc_id"), "places")
+    fitted = epochs.select("places", "label").mapInArrow(fit, "place int, weight float").toPandas()
+    return fitted["place"].to_numpy(np.int32), fitted["weight"].to_numpy(np.float32)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: whether it was held out, its score, and the prediction."""
-    weights = docs.sparkSession.sparkContext.broadcast(train_toxicity(docs, labels))
+    model = docs.sparkSession.sparkContext.broadcast(train_toxicity(docs, labels))
     words = WordCodes()
 
     def score(text: str) -> tuple[float]:
-        return (float(sigmoid(weights.value[features(words.of(text))].sum(dtype=np.float64))),)
+        (places, weights), found = model.value, features(words.of(text))
+        at = np.searchsorted(places, found)
+        known = at < len(places)
+        known[known] = places[at[known]] == found[known]
+        return (float(sigmoid(weights[at[known]].sum(dtype=np.float64))),)
 
     return docs.select(
         "doc_id", (id_remainder(F.col("doc_id"), HELD_OUT[0]) == HELD_OUT[1]).alias("held_out"),
