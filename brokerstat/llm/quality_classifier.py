@@ -148,7 +148,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, vectors) -> Network | Cons
     sample = labelled_sample(usable, "quality", MAX_TRAINING_ROWS)
     words = WordCodes(plain=False)
     features = per_text(lambda text: (pooled(vectors.value, words.of(text)).tobytes(),), {"x": "binary"})
-    rows = docs.join(F.broadcast(sample), "doc_id").select(
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
         "doc_id", "label", features("text")["x"].alias("x")).toPandas().sort_values("doc_id")
     y = rows["label"].to_numpy(np.float64)
     if len(y) < 10 or y.min() == y.max():

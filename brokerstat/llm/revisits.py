@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brokerstat.llm.corpus import stored
+
 SLOT_SECONDS = 3600  # captures of one URL are ordered within an hour; hours hand over their latest
 
 # Headers of a not-modified reply that describe the connection or a body it doesn't have.
@@ -70,8 +72,9 @@ def full_responses(captures: DataFrame) -> DataFrame:
     If their contents differ, a hash chooses."""
     rows = placed(captures.where(~F.coalesce("is_revisit", F.lit(False)))).where("page is not null and at is not null").select(
         "page", F.struct("at", "capture_id").alias("response"), lower_names(F.col("headers")).alias("stored"), "body")
-    return rows.groupBy("page", "response").agg(F.max_by(
-        F.struct("stored", "body"), F.xxhash64(F.map_entries("stored"), "body")).alias("full"))
+    # Stored, so that adaptive execution can split a response that many revisits refer to.
+    return stored(rows.groupBy("page", "response").agg(F.max_by(
+        F.struct("stored", "body"), F.xxhash64(F.map_entries("stored"), "body")).alias("full")), "full_responses")
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from brokerstat.llm import (exact_dedup, mixing, packing, quality_classifier, quality_rules, simhash,
+from brokerstat.llm import (corpus, exact_dedup, mixing, packing, quality_classifier, quality_rules, simhash,
                             substring_dedup, token_counts, toxicity)
 from brokerstat.llm.components import connected_components
 
@@ -185,6 +188,29 @@ def test_plans_place_every_length_once():
     assert packing.plan({}) == []
 
 
+def plain_counts(text: str) -> tuple:
+    """The counts of a text, one character, line and window after the other."""
+    found, word = [], ""
+    for letter in text + " ":
+        if letter in quality_rules.SPACES:
+            found, word = found + [word] * bool(word), ""
+        else:
+            word += letter
+    windows = [tuple(found[i:i + 3]) for i in range(len(found) - 2)]
+    often = collections.Counter(windows)
+    repeated = {j for i, w in enumerate(windows) if often[w] > 1 for j in (i, i + 1, i + 2)}
+    lines = [line for line in text.split("\n") if any(c not in quality_rules.SPACES for c in line)]
+    again = sum(line in lines[:i] for i, line in enumerate(lines))
+    return len(found), sum(map(len, found)), sum(c in quality_rules.SYMBOLS for c in text), again, len(lines), len(repeated)
+
+
+def test_quality_counts_match_plain_loops(texts):
+    random = np.random.default_rng(11)
+    drawn = ["".join(random.choice(list("ab# \n\t"), 60)) for _ in range(300)]
+    for text in [t or "" for t in texts if len(t or "") < 20_000] + drawn:
+        assert quality_rules.text_counts(text) == plain_counts(text)
+
+
 def test_quality_counts():
     text = "a b c x\na b c x\n\n  \n# a|b $\n"
     assert quality_rules.text_counts(text) == (11, 13, 3, 1, 3, 8)
@@ -259,7 +285,8 @@ def test_mixing_reaches_its_targets(spark):
     rows = [(i, "x" * 100, "big" if i % 10 else "small") for i in range(20_000)] + [(99_999, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     targets = spark.createDataFrame([("big", 1.0), ("small", 1.0)], "source string, weight double")
-    mixed = mixing.replicated(docs, targets).collect()
+    columns = ["doc.*", "copy", "place"]
+    mixed = mixing.replicated(docs, targets).select(*columns).collect()
     counts = collections.Counter(r["source"] for r in mixed)
     assert abs(counts["small"] / counts["big"] - 1) < 0.05 and abs(len(mixed) - 20_000) < 600
     assert [r["place"] for r in mixed] == sorted(r["place"] for r in mixed)
@@ -268,7 +295,7 @@ def test_mixing_reaches_its_targets(spark):
     # Salted instead of broadcast, the mix is the same.
     kept, mixing.BROADCAST_SOURCES = mixing.BROADCAST_SOURCES, 0
     try:
-        assert mixing.replicated(docs, targets).collect() == mixed
+        assert mixing.replicated(docs, targets).select(*columns).collect() == mixed
     finally:
         mixing.BROADCAST_SOURCES = kept
 
@@ -277,10 +304,58 @@ def test_mixing_draws_for_each_text_without_an_id(spark):
     rows = [(None, f"text {i:05}", "nameless") for i in range(4000)] + [(i, f"text {i:05}", "named") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     targets = spark.createDataFrame([("nameless", 1.0), ("named", 3.0)], "source string, weight double")
-    mixed = mixing.replicated(docs, targets).where("source = 'nameless'").collect()
+    mixed = mixing.replicated(docs, targets).where("doc.source = 'nameless'").collect()
     assert abs(len(mixed) - 2000) < 200 and len({r["place"] for r in mixed}) == len(mixed)
 
 
+def test_mixing_inverts_the_poisson_distribution(spark):
+    """Every document's copies against a search through the distribution at its own draw."""
+    rows = [(i, "x" * (1 + i % 9), f"s{i % 3}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = spark.createDataFrame([("s0", 1.0), ("s1", 2.0), ("s2", 6.0)], "source string, weight double")
+    sizes = collections.Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text)
+    rates = {s: w / 9 * sum(sizes.values()) / sizes[s] for s, w in (("s0", 1), ("s1", 2), ("s2", 6))}
+    draws = {r[0]: r[1] for r in docs.select("doc_id", mixing.uniform(F.col("doc_id"), mixing.SEED)).collect()}
+    expected = {}
+    for i, _, source in rows:
+        copies, chance = 0, math.exp(-rates[source])
+        total = chance
+        while total <= draws[i]:
+            copies += 1
+            chance *= rates[source] / copies
+            total += chance
+        expected[i] = copies
+    got = collections.Counter(r["doc"]["doc_id"] for r in mixing.replicated(docs, targets).collect())
+    assert got == collections.Counter(expected) and max(expected.values()) > 2
+
+
+def test_ftrl_matches_plain_loops():
+    """The sparse learner against one that goes over coordinates one by one."""
+    random = np.random.default_rng(2)
+    examples = [(np.unique(random.integers(0, 40, 12)).astype(np.int32), int(random.integers(0, 2))) for _ in range(400)]
+    batch = pa.RecordBatch.from_arrays([pa.array([e[0] for e in examples], pa.list_(pa.int32())), pa.array([e[1] for e in examples])],
+                                       ["places", "label"])
+    z, n = collections.defaultdict(float), collections.defaultdict(float)
+
+    def weight(i):
+        if abs(z[i]) <= toxicity.L1:
+            return 0.0
+        return -(z[i] - math.copysign(toxicity.L1, z[i])) / ((toxicity.BETA + math.sqrt(n[i])) / toxicity.ALPHA + toxicity.L2)
+
+    for places, label in examples:
+        weights = {int(i): weight(int(i)) for i in places}
+        gradient = 1 / (1 + math.exp(-sum(weights.values()))) - label
+        for i, w in weights.items():
+            step = (math.sqrt(n[i] + gradient ** 2) - math.sqrt(n[i])) / toxicity.ALPHA
+            z[i] += gradient - step * w
+            n[i] += gradient ** 2
+    expected = {i: weight(i) for i in sorted(z) if weight(i)}
+    got = dict(zip(*[c.to_pylist() for c in next(toxicity.fit(iter([batch]))).columns]))
+    assert got.keys() == expected.keys() and got == pytest.approx(expected, rel=1e-5) and got
+
+
 def test_poisson_steps():
     assert mixing.poisson_steps(0.0).tolist() == [1.0]
     for mean in (0.3, 4.0, 2000.0):
@@ -288,6 +363,61 @@ def test_poisson_steps():
         assert abs(steps[-1] - 1) < 1e-9 and abs((1 - steps).sum() - mean) < 1e-6 * max(mean, 1)
 
 
+OWN = ["u", "rate", "copy", "copies", "place", "label", "steps", "doc", "draw", "size", "fp", "n", "tokens"]
+
+
+def test_own_columns_keep_their_values(spark):
+    """Columns named like those that operators make for themselves."""
+    rows = [(i, words(i // 2, 70) + (" nasty" if i % 3 else " %%% # #"), "en", f"s{i % 2}", *[f"{c}{i}" for c in OWN]) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} string" for c in OWN))
+    for stage in (quality_rules.keep_good, exact_dedup.drop_copies, simhash.keep_one_per_group, mixing.mix):
+        made = stage(docs)
+        assert made.columns == docs.columns
+        assert {tuple(r) for r in made.collect()} <= set(rows)
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(80)], "doc_id long, toxic int, quality int")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
+    for made in (toxicity.toxicity_scores(docs, labels), quality_classifier.quality_scores(docs, labels), packing.pack(docs, packing.tokenizer_path()),
+                 substring_dedup.without_repeats(docs), token_counts.token_counts(docs, vocabulary), quality_rules.quality_verdicts(docs)):
+        assert {r["doc_id"] for r in made.select("doc_id").collect()} == set(range(80))
+
+
+def test_many_dropped_rows_are_joined_instead_of_sent(spark, docs, monkeypatch):
+    sent = sorted(map(tuple, exact_dedup.drop_copies(docs).collect()), key=str)
+    monkeypatch.setattr(corpus, "SENT_ROWS", 0)
+    assert sorted(map(tuple, exact_dedup.drop_copies(docs).collect()), key=str) == sent
+
+
+def test_a_text_of_many_rows_is_split_over_tasks(spark):
+    """A third of the rows share a text, so also a fingerprint."""
+    rows = spark.range(60_000).selectExpr("id as doc_id", "if(id % 3 = 0, 'the same words again', concat('w', id, ' x', id * 7, ' y', id)) as text")
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for made, group in ((exact_dedup.duplicate_groups(rows), "keep_id"), (simhash.near_duplicate_groups(rows), "component_id")):
+            largest = collections.Counter(r[group] for r in made.collect()).most_common(1)[0][1]
+            assert largest >= 20_000 and "skew=true" in made._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_very_long_word_keeps_no_memory(texts):
+    counts = token_counts.prefix_counts(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
+    word = "base64AAAzZ9/" * 16  # longer than a word with nodes of its own
+    nodes = len(counts.score)
+    alone = counts[word]
+    assert len(counts.score) == nodes and word not in counts
+    short, token_counts.LONGEST_SHARED = token_counts.LONGEST_SHARED, 10_000
+    try:
+        assert counts[word] == alone
+    finally:
+        token_counts.LONGEST_SHARED = short
+
+
 def test_empty_tables(spark, docs):
     none, path = docs.limit(0), packing.tokenizer_path()
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
