@@ -74,15 +74,18 @@ def aged_samples(store: DataFrame, as_of: int) -> DataFrame:
 
     ``value`` is the mean of a window's ``n_values`` real values (null if none) and ``n_slots`` counts
     its store rows, gaps included.  ``as_of`` must be a full hour, so that no window has two steps.
+    Aged rows can be aged again later: they count with their numbers of values and slots.
     """
     if as_of % 3600:
         raise ValueError("as_of must be a full hour")
     step = F.when(F.col("epoch") >= as_of - 2 * 86400, 60).when(F.col("epoch") >= as_of - 7 * 86400, 300) \
         .otherwise(3600)
+    if "n_slots" not in store.columns:
+        store = store.withColumns({"n_values": F.col("value").isNotNull().cast("int"), "n_slots": F.lit(1)})
     windows = store.withColumn("step", step).withColumn("epoch", F.col("epoch") - F.pmod("epoch", "step"))
     return windows.groupBy("path", "epoch", "step").agg(
-        F.avg("value").alias("value"), F.count("value").cast("int").alias("n_values"),
-        F.count(F.lit(1)).cast("int").alias("n_slots")).withColumn("day", utc_day("epoch"))
+        F.try_divide(F.sum(F.col("value") * F.col("n_values")), F.sum("n_values")).alias("value"),
+        F.sum("n_values").cast("int").alias("n_values"), F.sum("n_slots").cast("int").alias("n_slots")).withColumn("day", utc_day("epoch"))
 
 
 def samples_age_out_job(spark: SparkSession, folder: str) -> DataFrame:

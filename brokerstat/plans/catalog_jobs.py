@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerstat.functions.paths import node, node_count
+from brokerstat.functions.paths import node
 from brokerstat.operators import catalog as cat
 from brokerstat.operators.samples import is_topic_metric, topic_slots
 from brokerstat.plans.ingestion import SPAN_END, SPAN_START, ReportSpec
 from brokerstat.plans.rollup_jobs import REPORT_BACKFILL_SQL, merged_slots_sql, report_backfill
+from brokerstat.plans.store import complete_folders
 from brokerstat.session import work_dir
 from brokerstat.sources.tables import read_table
 from brokerstat.sources.tables import samples as read_samples
@@ -19,21 +22,49 @@ def _inputs(spark: SparkSession, folder: str):
     return read_table(spark, folder, "broker_topics"), read_table(spark, folder, "topic_changes")
 
 
-def write_catalog(catalog: DataFrame, path: str) -> DataFrame:
-    """Replace the catalog table at ``path`` (a rerun on the same log rewrites the same rows)."""
-    catalog.write.mode("overwrite").parquet(path)
-    return catalog.sparkSession.read.parquet(path)
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The live topics of the catalog table at ``path``."""
+    return spark.read.parquet(f"{path}/live/{complete_folders(spark, f'{path}/live')[-1]}")
+
+
+def merge_catalog(spark: SparkSession, listing: DataFrame, changes: DataFrame, path: str) -> DataFrame:
+    """Merge changes that the catalog table at ``path`` doesn't know yet, and return its live topics.
+
+    The table keeps the changes it has applied, so late ones take their place in ``changed_at``
+    order.  Only topics with new changes are worked out again; the others are carried over.  Each merge
+    writes a version, which counts once it is complete: a stopped merge changes nothing.  Without new
+    changes the table stays as it is.  ``listing`` is the same at every call.
+    """
+    versions = complete_folders(spark, f"{path}/live")
+    fresh = cat.clean_changes(changes)
+    if versions:
+        known = spark.read.schema(changes.schema).parquet(*[f"{path}/log/{v}" for v in versions])
+        fresh = fresh.join(known.select("change_id"), "change_id", "left_anti").select(changes.columns)
+    version = f"{len(versions):08d}-{uuid.uuid4().hex}"
+    fresh.write.parquet(f"{path}/log/{version}")
+    fresh = spark.read.schema(changes.schema).parquet(f"{path}/log/{version}")
+    if not versions:
+        live = cat.live_catalog(listing, fresh)
+    elif fresh.isEmpty():
+        return read_catalog(spark, path)
+    else:
+        touched = fresh.select("topic_id").distinct()
+        again = cat.live_catalog(listing.join(touched, "topic_id", "left_semi"),
+                                 known.unionByName(fresh).join(touched, "topic_id", "left_semi"))
+        live = read_catalog(spark, path).join(touched, "topic_id", "left_anti").unionByName(again)
+    live.write.parquet(f"{path}/live/{version}")
+    return read_catalog(spark, path)
 
 
 def topic_catalog_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    listing, changes = _inputs(spark, folder)
-    return write_catalog(cat.live_catalog(listing, changes), work_dir(spark, "topic_catalog"))
+    return merge_catalog(spark, *_inputs(spark, folder), work_dir(spark, "topic_catalog"))
 
 
 def topic_catalog_history_job(spark: SparkSession, folder: str) -> DataFrame:
     listing, changes = _inputs(spark, folder)
-    return write_catalog(cat.catalog_history(listing, changes),
-                         work_dir(spark, "topic_catalog_history"))
+    path = work_dir(spark, "topic_catalog_history")
+    cat.catalog_history(listing, changes).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def catalog_drift(samples: DataFrame, live: DataFrame) -> DataFrame:
@@ -55,6 +86,8 @@ def catalog_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_drift(read_samples(spark, folder), cat.live_catalog(listing, changes))
 
 
+# The topic is everything between the host and the last two nodes, dots included.
+TOPIC_PATH = r"^servers\.[^.]*\.KafkaBrokerTopicMetrics\.(.+)\.[^.]*\.[^.]*$"
 MESSAGES_IN_PATH = r"^servers\.[^.]*\.KafkaBrokerTopicMetrics\.(.+)\.MessagesInPerSec\.OneMinuteRate$"
 
 
@@ -81,9 +114,10 @@ def silent_topics_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def samples_after_delete(samples: DataFrame, changes: DataFrame) -> DataFrame:
-    """Deleted topics whose samples (node 3 = name) keep arriving after the delete."""
+    """Deleted topics whose samples keep arriving after the delete; names may hold dots."""
     deleted = cat.deleted_topics(changes)
-    keyed = samples.select(node("path", 3).alias("topic"), "epoch").filter(node_count("path") > 3)
+    keyed = samples.filter(F.col("path").startswith("servers.") & F.col("path").rlike(TOPIC_PATH)).select(
+        F.regexp_extract("path", TOPIC_PATH, 1).alias("topic"), "epoch")
     late = keyed.join(deleted, "topic").filter(
         F.col("epoch") * F.lit(1000000) > F.unix_micros("deleted_at"))
     return late.groupBy("topic", "deleted_at").agg(
@@ -94,8 +128,8 @@ def samples_after_delete_job(spark: SparkSession, folder: str) -> DataFrame:
     return samples_after_delete(read_samples(spark, folder), read_table(spark, folder, "topic_changes"))
 
 
-SAMPLES_AFTER_DELETE_SQL = """
-WITH c AS (SELECT DISTINCT change_id, topic, upper(trim(op, E' \\t\\n\\r')) AS op, changed_at
+SAMPLES_AFTER_DELETE_SQL = r"""
+WITH c AS (SELECT DISTINCT change_id, topic, upper(trim(op, E' \t\n\r')) AS op, changed_at
            FROM topic_changes),
 d AS (
   SELECT topic, max(changed_at) FILTER (WHERE op = 'DELETE') AS deleted_at,
@@ -104,8 +138,9 @@ d AS (
 dd AS (SELECT topic, deleted_at FROM d
        WHERE deleted_at IS NOT NULL AND (created IS NULL OR created <= deleted_at))
 SELECT dd.topic, dd.deleted_at, count(*) AS n_rows, max(m.epoch) AS last_epoch
-FROM metric_samples m JOIN dd ON split_part(m.path, '.', 4) = dd.topic
-WHERE len(string_split(m.path, '.')) > 3 AND m.epoch * 1000000 > epoch_us(dd.deleted_at)
+FROM metric_samples m
+JOIN dd ON regexp_extract(m.path, '^servers\.[^.]*\.KafkaBrokerTopicMetrics\.(.+)\.[^.]*\.[^.]*$', 1) = dd.topic
+WHERE m.epoch * 1000000 > epoch_us(dd.deleted_at)
 GROUP BY dd.topic, dd.deleted_at
 """
 

@@ -76,6 +76,7 @@ class ConfiguredJob:
     spec: ReportSpec
     console_writer: bool
     output_topic: str | None
+    target: str | None = None  # the render expression as written in the settings
 
 
 def load_jobs(settings: DataFrame, now: int, setting_id: int | None = None) -> list[ConfiguredJob]:
@@ -89,7 +90,7 @@ def load_jobs(settings: DataFrame, now: int, setting_id: int | None = None) -> l
     rows = checked.select(
         "setting_id", "app_name", "topic_regex", "agg", "lookback_s", "pattern", "merge_node",
         "name_node", "topic_node", F.floor(F.unix_micros("as_of") / 1000000).alias("as_of_s"),
-        "top_k", "console_writer", "output_topic", "valid", "reason").collect()
+        "top_k", "console_writer", "output_topic", "target", "valid", "reason").collect()
     if setting_id is not None:
         if not rows:
             raise ValueError(f"no settings row {setting_id}")
@@ -111,7 +112,7 @@ def load_jobs(settings: DataFrame, now: int, setting_id: int | None = None) -> l
                           topic_node=r["topic_node"], merge_node=merge_node,
                           name_node=name_node)
         jobs.append(ConfiguredJob(r["setting_id"], r["app_name"], spec,
-                                  bool(r["console_writer"]), r["output_topic"]))
+                                  bool(r["console_writer"]), r["output_topic"], r["target"]))
     return jobs
 
 
@@ -129,10 +130,8 @@ def _job_condition(spec: ReportSpec) -> Column:
     return cond
 
 
-def records_for_settings(spark: SparkSession, samples: DataFrame, jobs: list[ConfiguredJob]) -> DataFrame:
-    """All jobs' records from one scan, uncut: ``setting_id, at_timestamp, target, value``."""
-    if not jobs:
-        return spark.createDataFrame([], "setting_id long, at_timestamp string, target string, value double")
+def slots_for_settings(samples: DataFrame, jobs: list[ConfiguredJob]) -> DataFrame:
+    """All jobs' merged slots from one scan: ``setting_id, series, target, epoch, value``."""
     # A cheap pre-filter Parquet can use (the union of the jobs' epoch ranges
     # and their literal path prefixes); each job's full condition is then
     # evaluated once per row to tag the row with the jobs it feeds.
@@ -153,15 +152,22 @@ def records_for_settings(spark: SparkSession, samples: DataFrame, jobs: list[Con
         ids = [j.setting_id for j in jobs if j.spec.name_node == k]
         branch = F.col("setting_id").isin(ids)
         name_node = F.when(branch, F.lit(k)) if name_node is None else name_node.when(branch, F.lit(k))
-    sum_ids = [j.setting_id for j in jobs if j.spec.agg == "sum"]
     cleaned = clean_values(tagged).withColumn("series", series)
     merged = merge_latest(cleaned, ("setting_id", "series", "epoch"))
-    records = merged.groupBy("setting_id", "series").agg(
+    return merged.select("setting_id", "series", F.get(nodes("series"), name_node).alias("target"), "epoch", "value")
+
+
+def records_for_settings(spark: SparkSession, samples: DataFrame, jobs: list[ConfiguredJob]) -> DataFrame:
+    """All jobs' records from one scan, uncut: ``setting_id, at_timestamp, target, value``."""
+    if not jobs:
+        return spark.createDataFrame([], "setting_id long, at_timestamp string, target string, value double")
+    sum_ids = [j.setting_id for j in jobs if j.spec.agg == "sum"]
+    records = slots_for_settings(samples, jobs).groupBy("setting_id", "series", "target").agg(
         F.max("epoch").cast("string").alias("at_timestamp"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("_sum"), F.avg("value").alias("_avg"))
     is_sum = F.col("setting_id").isin(sum_ids)
     return records.select(
-        "setting_id", "at_timestamp", F.get(nodes("series"), name_node).alias("target"),
+        "setting_id", "at_timestamp", "target",
         F.when(is_sum, F.col("_sum")).otherwise(F.col("_avg")).alias("value")
     ).filter(F.col("value").isNotNull())
 
@@ -169,12 +175,16 @@ def records_for_settings(spark: SparkSession, samples: DataFrame, jobs: list[Con
 def reports_for_settings(spark: SparkSession, samples: DataFrame,
                          jobs: list[ConfiguredJob]) -> DataFrame:
     """All jobs' reports from one scan: ``setting_id, position, at_timestamp, target, message_count``."""
+    return ranked_reports(spark, records_for_settings(spark, samples, jobs), jobs)
+
+
+def ranked_reports(spark: SparkSession, records: DataFrame | None, jobs: list[ConfiguredJob]) -> DataFrame:
+    """Each job's total row and its top records, from ``setting_id, at_timestamp, target, value``."""
     if not jobs:
         empty = "setting_id long, position int, at_timestamp string, target string, message_count double"
         return spark.createDataFrame([], empty)
     params = spark.createDataFrame([(j.setting_id, j.spec.label, j.spec.end, j.spec.k) for j in jobs],
                                    "setting_id long, label string, as_of long, k int")
-    records = records_for_settings(spark, samples, jobs)
     totals = records.groupBy("setting_id").agg(F.sum("value").alias("_total"))
     total_rows = F.broadcast(params).join(totals, "setting_id", "left").select(
         "setting_id", F.lit(0).cast("int").alias("position"),

@@ -17,6 +17,7 @@ stay as gaps.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 from functools import reduce
@@ -31,19 +32,20 @@ from brokerstat.operators.samples import latest_per_slot
 from brokerstat.session import work_dir
 from brokerstat.sources.tables import samples as read_samples
 
-FORBIDDEN = r"[^A-Za-z0-9_.-]"
+# Possessive quantifiers: a path is read once, however long it is.
+GOOD_PATH = r"\A[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++)*+\z"
 
 STORE_SCHEMA = T.StructType(list(schemas.METRIC_SAMPLES.fields) + [T.StructField("day", T.DateType())])
 STORE_LAYOUT = T.StructType(list(STORE_SCHEMA.fields) + [T.StructField("hour", T.IntegerType())])
 PARTITIONS = ["day", "hour"]
+APPLIED = "-applied"  # ends the name of the mark beside rows that are in the store
 QUARANTINE_SCHEMA = T.StructType(list(schemas.METRIC_SAMPLES.fields) + [
     T.StructField("reason", T.StringType()), T.StructField("batch", T.StringType())])
 
 
 def good_path(path: Column) -> Column:
     """Nodes of letters, digits, ``_`` and ``-``, separated by single dots."""
-    return ((path != "") & ~path.startswith(".") & ~path.endswith(".") & ~path.contains("..")
-            & ~path.rlike(FORBIDDEN))
+    return path.rlike(GOOD_PATH)
 
 
 def in_partitions(pairs: list) -> Column:
@@ -56,29 +58,41 @@ def in_partitions(pairs: list) -> Column:
                   F.lit(False))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _folder(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
-def replace_partitions(spark: SparkSession, rows: Callable[[], DataFrame], store_path: str, stage: str) -> None:
-    """Write ``rows()`` to ``stage``, then over the store's partitions.
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose write has finished, in order."""
+    files, target = _folder(spark, path)
+    names = [s.getPath().getName() for s in files.listStatus(target)] if files.exists(target) else []
+    return sorted(n for n in names if files.exists(_folder(spark, f"{path}/{n}/_SUCCESS")[1]))
 
-    Replacing a partition deletes its old files first.  If an earlier run of the same step
-    stopped in between, its complete stage is written again: rows recomputed from the damaged
-    store would lack what was deleted.  A finished stage is removed by the run that made it.
+
+def replace_partitions(spark: SparkSession, rows: Callable[[], DataFrame], store_path: str, staging: str) -> None:
+    """Write ``rows()`` to a folder of its own in ``staging``, then over the store's partitions.
+
+    Replacing a partition deletes its old files first, so a run that stops in between leaves a
+    damaged store and its complete rows in ``staging``.  The next call puts those in place before
+    it computes its own rows, whatever batch it brings.  A store's merges run one at a time and
+    share one ``staging`` folder.  A run removes only what it has staged itself.
     """
-    done = f"{stage}-applied"
-    recover = _path_exists(spark, f"{stage}/_SUCCESS") and not _path_exists(spark, done)
-    if not recover:
-        stage = f"{stage}-{uuid.uuid4().hex}" if _path_exists(spark, done) else stage
-        rows().write.mode("overwrite").parquet(stage)
+    staged = complete_folders(spark, staging)
+    for name in staged:
+        if not name.endswith(APPLIED) and name + APPLIED not in staged:
+            _apply(spark, f"{staging}/{name}", store_path)
+    stage = f"{staging}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    rows().write.parquet(stage)
+    _apply(spark, stage, store_path)
+    for own in (stage, stage + APPLIED):  # the mark goes last: without it the rows would be put in place again
+        files, target = _folder(spark, own)
+        files.delete(target, True)
+
+
+def _apply(spark: SparkSession, stage: str, store_path: str) -> None:
     _write_store(spark.read.schema(STORE_LAYOUT).parquet(stage), store_path)
-    if recover:
-        spark.range(1).write.mode("overwrite").parquet(done)
-    else:
-        target = spark._jvm.org.apache.hadoop.fs.Path(stage)
-        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    spark.range(1).write.mode("append").parquet(stage + APPLIED)
 
 
 def quarantine_reason(path: Column | str = "path", value: Column | str = "value") -> Column:
@@ -181,15 +195,13 @@ def merge_samples(spark: SparkSession, batch_rows: DataFrame, store_path: str,
     The affected partitions are read (the batch's day/hour pairs become literal
     partition filters), combined with the batch, reduced again and staged to
     ``staging_path``; the staged rows then replace exactly those partitions.  A
-    merge that stopped halfway is finished by running it again with the same
-    ``staging_path``.
+    merge that stopped halfway is finished by the next one with the same
+    ``staging_path``, which may bring the same batch or another.
     """
     _write_quarantine(quarantined_rows(batch_rows), quarantine_path, batch)
     good = batch_rows.filter(quarantine_reason().isNull())
     slot = slot_of("epoch")
     pairs = [tuple(r) for r in good.select(utc_day(slot), hour_of(slot)).distinct().collect()]
-    if not pairs:
-        return
     columns = schemas.METRIC_SAMPLES.fieldNames()
 
     def combined() -> DataFrame:

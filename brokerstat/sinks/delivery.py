@@ -7,7 +7,7 @@ from job settings:
 * ``KAFKA_SECURITY_PROTOCOL``, ``KAFKA_SASL_MECHANISM``, ``KAFKA_SASL_JAAS_CONFIG``
 
 Spark's Kafka writer is at-least-once: after a retry a consumer may see a
-message twice.  The report is small, so it is written from one partition to
+message twice.  A report is small, so it is written from one partition to
 keep the total row ahead of the ranked rows.
 """
 
@@ -52,13 +52,15 @@ def kafka_options(environ=None) -> dict | None:
     return options if "kafka.bootstrap.servers" in options else None
 
 
-def send_to_kafka(messages: DataFrame, topic: str, options: dict) -> None:
-    """Write keyless messages (``value`` column) to ``topic`` with Spark's Kafka writer."""
-    ordered = messages.coalesce(1)
+def send_to_kafka(messages: DataFrame, topic: str, options: dict, writer: str = "kafka") -> None:
+    """Write keyless messages (``value`` column) to ``topic`` with Spark's Kafka writer.
+
+    Messages with a position leave from one task, in order; any others from as many as they have.
+    ``writer`` names another Spark format with the same column, such as ``text`` to keep the messages in files.
+    """
     if "position" in messages.columns:
-        ordered = ordered.sortWithinPartitions("position")
-    (ordered.select("value").write.format("kafka").options(**options)
-     .option("topic", topic).save())
+        messages = messages.coalesce(1).sortWithinPartitions("position")
+    messages.select("value").write.format(writer).options(**options).option("topic", topic).save()
 
 
 def deliver_to_kafka(report: DataFrame, topic: str, environ=None, dry_run: bool = False) -> DataFrame:

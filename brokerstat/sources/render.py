@@ -7,13 +7,14 @@ runs the GETs on the executors (``mapInPandas``), retrying each batch.
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerstat.operators.ranking import with_global_position
@@ -35,29 +36,38 @@ def topic_batches(topics: DataFrame, size: int = 10) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_topics"))
 
 
-def render_requests(batches: DataFrame, endpoint: str, start: str = "-5minutes",
-                    target: str = RENDER_TARGET) -> DataFrame:
-    """``batch_id, url``: one render request per batch.
+def render_url(endpoint: str, start: Column, target: Column, until: Column | None = None) -> Column:
+    """The URL that asks for the column ``topics``, a comma-joined batch.
 
     Only the text ``{topics}`` of the target is replaced (braces kept around the
-    batch); parameters are percent-encoded.
+    batch); parameters are percent-encoded.  Without ``until`` the range ends now.
     """
-    spliced = F.replace(F.lit(target), F.lit("{topics}"),
-                        F.concat(F.lit("{"), F.col("topics"), F.lit("}")))
-    url = F.concat(F.lit(f"http://{endpoint}/render?from="), F.url_encode(F.lit(start)),
-                   F.lit("&target="), F.url_encode(spliced), F.lit("&format=json&tz=UTC"))
-    return batches.select("batch_id", url.alias("url"))
+    spliced = F.replace(target, F.lit("{topics}"), F.concat(F.lit("{"), F.col("topics"), F.lit("}")))
+    end = [] if until is None else [F.lit("&until="), F.url_encode(until)]
+    return F.concat(F.lit(f"http://{endpoint}/render?from="), F.url_encode(start), *end,
+                    F.lit("&target="), F.url_encode(spliced), F.lit("&format=json&tz=UTC"))
+
+
+def render_requests(batches: DataFrame, endpoint: str, start: str = "-5minutes",
+                    target: str = RENDER_TARGET, until: str | None = None) -> DataFrame:
+    """``batch_id, url``: one render request per batch."""
+    end = None if until is None else F.lit(until)
+    return batches.select("batch_id", render_url(endpoint, F.lit(start), F.lit(target), end).alias("url"))
+
+
+# No connection, no answer in time, or one that was cut off.
+NO_REPLY = (OSError, http.client.HTTPException)
 
 
 def http_get(request: dict, attempt: int, timeout: float = 30.0) -> tuple[int | None, str | None]:
-    """The default transport: one GET of ``request['url']``, returning ``(status, body)``."""
+    """The default transport: one GET of ``request['url']``, returning ``(status, body)``.
+
+    Raises one of NO_REPLY when there is no whole reply."""
     try:
         with urllib.request.urlopen(request["url"], timeout=timeout) as reply:
             return reply.status, reply.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, TimeoutError, OSError):
-        return None, None
 
 
 FETCH_SCHEMA = ("batch_id long, attempt int, requested_at timestamp, status int, "
@@ -71,8 +81,8 @@ def render_fetch(requests: DataFrame, transport: Transport | None = None, attemp
     """Run every request on the executors with up to ``attempts`` tries.
 
     One output row per attempt, like the saved replies: a batch stops after its
-    first 2xx reply; a connection failure gives a null status.  ``transport``
-    is any picklable ``(request row as dict, attempt) -> (status, body)``
+    first complete 2xx reply; a connection failure or a reply that was cut off
+    gives a null status.  ``transport`` is any picklable ``(request row as dict, attempt) -> (status, body)``
     callable (HTTP by default); extra request columns reach it unchanged, so a
     recorded or fake endpoint can stand in.  Resolving the attempts into one
     outcome is :func:`brokerstat.operators.responses.batch_outcomes`.
@@ -87,7 +97,10 @@ def render_fetch(requests: DataFrame, transport: Transport | None = None, attemp
             for request in frame.to_dict("records"):
                 for attempt in range(1, attempts + 1):
                     started = pd.Timestamp.now(tz="UTC")
-                    status, body = get(request, attempt)
+                    try:
+                        status, body = get(request, attempt)
+                    except NO_REPLY:
+                        status, body = None, None
                     status = None if status is None or pd.isna(status) else int(status)
                     rows.append((request["batch_id"], attempt, started, status, request["url"], body))
                     if status is not None and 200 <= status <= 299:

@@ -70,7 +70,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str
                     return partitioned_rows(
                         existing.select(*columns).unionByName(fresh.select(*columns)), validate)
 
-                replace_partitions(spark, merged, store_path, f"{base}/stage/batch={batch_id}")
+                replace_partitions(spark, merged, store_path, f"{base}/stage")
             else:
                 _write_store(fresh, store_path)
         fresh.unpersist()

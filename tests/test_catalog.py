@@ -8,7 +8,10 @@ import os
 import pandas as pd
 import pytest
 
+from brokerstat import schemas
 from brokerstat.operators.catalog import catalog_history, live_catalog
+from brokerstat.plans.capacity_jobs import aged_samples
+from brokerstat.plans.catalog_jobs import merge_catalog, samples_after_delete
 from brokerstat.sources.tables import read_table
 from tests.conftest import assert_same_rows
 
@@ -176,3 +179,41 @@ def test_drift_and_silent_topics(spark, data_root, scale):
         SELECT l.topic_id, l.topic, t.last_value_epoch FROM live l LEFT JOIN t ON l.topic = t.topic
         WHERE NOT l.is_internal AND NOT coalesce(t.recent, false)""").fetchall()
     assert_same_rows(silent_topics_job(spark, folder).collect(), silent)
+
+
+def _change(i, topic_id, topic, op, partitions, hour):
+    at = dt.datetime(2026, 5, 4, hour)
+    return (i, topic_id, topic, op, partitions, None, at, at)
+
+
+def test_catalog_table_merges_batches_of_the_log(spark, tmp_path):
+    at = dt.datetime(2026, 5, 4)
+    listing = spark.createDataFrame([(i, f"t{i}", 1, 2, "delete", None, False, at, at) for i in range(4)], schemas.TABLES["broker_topics"])
+    frame = lambda rows: spark.createDataFrame(rows, schemas.TABLES["topic_changes"])
+    first = [_change(1, 0, "t0", "ALTER_PARTITIONS", 8, 9), _change(2, 1, "t1", "DELETE", None, 3), _change(3, 7, "new", "CREATE", 5, 4)]
+    late = [_change(4, 0, "t0", " alter_partitions", 4, 6), _change(5, 1, "t1", "ALTER_PARTITIONS", 9, 2), _change(6, 7, "new", "delete\t", None, 8)]
+    path = str(tmp_path / "catalog")
+    merge_catalog(spark, listing, frame(first), path)
+    merged = merge_catalog(spark, listing, frame(late + first[:1]), path).collect()
+    assert_same_rows(merged, live_catalog(listing, frame(first + late)).collect())
+    assert {(r["topic"], r["partitions"]) for r in merged} == {("t0", 8), ("t2", 1), ("t3", 1)}
+    versions = sorted(p.name for p in (tmp_path / "catalog" / "live").iterdir())
+    assert_same_rows(merge_catalog(spark, listing, frame(late), path).collect(), merged)
+    assert sorted(p.name for p in (tmp_path / "catalog" / "live").iterdir()) == versions
+
+
+def test_deleted_topics_are_found_by_their_whole_name(spark):
+    changes = spark.createDataFrame([_change(1, 1, "my.topic", "DELETE", None, 1), _change(2, 2, "MessagesInPerSec", "DELETE", None, 1)],
+                                    schemas.TABLES["topic_changes"])
+    paths = ["servers.h.KafkaBrokerTopicMetrics.my.topic.MessagesInPerSec.OneMinuteRate", "servers.h.KafkaBrokerTopicMetrics.MessagesInPerSec.OneMinuteRate"]
+    samples = spark.createDataFrame([(p, 1777900000, 1.0, dt.datetime(2026, 5, 4, 2)) for p in paths], schemas.METRIC_SAMPLES)
+    assert [(r["topic"], r["n_rows"]) for r in samples_after_delete(samples, changes).collect()] == [("my.topic", 1)]
+
+
+def test_ageing_in_steps_equals_ageing_once(spark):
+    hour = 1777852800
+    rows = [("p", hour + 60 * i, None if i % 7 == 0 else float(i % 50)) for i in range(0, 20_000, 3)]
+    store = spark.createDataFrame(rows, "path string, epoch long, value double")
+    later = hour + 12 * 86400
+    steps = aged_samples(aged_samples(aged_samples(store, hour + 4 * 86400), hour + 9 * 86400), later)
+    assert_same_rows(steps.collect(), aged_samples(store, later).collect())

@@ -15,7 +15,7 @@ from brokerstat.operators.catalog import catalog_history, live_catalog
 from brokerstat.operators.responses import body_problem
 from brokerstat.plans import settings, store
 from brokerstat.plans.traffic_models import anomaly_scores
-from brokerstat.sinks.delivery import deliver_to_kafka
+from brokerstat.sinks.delivery import deliver_to_kafka, report_messages, send_to_kafka
 from brokerstat.sources.series_files import series_source
 from brokerstat.sources.tables import samples as read_samples
 from brokerstat.streaming.reports import samples_stream_ingest_job
@@ -37,6 +37,11 @@ def test_stream_reads_a_table_of_part_files(spark, sf0001):
     ("[],[]", "not_json"),
     ('[{"target": "t"', "not_json"),
     ('{"a": 1}', "not_array"),
+    ('{"a": 1, "a": 2}', "not_array"),
+    ('[{"target": "t", "tags": {"name": "a", "name": "b"}, "datapoints": [[1, 5]]}]', None),
+    ('[{"target": 5, "tags": {"name": "a", "name": "b"}, "datapoints": [[1, 5]]}]', "bad_series"),
+    ('[{"tags": {"name": "a", "name": "b"}, "datapoints": [[1, 5]]}]', "bad_series"),
+    ('[{"target": "t", "tags": {"name": "a", "name": "b"}, "datapoints": [[1', "not_json"),
     ('[{"target": "t", "target": "u", "datapoints": []}]', "bad_series"),
     ('[{"target": "t", "datapoints": [["x", 1]]}]', "bad_series"),
     ('[{"target": "t", "datapoints": [[1, null]]}]', "bad_series"),
@@ -75,6 +80,30 @@ def test_a_stopped_merge_is_finished_from_its_stage(spark, monkeypatch):
         assert {r["path"] for r in store.read_store(spark, f"{base}/store").collect()} == {"old.path", "new.path"}
 
 
+def test_no_batch_is_lost_when_merges_stop(spark, monkeypatch):
+    """Two stops, each followed by another batch with the same staging folder."""
+    base = tempfile.mkdtemp(prefix="brokerstat-merge-")
+    store.ingest_samples(_rows(spark, ("first", 1.0)), f"{base}/store", f"{base}/bad")
+    write = store._write_store
+
+    def stops_after_deleting(rows, path):
+        write(rows.orderBy("path").limit(1), path)  # the hour's other rows are gone
+        raise RuntimeError("stopped")
+
+    def merge(path):
+        store.merge_samples(spark, _rows(spark, (path, 2.0)), f"{base}/store", f"{base}/bad", path, f"{base}/stage")
+
+    expected = {"first"}
+    for stopped, after in (("second", "third"), ("fourth", "fifth")):
+        monkeypatch.setattr(store, "_write_store", stops_after_deleting)
+        with pytest.raises(RuntimeError):
+            merge(stopped)
+        monkeypatch.setattr(store, "_write_store", write)
+        merge(after)
+        expected |= {stopped, after}
+        assert {r["path"] for r in store.read_store(spark, f"{base}/store").collect()} == expected
+
+
 def test_touched_hours_prune_partitions(spark):
     base = tempfile.mkdtemp(prefix="brokerstat-prune-")
     store.ingest_samples(_rows(spark, ("a.b", 1.0)), f"{base}/store", f"{base}/bad")
@@ -113,6 +142,20 @@ def test_an_unsent_report_is_an_error(spark):
     assert json.loads(message) == {"@timestamp": "1", "target": "t", "message_count": 1.0}
 
 
+def test_messages_reach_the_writer_in_order(spark):
+    """Text files in place of a broker."""
+    path = os.path.join(tempfile.mkdtemp(prefix="brokerstat-sent-"), "out")
+    rows = [(str(i), f"t{i}", float(i), i) for i in range(50)]
+    report = spark.createDataFrame(rows, "at_timestamp string, target string, message_count double, position int").repartition(5)
+    send_to_kafka(report_messages(report, "out"), "out", {"path": path}, writer="text")
+    (part,) = [f for f in os.listdir(path) if f.endswith(".txt")]
+    with open(os.path.join(path, part)) as file:
+        assert [json.loads(line)["target"] for line in file] == [r[1] for r in rows]
+    uncut = os.path.join(os.path.dirname(path), "uncut")
+    send_to_kafka(report.select(F.col("target").alias("value")), "out", {"path": uncut}, writer="text")
+    assert len([f for f in os.listdir(uncut) if f.endswith(".txt")]) > 1
+
+
 def test_series_files_need_their_columns(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="brokerstat-series-"), "s")
     spark.createDataFrame([("t",)], "target string").write.parquet(path)
