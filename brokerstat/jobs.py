@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerstat.plans import (capacity_jobs, catalog_jobs, change_effects, delivery_jobs, health_jobs, ingestion,
-                              leader_jobs, reconciliation, response_jobs, rollup_jobs, sample_jobs, series_growth,
+                              leader_jobs, rate_sketches, reconciliation, response_jobs, rollup_jobs, sample_jobs, series_growth,
                               series_jobs, settings, store, traffic_models)
 from brokerstat.streaming import reports as stream_jobs
 from brokerstat.streaming import silence
@@ -31,5 +31,5 @@ def _collect(*modules) -> dict[str, Job]:
 
 JOBS: dict[str, Job] = _collect(ingestion, sample_jobs, series_jobs, delivery_jobs, response_jobs,
                                 settings, store, catalog_jobs, capacity_jobs, rollup_jobs, health_jobs,
-                                traffic_models, leader_jobs, change_effects, series_growth, reconciliation,
+                                traffic_models, leader_jobs, change_effects, series_growth, reconciliation, rate_sketches,
                                 stream_jobs, silence)

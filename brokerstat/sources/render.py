@@ -76,6 +76,22 @@ FETCH_SCHEMA = ("batch_id long, attempt int, requested_at timestamp, status int,
 Transport = Callable[[dict, int], tuple]
 
 
+def replies_to(request: dict, get: Transport, attempts: int, backoff: float) -> Iterator[tuple]:
+    """One row of FETCH_SCHEMA per attempt, up to the first complete 2xx reply."""
+    for attempt in range(1, attempts + 1):
+        started = pd.Timestamp.now(tz="UTC")
+        try:
+            status, body = get(request, attempt)
+        except NO_REPLY:
+            status, body = None, None
+        status = None if status is None or pd.isna(status) else int(status)
+        yield request["batch_id"], attempt, started, status, request["url"], body
+        if status is not None and 200 <= status <= 299:
+            return
+        if attempt < attempts and backoff:
+            time.sleep(backoff * attempt)
+
+
 def render_fetch(requests: DataFrame, transport: Transport | None = None, attempts: int = 3,
                  backoff: float = 0.5, partitions: int | None = None) -> DataFrame:
     """Run every request on the executors with up to ``attempts`` tries.
@@ -93,20 +109,7 @@ def render_fetch(requests: DataFrame, transport: Transport | None = None, attemp
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            rows = []
-            for request in frame.to_dict("records"):
-                for attempt in range(1, attempts + 1):
-                    started = pd.Timestamp.now(tz="UTC")
-                    try:
-                        status, body = get(request, attempt)
-                    except NO_REPLY:
-                        status, body = None, None
-                    status = None if status is None or pd.isna(status) else int(status)
-                    rows.append((request["batch_id"], attempt, started, status, request["url"], body))
-                    if status is not None and 200 <= status <= 299:
-                        break
-                    if attempt < attempts and backoff:
-                        time.sleep(backoff * attempt)
+            rows = [row for request in frame.to_dict("records") for row in replies_to(request, get, attempts, backoff)]
             out = pd.DataFrame(rows, columns=["batch_id", "attempt", "requested_at", "status",
                                               "url", "body"])
             out["status"] = out["status"].astype("Int32")
