@@ -10,8 +10,8 @@ repeated, and those that occur as a whole elsewhere are repeated entirely.  The
 an anchor with different text around it, meet by anchor and are compared by their suffixes:
 suffixes smaller than their successor are sorted directly, all others follow by scanning the buckets
 of first bytes in order, and neighbours with a common prefix of LENGTH bytes are repeats.
-Equal runs are collapsed before they meet.  Anchors with more than MAX_RUNS different runs don't fit
-a task; their strings are counted by 128-bit hash over the whole cluster instead.
+Equal runs are collapsed before they meet.  An anchor with more than MAX_RUNS different runs doesn't fit
+a task: its runs are split by the text around it until each part does, and the parts are sorted alike.
 
 Null texts are empty.  Repeated rows are copies of each other.  Rows are told apart by a hash of id
 and text together, so different texts may share an id or have none.
@@ -108,8 +108,6 @@ def sorted_suffixes(data: np.ndarray) -> np.ndarray:
     return np.concatenate(out).astype(np.int64)
 
 
-
-
 def repeated_starts(data: np.ndarray, owned: np.ndarray) -> np.ndarray:
     """Of the starts marked ``owned``, those whose LENGTH bytes are at another owned start as well."""
     order = sorted_suffixes(data)
@@ -210,20 +208,55 @@ def _compared(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": rows["key"].to_numpy()[row], "first": first + shift, "last": end - 1 + shift})
 
 
-def count_strings(runs: DataFrame) -> DataFrame:
-    """Repeated starts of runs whose anchors have too many of them for one task."""
+def split_runs(runs: DataFrame) -> DataFrame:
+    """Each run cut in two, with more of the text around its anchor as the new anchor.
+
+    All strings of a run hold the anchor's bytes.  Those that reach further to its left share half of the
+    remaining bytes there, the others share as many to its right.  Equal strings stay together, and after
+    at most eight cuts an anchor is as long as the strings, so that its runs are all equal.
+    """
 
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                yield pd.DataFrame({
-                    "string": [xxhash.xxh3_128_digest(row.bytes[i:i + LENGTH]) for i in range(row.starts)],
-                    "times": row.times, "key": row.key, "first": np.arange(row.starts) + row.start})
+            rows = []
+            for r in batch.itertuples(index=False):
+                data, at, size = r.bytes, r.at, r.size
+                if at < 0:  # the first gram with the anchor's hash
+                    grams = gram_hashes(np.frombuffer(data, np.uint8)).view(np.int64)
+                    at, size = int(np.flatnonzero(grams == r.anchor)[0]), GRAM
+                half = (LENGTH - size + 1) // 2
+                middle = min(max(at - half + 1, 0), r.starts)  # starts before it reach half the bytes to the left
+                right = LENGTH - size - half + 1
+                for side, first, end, core, length in ((b"<", 0, middle, at - half, size + half),
+                                                       (b">", middle, r.starts, at, size + right)):
+                    if first < end:
+                        part = data[first:end + LENGTH - 1]
+                        codes = [xxhash.xxh3_64_intdigest(side + data[core:core + length]), xxhash.xxh3_64_intdigest(part)]
+                        anchor, content = np.array(codes, np.uint64).view(np.int64).tolist()
+                        rows.append((anchor, content, r.times, r.key, r.start + first, end - first, core - first, length, part))
+            yield pd.DataFrame(rows, columns=["anchor", "content", "times", "key", "start", "starts", "at", "size", "bytes"])
+
+    return runs.mapInPandas(split, "anchor bigint, content bigint, times bigint, key bigint, start int, starts int, "
+                                   "at int, size int, bytes binary")
+
+
+def whole_spans(runs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The spans of runs that occur elsewhere as a whole."""
+    last = F.col("start") + F.col("starts") - 1
+    return runs.join(kinds.where("times > 1").select("anchor", "content"), ["anchor", "content"]).select(
+        "key", F.col("start").cast("bigint").alias("first"), last.cast("bigint").alias("last"))
+
+
+def mixed_anchors(kinds: DataFrame) -> DataFrame:
+    """Anchors with different runs, of which one at least occurs once: (anchor, large)."""
+    return kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("times").alias("fewest")).where(
+        "kinds > 1 and fewest = 1").select("anchor", (F.col("kinds") > MAX_RUNS).alias("large"))
 
-    each = stored(runs.dropDuplicates(["anchor", "content"]).mapInPandas(
-        strings, "string binary, times bigint, key bigint, first bigint"), "strings")
-    repeated = each.groupBy("string").agg(F.sum("times").alias("all_times")).where("all_times > 1")
-    return each.where("times = 1").join(repeated, "string").select("key", "first", F.col("first").alias("last"))
+
+def compared_spans(runs: DataFrame) -> DataFrame:
+    """Repeated starts of runs that occur once, found by sorting the runs of each anchor."""
+    return runs.where("not large").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+        compare_runs, "key bigint, first bigint, last bigint")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -231,16 +264,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = stored(find_runs(docs), "runs")
     kinds = stored(runs.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("times"), *[F.first(c).alias(c) for c in ("key", "start", "starts")]), "run_kinds")
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("times").alias("fewest")).where(
-        "kinds > 1 and fewest = 1").select("anchor", (F.col("kinds") > MAX_RUNS).alias("large"))
-    wanted = stored(cut_runs(docs, kinds.join(mixed, "anchor")), "run_bytes")
-    compared = wanted.where("not large").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
-        compare_runs, "key bigint, first bigint, last bigint")
-    whole = runs.join(kinds.where("times > 1").select("anchor", "content"), ["anchor", "content"]).select(
-        "key", F.col("start").cast("bigint").alias("first"), (F.col("start") + F.col("starts") - 1).cast("bigint").alias("last"))
-    spans = whole.union(compared)
-    large = wanted.where("large")
-    return spans if large.isEmpty() else spans.union(count_strings(large))
+    wanted = stored(cut_runs(docs, kinds.join(mixed_anchors(kinds), "anchor")), "run_bytes")
+    spans = whole_spans(runs, kinds).union(compared_spans(wanted))
+    large = wanted.where("large").dropDuplicates(["anchor", "content"]).withColumns({"at": F.lit(-1), "size": F.lit(0)})
+    while not large.isEmpty():
+        parts = stored(split_runs(large), "run_parts")
+        kinds = stored(parts.groupBy("anchor", "content").agg(F.sum("times").alias("times"), *[
+            F.first(c).alias(c) for c in ("key", "start", "starts", "at", "size", "bytes")]), "part_kinds")
+        wanted = stored(kinds.join(mixed_anchors(kinds), "anchor"), "part_bytes")
+        spans = spans.union(whole_spans(parts.where("times = 1"), kinds)).union(compared_spans(wanted))
+        large = wanted.where("large")
+    return spans
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

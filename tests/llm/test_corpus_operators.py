@@ -90,6 +90,24 @@ def test_repeated_passages(docs, texts, monkeypatch, max_runs):
         assert (got[i]["n_bytes"], got[i]["n_removed"], got[i]["n_spans"], bytes(got[i]["kept"])) == (len(d), gone.sum(), spans, kept)
 
 
+def test_one_passage_in_many_surroundings(spark, monkeypatch):
+    """Every text holds the same 120 bytes; some share more of the text around them, on either side."""
+    monkeypatch.setattr(substring_dedup, "MAX_RUNS", 3)
+    n, common = substring_dedup.LENGTH, words(60, 40)[:120]
+    rows = [words(61 + i % 5, 40)[-(60 + i):] + common + words(70 + i % 7, 40)[:90 + i] + words(80 + i, 30) for i in range(40)]
+    seen = collections.Counter(t[i:i + n] for t in rows for i in range(len(t) - n + 1))
+    got = result(substring_dedup.without_repeats(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    removed = []
+    for i, t in enumerate(rows):
+        gone = np.zeros(len(t), bool)
+        for at in range(len(t) - n + 1):
+            if seen[t[at:at + n]] > 1:
+                gone[at:at + n] = True
+        removed.append(int(gone.sum()))
+        assert bytes(got[i]["kept"]).decode() == "".join(c for c, g in zip(t, gone) if not g)
+    assert 0 < sum(r > 0 for r in removed)
+
+
 def test_repeated_passages_of_texts_that_share_an_id(spark):
     passage, alone = words(50, 100), words(51, 300)
     rows = [(1, passage + words(52, 90)), (1, alone), (2, words(53, 20) + passage)]
