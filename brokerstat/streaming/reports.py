@@ -3,7 +3,7 @@
 All three share :mod:`brokerstat.streaming.store_stream`.  The last two keep
 an unvalidated latest-delivery table (NaN as a gap, as the reports define it)
 and add a refresher that recomputes the touched hours of their output table from
-the store, so late rows (hours or days late) update the windows they belong to.
+it, so late rows (hours or days late) update the windows they belong to.
 """
 
 from __future__ import annotations
@@ -18,22 +18,14 @@ from brokerstat.operators.ranking import top_k_per_group
 from brokerstat.operators.samples import merged_slots, topic_measure_pattern
 from brokerstat.plans.ingestion import DEFAULT_REGEX
 from brokerstat.plans.rollup_jobs import merged_slots_sql
-from brokerstat.plans.store import (hour_of, in_partitions, read_quarantine, read_store,
-                                    read_store_partitions)
+from brokerstat.plans.store import hour_of, read_quarantine, read_store
 from brokerstat.session import work_dir
-from brokerstat.streaming.store_stream import (overwrite_partitions, raw_sample_stream, run_to_end,
-                                               start_store_stream)
+from brokerstat.streaming.store_stream import (SampleTable, overwrite_partitions, raw_sample_stream,
+                                               run_to_end, start_store_stream)
 
 MESSAGES_IN = topic_measure_pattern("MessagesInPerSec", "OneMinuteRate")
 
 
-def _store_hours(spark: SparkSession, store_path: str, pairs: list) -> DataFrame:
-    rows = read_store_partitions(spark, store_path).filter(in_partitions(pairs))
-    # The store already holds one latest row per (path, slot); its received_at
-    # lets the shared merge keep that same row.
-    return rows.select("path", "epoch", "value", "received_at")
-
-
 def topic_windows(store_rows: DataFrame, width: int = 300) -> DataFrame:
     """Per topic and window: total, present slots and peak of the merged rate."""
     slots = merged_slots(store_rows, MESSAGES_IN)
@@ -60,8 +52,8 @@ def hourly_reports(store_rows: DataFrame, regex: str = DEFAULT_REGEX, k: int = 2
 
 
 def _refresher(builder, out_path: str, time_col: str):
-    def refresh(spark: SparkSession, store_path: str, pairs: list) -> None:
-        result = builder(_store_hours(spark, store_path, pairs)) \
+    def refresh(rows: DataFrame) -> None:
+        result = builder(rows.select("path", "epoch", "value", "received_at")) \
             .withColumn("day", utc_day(time_col)) \
             .withColumn("hour", hour_of(time_col))
         overwrite_partitions(result, out_path, f"{out_path}-stage/{uuid.uuid4().hex}")
@@ -70,25 +62,27 @@ def _refresher(builder, out_path: str, time_col: str):
 
 def stream_samples_ingest(spark: SparkSession, source_dir: str, base: str,
                           glob: str = "*.parquet") -> None:
-    run_to_end(start_store_stream(spark, raw_sample_stream(spark, source_dir, glob), base))
+    """Take in all waiting files, then compact, so that ``base/store`` is complete."""
+    table = SampleTable(spark, base)
+    run_to_end(start_store_stream(table, raw_sample_stream(spark, source_dir, glob)))
+    table.compact()
+
+
+def _stream_derived(spark: SparkSession, source_dir: str, base: str, glob: str, builder, name: str) -> str:
+    out = f"{base}/{name}"
+    run_to_end(start_store_stream(SampleTable(spark, base, validate=False), raw_sample_stream(spark, source_dir, glob),
+                                  (_refresher(builder, out, "window_start"),)))
+    return out
 
 
 def stream_topic_rates(spark: SparkSession, source_dir: str, base: str,
                        glob: str = "*.parquet") -> str:
-    out = f"{base}/topic_rates"
-    run_to_end(start_store_stream(spark, raw_sample_stream(spark, source_dir, glob), base,
-                                  (_refresher(topic_windows, out, "window_start"),),
-                                  validate=False))
-    return out
+    return _stream_derived(spark, source_dir, base, glob, topic_windows, "topic_rates")
 
 
 def stream_hourly_reports(spark: SparkSession, source_dir: str, base: str,
                           glob: str = "*.parquet") -> str:
-    out = f"{base}/hourly_reports"
-    run_to_end(start_store_stream(spark, raw_sample_stream(spark, source_dir, glob), base,
-                                  (_refresher(hourly_reports, out, "window_start"),),
-                                  validate=False))
-    return out
+    return _stream_derived(spark, source_dir, base, glob, hourly_reports, "hourly_reports")
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame:

@@ -1,32 +1,32 @@
-"""Keep the clean sample store current from the raw feed read as a stream.
-
-Each micro-batch (``foreachBatch``) is upserted into the store (partitioned by
-day and hour) with the store's own rules: the latest delivery of a
-``(path, slot)`` wins, no matter how late it arrives.  Only the day/hour
-partitions the batch reaches are read and rewritten.  Derived tables (topic
-windows, hourly reports) are then recomputed for exactly those hours and
-swapped in with a dynamic partition overwrite.
-
-Restarts are safe: the checkpoint records which files were consumed; a batch
-that was written but not yet committed is replayed, and replaying it changes
-nothing, because the upsert keeps a maximum, quarantine rows are written to a
-partition named after the batch id, and derived hours are recomputed whole.
+"""Keep a table of samples current from the raw feed read as a stream.
+
+Each micro-batch is reduced to the latest delivery per ``(path, slot)`` and appended as it is, so
+late rows cost no more than others.  Readers take the latest delivery over the appended batches and
+the compacted store.  Every ``compact_every`` batches the appended rows are merged into the store, which
+is partitioned by day and hour, rewriting each hour they reach once.  Derived tables (topic windows,
+hourly reports) are recomputed after each batch for exactly the hours it touched and swapped in with a
+dynamic partition overwrite.
+
+Restarts are safe: the checkpoint records which files were consumed; a batch that was written but not
+yet committed is replayed, and replaying it changes nothing, because the latest delivery is a maximum,
+quarantine rows are written to a partition named after the batch id, and derived hours are recomputed
+whole.  A batch leaves the appended ones only after its merge is complete.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from brokerstat import schemas
-from brokerstat.plans.store import (PARTITIONS, STORE_LAYOUT, _write_quarantine, _write_store,
-                                    in_partitions, partitioned_rows, quarantined_rows,
+from brokerstat.plans.store import (APPLIED, PARTITIONS, STORE_LAYOUT, _folder, _write_quarantine, _write_store,
+                                    complete_folders, in_partitions, partitioned_rows, quarantined_rows,
                                     read_store_partitions, replace_partitions)
 
-Refresher = Callable[[SparkSession, str, list], None]
+Refresher = Callable[[DataFrame], None]
 
 
 def raw_sample_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
@@ -38,60 +38,92 @@ def raw_sample_stream(spark: SparkSession, source_dir: str, glob: str = "*.parqu
             .parquet(source_dir))
 
 
-def _store_exists(spark: SparkSession, store_path: str) -> bool:
-    try:
-        spark.read.schema(STORE_LAYOUT).parquet(store_path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+class SampleTable:
+    """The latest delivery of every ``(path, slot)`` under ``base``, written by one stream at a time.
 
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str,
-                 validate: bool = True) -> list:
-    """Fold one batch of raw rows into ``<base>/store``; return the ``(day, hour)`` pairs touched.
-
-    ``validate`` keeps the clean store (bad rows quarantined); without it the
-    table keeps every path's latest delivery with NaN as a gap, the input the
-    report windows are defined on.
+    ``base/recent`` holds a folder for each batch since the last compaction, ``base/store`` all others.
+    ``validate`` keeps the clean store (bad rows go to ``base/quarantine``); without it the table keeps
+    every path with NaN as a gap, the input the report windows are defined on.
     """
-    store_path, quarantine_path = f"{base}/store", f"{base}/quarantine"
-    batch = batch.persist()
-    try:
-        if validate:
-            _write_quarantine(quarantined_rows(batch), quarantine_path, f"stream-{batch_id}")
-        fresh = partitioned_rows(batch, validate).persist()
-        pairs = [(r["day"], r["hour"]) for r in fresh.select(*PARTITIONS).distinct().collect()]
-        if pairs:
-            if _store_exists(spark, store_path):
-                columns = schemas.METRIC_SAMPLES.fieldNames()
-
-                def merged() -> DataFrame:
-                    existing = read_store_partitions(spark, store_path).filter(in_partitions(pairs))
-                    return partitioned_rows(
-                        existing.select(*columns).unionByName(fresh.select(*columns)), validate)
-
-                replace_partitions(spark, merged, store_path, f"{base}/stage")
+
+    def __init__(self, spark: SparkSession, base: str, validate: bool = True):
+        self.spark, self.base, self.validate = spark, base, validate
+        self.store, self.recent = f"{base}/store", f"{base}/recent"
+        self.own: set[str] = set()  # batches appended by this object, which it may remove
+
+    def append(self, batch: DataFrame, batch_id: int) -> list:
+        """Add one batch of raw rows; return the ``(day, hour)`` pairs it touches."""
+        name = f"{batch_id:012d}-{uuid.uuid4().hex}"
+        batch = batch.persist()
+        try:
+            if self.validate:
+                _write_quarantine(quarantined_rows(batch), f"{self.base}/quarantine", f"stream-{batch_id}")
+            rows = partitioned_rows(batch, self.validate)
+            rows.sortWithinPartitions(*PARTITIONS, "path", "epoch").write.parquet(f"{self.recent}/{name}")
+        finally:
+            batch.unpersist()
+        self.own.add(name)
+        return self._hours([name])
+
+    def rows(self, hours: list | None = None) -> DataFrame:
+        """The table's present rows, of all hours or of the given ``(day, hour)`` pairs."""
+        rows = self._appended(self._waiting())
+        if self._has_store():
+            rows = rows.unionByName(read_store_partitions(self.spark, self.store))
+        if hours is not None:
+            rows = rows.filter(in_partitions(hours))
+        return partitioned_rows(rows.select(*schemas.METRIC_SAMPLES.fieldNames()), validate=False)
+
+    def compact(self) -> None:
+        """Merge the appended batches into the store."""
+        names = self._waiting()
+        hours = self._hours(names)
+        if hours and self._has_store():
+            replace_partitions(self.spark, lambda: self.rows(hours), self.store, f"{self.base}/stage")
+        elif hours:
+            _write_store(self.rows(hours), self.store)
+        for name in names:
+            path = f"{self.recent}/{name}"
+            if name in self.own:
+                for done in (f"{path}/_SUCCESS", path):  # without its mark a half-removed batch isn't read
+                    files, target = _folder(self.spark, done)
+                    files.delete(target, True)
+                self.own.remove(name)
             else:
-                _write_store(fresh, store_path)
-        fresh.unpersist()
-        return pairs
-    finally:
-        batch.unpersist()
+                self.spark.range(1).write.mode("append").parquet(path + APPLIED)
+
+    def _waiting(self) -> list[str]:
+        names = complete_folders(self.spark, self.recent)
+        return [n for n in names if not n.endswith(APPLIED) and n + APPLIED not in names]
+
+    def _appended(self, names: list[str]) -> DataFrame:
+        if not names:
+            return self.spark.createDataFrame([], STORE_LAYOUT)
+        return self.spark.read.schema(STORE_LAYOUT).parquet(*[f"{self.recent}/{n}" for n in names])
+
+    def _hours(self, names: list[str]) -> list:
+        return [tuple(r) for r in self._appended(names).select(*PARTITIONS).distinct().collect()]
+
+    def _has_store(self) -> bool:
+        files, target = _folder(self.spark, self.store)
+        return files.exists(target)
 
 
-def start_store_stream(spark: SparkSession, raw: DataFrame, base: str,
-                       refreshers: tuple[Refresher, ...] = (), available_now: bool = True,
-                       checkpoint: str | None = None, validate: bool = True) -> StreamingQuery:
-    """Start the upsert stream; ``refreshers`` rebuild derived tables per touched hour."""
+def start_store_stream(table: SampleTable, raw: DataFrame, refreshers: tuple[Refresher, ...] = (),
+                       available_now: bool = True, checkpoint: str | None = None,
+                       compact_every: int = 60) -> StreamingQuery:
+    """Start the stream that feeds ``table``; ``refreshers`` get the present rows of the hours each batch touches."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        pairs = upsert_batch(spark, batch, batch_id, base, validate)
-        if pairs:
+        hours = table.append(batch, batch_id)
+        if hours:
             for refresh in refreshers:
-                refresh(spark, f"{base}/store", pairs)
+                refresh(table.rows(hours))
+        if (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     writer = raw.writeStream.foreachBatch(on_batch).option(
-        "checkpointLocation", checkpoint or f"{base}/checkpoint")
+        "checkpointLocation", checkpoint or f"{table.base}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()

@@ -12,6 +12,7 @@ from brokerstat.plans.store import quarantined_rows, read_quarantine, read_store
 from brokerstat.sources.tables import samples as read_samples
 from brokerstat.streaming.reports import (hourly_reports, stream_hourly_reports,
                                           stream_samples_ingest, stream_topic_rates, topic_windows)
+from brokerstat.streaming.store_stream import SampleTable
 from tests.conftest import assert_same_rows
 
 
@@ -46,6 +47,32 @@ def test_ingest_stream_restarts_cleanly(spark, sf001):
                      quarantined_rows(raw).collect())
 
 
+def test_batches_are_appended_and_compacted_once(spark, sf001):
+    """Appending leaves the store's files alone; a batch may repeat, and a stopped run's batches still count."""
+    frames = _feed_files(spark, sf001, 4)
+    base = tempfile.mkdtemp(prefix="brokerstat-append-")
+    store_files = lambda: sorted(os.path.join(d, f) for d, _, names in os.walk(f"{base}/store") for f in names)
+    waiting = lambda: [n for n in os.listdir(f"{base}/recent") if not n.startswith(".")]
+    table = SampleTable(spark, base)
+    table.append(frames[0], 0)
+    table.append(frames[1], 1)
+    table.compact()
+    before = store_files()
+    assert before and not waiting()
+    table.append(frames[2], 2)
+    again = SampleTable(spark, base)  # a restarted run repeats its last batch
+    again.append(frames[2], 2)
+    again.append(frames[3], 3)
+    assert store_files() == before
+    expected = store_rows(read_samples(spark, sf001)).collect()
+    assert_same_rows(again.rows().drop("hour").collect(), expected)
+    for _ in range(2):
+        again.compact()
+        assert_same_rows(read_store(spark, f"{base}/store").collect(), expected)
+        assert_same_rows(again.rows().drop("hour").collect(), expected)
+    assert len(waiting()) == 2  # the other run's batch, marked as merged
+
+
 def test_derived_streams_match_batch(spark, sf001):
     frames = _feed_files(spark, sf001, 4)
     source = tempfile.mkdtemp(prefix="brokerstat-source-")
