@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from brokerstat.llm.corpus import stored
 
 SLOT_SECONDS = 3600  # captures of one URL are ordered within an hour; hours hand over their latest
+SHARES = 5_000       # a response takes a task for each such share of all revisits that refer to it
+LEAST_SHARE = 100    # revisits
 
 # Headers of a not-modified reply that describe the connection or a body it doesn't have.
 NOT_MERGED = ["connection", "content-encoding", "content-length", "content-range", "content-type",
@@ -67,26 +69,39 @@ def latest_responses(captures: DataFrame) -> DataFrame:
                                     F.coalesce("within", "handed")).alias("response"))
 
 
-def full_responses(captures: DataFrame) -> DataFrame:
-    """(page, response, full): headers and body of each response, one row per page, time and id.
-    If their contents differ, a hash chooses."""
+def full_responses(captures: DataFrame, hot: DataFrame) -> DataFrame:
+    """(page, response, part, full): headers and body of each response, one row per page, time and id,
+    repeated for each of the ``parts`` that ``hot`` gives it.  If their contents differ, a hash chooses."""
     rows = placed(captures.where(~F.coalesce("is_revisit", F.lit(False)))).where("page is not null and at is not null").select(
         "page", F.struct("at", "capture_id").alias("response"), lower_names(F.col("headers")).alias("stored"), "body")
-    # Stored, so that adaptive execution can split a response that many revisits refer to.
-    return stored(rows.groupBy("page", "response").agg(F.max_by(
-        F.struct("stored", "body"), F.xxhash64(F.map_entries("stored"), "body")).alias("full")), "full_responses")
+    parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+    rows = rows.join(F.broadcast(hot), ["page", "response"], "left").withColumn("part", F.explode(parts))
+    return rows.groupBy("page", "response", "part").agg(F.max_by(
+        F.struct("stored", "body"), F.xxhash64(F.map_entries("stored"), "body")).alias("full"))
+
+
+def shared_out(revisits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``revisits`` with a ``part``, so that no page, response and part has many of them, and the responses
+    with several ``parts``: fewer than SHARES, so they may be sent to all tasks.  Bodies then move once only."""
+    drawn = stored(revisits.withColumn("draw", F.rand(7)), "revisits")  # stored, so that a repeated task draws alike
+    share = max(LEAST_SHARE, -(-drawn.count() // SHARES))
+    hot = drawn.where("response is not null").groupBy("page", "response").agg(
+        F.ceil(F.count(F.lit(1)) / share).cast("int").alias("parts")).where("parts > 1")
+    parts = F.when(F.col("response").isNull(), SHARES).otherwise(F.coalesce("parts", F.lit(1)))
+    return drawn.join(F.broadcast(hot), ["page", "response"], "left").withColumn(
+        "part", F.floor(F.col("draw") * parts).cast("int")).drop("draw", "parts"), hot
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """One row per revisit: outcome, the response it refers to, merged headers and the body."""
-    revisits = latest_responses(captures).withColumn("sent", lower_names(F.col("headers"))).drop("headers")
+    revisits, hot = shared_out(latest_responses(captures).withColumn("sent", lower_names(F.col("headers"))).drop("headers"))
     tag = lambda headers: F.regexp_replace(headers["etag"], "^W/", "")
     agree = F.when(F.col("sent")["etag"].isNotNull(), F.coalesce(tag(F.col("sent")) == tag(F.col("stored")), F.lit(False))).when(
         F.col("sent")["last-modified"].isNotNull(),
         F.coalesce(F.col("sent")["last-modified"] == F.col("stored")["last-modified"], F.lit(False))).otherwise(True)
     # Structs are equal also where both ids are null.
-    joined = revisits.join(full_responses(captures), ["page", "response"], "left").select(
-        *[c for c in revisits.columns if c != "response"], F.col("response.capture_id").alias("response_id"), "full.*").withColumn(
+    joined = revisits.join(full_responses(captures, hot), ["page", "response", "part"], "left").select(
+        *[c for c in revisits.columns if c not in ("response", "part")], F.col("response.capture_id").alias("response_id"), "full.*").withColumn(
         "outcome", F.when(F.col("stored").isNull(), "missing").when(agree, "resolved").otherwise("changed"))
     resolved = F.col("outcome") == "resolved"
     update = F.map_filter("sent", lambda name, _: ~name.isin(NOT_MERGED))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 
-from brokerstat.llm.revisits import canonical_url, resolve_revisits
+from brokerstat.llm.revisits import canonical_url, latest_responses, resolve_revisits, shared_out
 
 SCHEMA = "capture_id long, url string, captured_at timestamp, is_revisit boolean, headers map<string,string>, body string"
 
@@ -46,6 +47,19 @@ def test_null_and_repeated_ids(spark):
         ("a.org/y", None, "resolved", None, "two"), ("a.org/z", 3, "resolved", 1, "three")], key=str)
 
 
+def test_many_revisits_of_one_response(spark):
+    """A response with most of the revisits is shared out over tasks; each revisit still gives one row."""
+    at = lambda minutes: dt.datetime(2024, 1, 1) + dt.timedelta(minutes=minutes)
+    rows = [(0, "a.org", at(0), False, {}, "hot"), (1, "b.org", at(0), False, {}, "cold"), (2, "b.org", at(1), True, {}, None)]
+    rows += [(3 + i % 500, "a.org", at(1 + i % 7), True, {}, None) for i in range(1000)]
+    captures = spark.createDataFrame(rows, SCHEMA)
+    revisits, hot = shared_out(latest_responses(captures))
+    assert [(r["page"], r["parts"]) for r in hot.collect()] == [("a.org/", 10)]
+    assert revisits.groupBy("page", "part").count().agg({"count": "max"}).first()[0] < 200
+    got = collections.Counter((r["capture_id"], r["body"]) for r in resolve_revisits(captures).collect())
+    assert got == {(2, "cold"): 1} | {(3 + i, "hot"): 2 for i in range(500)}
+
+
 def test_canonical_urls(spark):
     urls = spark.createDataFrame([("HTTP://A.org:80",), ("https://a.org/#x",), ("a.org.",)], "u string")
     assert {r[0] for r in urls.select(canonical_url(urls.u)).collect()} == {"a.org/"}
