@@ -36,6 +36,8 @@ class PrefixCounts(dict):
     def __init__(self, scores: dict[str, float]):
         super().__init__()
         self.scores, self.longest = scores, max(map(len, scores), default=1)
+        # Every ending of a piece, with the piece's score if it is one: no longer piece ends where none is found.
+        self.endings = {piece[i:]: -math.inf for piece in scores for i in range(1, len(piece))} | scores
         self._start()
 
     def _start(self) -> None:
@@ -49,14 +51,14 @@ class PrefixCounts(dict):
         if len(word) > LONGEST_SHARED:
             return self._alone(WORD_MARK + word)
         text, node, path = WORD_MARK + word, 0, [0]
-        for end, letter in enumerate(text, 1):
-            child = self.next.get((node, letter))
-            if child is None:
-                child = self.next[node, letter] = self._extend(text, end, path)
-            path.append(child)
-            node = child
-        self[word] = self.count[node]
-        return self.count[node]
+        for letter in text:
+            node = self.next.get((node, letter))
+            if node is None:
+                self._extend(text, path)
+                break
+            path.append(node)
+        count = self[word] = self.count[path[-1]]
+        return count
 
     def _alone(self, text: str) -> int:
         """The count of a long word: the same scores, of which only as many as a piece is long are kept."""
@@ -73,17 +75,29 @@ class PrefixCounts(dict):
             counts.append(pieces)
         return counts[-1]
 
-    def _extend(self, text: str, end: int, path: list[int]) -> int:
-        """A node for the prefix text[:end], scored from the nodes of its own prefixes."""
-        size = len(text[end - 1].encode())
-        best, pieces = self.score[path[end - 1]] + BYTE_SCORE * size, self.count[path[end - 1]] + size
-        for start in range(max(0, end - self.longest), end):
-            score = self.scores.get(text[start:end])
-            if score is not None and score + self.score[path[start]] > best:
-                best, pieces = score + self.score[path[start]], self.count[path[start]] + 1
-        self.score.append(best)
-        self.count.append(pieces)
-        return len(self.score) - 1
+    def _extend(self, text: str, path: list[int]) -> None:
+        """Nodes for the prefixes of ``text`` that have none, each scored from the nodes of its own prefixes."""
+        endings, scores = self.endings, [self.score[node] for node in path]
+        for end in range(len(path), len(text) + 1):
+            letter, best, first = text[end - 1], -math.inf, end
+            for start in range(end - 1, -1, -1):
+                score = endings.get(text[start:end])
+                if score is None:
+                    break
+                score += scores[start]
+                if score >= best:
+                    best, first = score, start
+            size = 1 if letter < "\x80" else len(letter.encode())
+            unknown = scores[-1] + BYTE_SCORE * size
+            if best > unknown:
+                pieces = self.count[path[first]] + 1
+            else:
+                best, pieces = unknown, self.count[path[-1]] + size
+            self.next[path[-1], letter] = len(self.score)
+            path.append(len(self.score))
+            scores.append(best)
+            self.score.append(best)
+            self.count.append(pieces)
 
 
 @functools.cache
