@@ -30,11 +30,17 @@ Refresher = Callable[[DataFrame], None]
 
 
 def raw_sample_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw samples arriving as Parquet files in ``source_dir`` (declared schema)."""
+                      max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = 2 ** 30) -> DataFrame:
+    """Raw samples arriving as Parquet files in ``source_dir`` (declared schema).
+
+    A batch takes the waiting files up to ``max_bytes_per_trigger``, so a backlog of many small files
+    costs few batches; ``max_files_per_trigger`` limits their number instead.
+    """
+    limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_files_per_trigger is None else (
+        "maxFilesPerTrigger", max_files_per_trigger)
     return (spark.readStream.schema(schemas.METRIC_SAMPLES)
             .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option(*limit)
             .parquet(source_dir))
 
 
@@ -54,14 +60,10 @@ class SampleTable:
     def append(self, batch: DataFrame, batch_id: int) -> list:
         """Add one batch of raw rows; return the ``(day, hour)`` pairs it touches."""
         name = f"{batch_id:012d}-{uuid.uuid4().hex}"
-        batch = batch.persist()
-        try:
-            if self.validate:
-                _write_quarantine(quarantined_rows(batch), f"{self.base}/quarantine", f"stream-{batch_id}")
-            rows = partitioned_rows(batch, self.validate)
-            rows.sortWithinPartitions(*PARTITIONS, "path", "epoch").write.parquet(f"{self.recent}/{name}")
-        finally:
-            batch.unpersist()
+        if self.validate:
+            _write_quarantine(quarantined_rows(batch), f"{self.base}/quarantine", f"stream-{batch_id}")
+        rows = partitioned_rows(batch, self.validate)
+        rows.sortWithinPartitions(*PARTITIONS, "path", "epoch").write.parquet(f"{self.recent}/{name}")
         self.own.add(name)
         return self._hours([name])
 
