@@ -141,3 +141,13 @@ def test_silences_with_and_without_stops(spark, data_root, scale, tmp_path):
         raw.where(f"unix_micros(received_at) > {low} and unix_micros(received_at) <= {high}").coalesce(1).write.parquet(str(tmp_path / "feed" / f"w{i}"))
         run_to_end(silence.start_silence_stream(spark, raw_sample_stream(spark, str(tmp_path / "feed" / "*")), str(tmp_path / "out")))
     assert micros(silence.silence_alerts(spark, str(tmp_path / "out"))) == expected
+
+
+def test_a_backlog_of_files_is_put_in_order_of_arrival(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    read_samples(spark, folder).repartition(5).write.parquet(str(tmp_path / "feed" / "w"))
+    run_to_end(silence.start_silence_stream(spark, raw_sample_stream(spark, str(tmp_path / "feed" / "*")), str(tmp_path / "out")))
+    alerts = silence.silence_alerts(spark, str(tmp_path / "out")).selectExpr(
+        "topic", "unix_micros(raised_at)", "last_epoch", "unix_micros(cleared_at)").collect()
+    expected = silences_one_by_one(duck_rows(folder, "SELECT path, epoch, value, epoch_us(received_at) FROM metric_samples"))
+    assert sorted(map(tuple, alerts), key=str) == expected
