@@ -1,8 +1,8 @@
 """Streaming jobs: clean-store ingest, five-minute topic rates, hourly reports.
 
 All three share :mod:`brokerstat.streaming.store_stream`.  The last two keep
-an unvalidated latest-delivery table (NaN as a gap, as the reports define it)
-and add a refresher that recomputes the touched hours of their output table from
+an unvalidated latest-delivery table of the message-in rates (NaN as a gap, as
+the reports define it) and add a refresher that recomputes the touched hours of their output table from
 it, so late rows (hours or days late) update the windows they belong to.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from brokerstat.functions.timefmt import slot_of, utc_day
 from brokerstat.operators.ranking import top_k_per_group
-from brokerstat.operators.samples import merged_slots, topic_measure_pattern
+from brokerstat.operators.samples import merged_slots, path_glob_filter, topic_measure_pattern
 from brokerstat.plans.ingestion import DEFAULT_REGEX
 from brokerstat.plans.rollup_jobs import merged_slots_sql
 from brokerstat.plans.store import hour_of, read_quarantine, read_store
@@ -70,7 +70,8 @@ def stream_samples_ingest(spark: SparkSession, source_dir: str, base: str,
 
 def _stream_derived(spark: SparkSession, source_dir: str, base: str, glob: str, builder, name: str) -> str:
     out = f"{base}/{name}"
-    run_to_end(start_store_stream(SampleTable(spark, base, validate=False), raw_sample_stream(spark, source_dir, glob),
+    rates = path_glob_filter(raw_sample_stream(spark, source_dir, glob), MESSAGES_IN)
+    run_to_end(start_store_stream(SampleTable(spark, base, validate=False), rates,
                                   (_refresher(builder, out, "window_start"),)))
     return out
 

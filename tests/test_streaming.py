@@ -86,3 +86,31 @@ def test_derived_streams_match_batch(spark, sf001):
         spark, os.path.join(source, "*"), tempfile.mkdtemp(), "*.parquet")).drop("day", "hour")
     assert_same_rows(reports.select("window_start", "position", "at_timestamp", "target",
                                     "message_count").collect(), hourly_reports(raw).collect())
+
+
+def test_waiting_files_share_a_batch(spark, sf0001):
+    """A backlog of small files costs one batch; late rows in a later one still update their windows."""
+    frames = _feed_files(spark, sf0001)
+    source = tempfile.mkdtemp(prefix="brokerstat-source-")
+    bases = [tempfile.mkdtemp(prefix="brokerstat-backlog-") for _ in range(3)]
+    for wave in (0, 1):
+        for i, frame in enumerate(frames[3 * wave:3 * wave + 3]):
+            frame.coalesce(1).write.parquet(os.path.join(source, f"w{wave}-{i}"))
+        stream_samples_ingest(spark, os.path.join(source, "*"), bases[0])
+        rates = stream_topic_rates(spark, os.path.join(source, "*"), bases[1])
+        reports = stream_hourly_reports(spark, os.path.join(source, "*"), bases[2])
+        for base in bases:
+            assert len([n for n in os.listdir(f"{base}/checkpoint/commits") if n.isdigit()]) == wave + 1
+    raw = read_samples(spark, sf0001)
+    assert_same_rows(read_store(spark, f"{bases[0]}/store").collect(), store_rows(raw).collect())
+    for path, builder in ((rates, topic_windows), (reports, hourly_reports)):
+        expected = builder(raw)
+        assert_same_rows(spark.read.parquet(path).select(*expected.columns).collect(), expected.collect())
+
+
+def test_rate_streams_store_message_rates_only(spark, sf0001):
+    source, base = tempfile.mkdtemp(prefix="brokerstat-source-"), tempfile.mkdtemp(prefix="brokerstat-rates-")
+    read_samples(spark, sf0001).coalesce(1).write.parquet(os.path.join(source, "w"))
+    stream_topic_rates(spark, os.path.join(source, "*"), base)
+    kept = SampleTable(spark, base, validate=False).rows()
+    assert kept.count() and not kept.filter(~F.col("path").endswith(".MessagesInPerSec.OneMinuteRate")).count()
