@@ -142,5 +142,6 @@ def overwrite_partitions(result: DataFrame, path: str, stage: str) -> None:
     """Replace the day/hour partitions present in ``result`` (staged first to cut lineage)."""
     result.write.mode("overwrite").parquet(stage)
     staged = result.sparkSession.read.schema(result.schema).parquet(stage)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # An hour's rows are gathered in a task or a few, which write one file each.
+    (staged.hint("rebalance", *PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
