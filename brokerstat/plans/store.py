@@ -128,10 +128,9 @@ def partitioned_rows(raw: DataFrame, validate: bool = True) -> DataFrame:
         rows = raw.filter(quarantine_reason().isNull())
     else:
         rows = raw.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
-    rows = rows.withColumn("epoch", slot_of("epoch")) \
+    latest = latest_per_slot(rows.withColumn("epoch", slot_of("epoch")), keep_received=True) \
         .withColumn("day", utc_day("epoch")).withColumn("hour", hour_of()) \
         .withColumn("_bucket", F.pmod(F.xxhash64("path"), F.lit(_buckets(raw))))
-    latest = latest_per_slot(rows, carry=("day", "hour", "_bucket"), keep_received=True)
     # De-duplicated rows are then gathered by output partition (day, hour) and
     # a path bucket, so each task writes one file per bucket it holds instead
     # of one file per partition it happens to touch.
