@@ -87,11 +87,14 @@ def latest_per_slot(samples: DataFrame, keys=("path", "epoch"), carry=(),
     combined map-side, so however many rows one key receives (copies or
     re-sends), each map task ships one row for it.  ``samples`` must already
     hold slots (see :func:`clean_values`).  ``carry`` names columns that depend
-    only on the keys; they ride along as extra grouping keys.
+    only on the keys; they ride along as extra grouping keys.  Columns that are
+    cheap to derive from the keys are better added afterwards: every grouping
+    key takes memory in the sort that this aggregate runs on.  The hash leads
+    that sort, so that long paths with a common start are rarely compared.
     """
     keys, carry = list(keys), list(carry)
-    ranked = samples.withColumn("_rank", delivery_rank())
-    latest = ranked.groupBy(*keys, *carry).agg(F.max(F.struct("_rank", "value")).alias("_best"))
+    ranked = samples.withColumn("_rank", delivery_rank()).withColumn("_hash", F.xxhash64(*keys))
+    latest = ranked.groupBy("_hash", *keys, *carry).agg(F.max(F.struct("_rank", "value")).alias("_best"))
     out = latest.select(*keys, *carry, F.col("_best.value").alias("value"),
                         F.col("_best._rank").alias("_rank"))
     if keep_received:
@@ -99,19 +102,19 @@ def latest_per_slot(samples: DataFrame, keys=("path", "epoch"), carry=(),
     return out.drop("_rank")
 
 
-def merge_latest(rows: DataFrame, keys) -> DataFrame:
-    """Per ``keys`` (a merge key such as ``(series, slot)``): latest value per path, merged.
+def merge_latest(rows: DataFrame, name: str, series: Column, by=()) -> DataFrame:
+    """Per ``(*by, name, epoch)``: latest value per path, merged over the paths of one ``series``.
 
-    ``rows`` hold ``path``, ``value`` and ``received_at``.  Output adds
+    ``rows`` hold ``path``, ``epoch`` (slots), ``value`` and ``received_at``;
+    ``series`` is worked out from ``path`` and ``by`` and named ``name``.  Output adds
     ``value`` (sum of the paths' latest non-null values, null when none),
     ``n_paths`` and ``n_values``.  Each path's latest delivery is a bounded,
     map-side combined aggregate; the merge over paths is a second one.
     """
-    keys = list(keys)
-    latest = latest_per_slot(rows, keys=[*keys, "path"])
-    return latest.groupBy(*keys).agg(F.sum("value").alias("value"),
-                                     F.count(F.lit(1)).cast("int").alias("n_paths"),
-                                     F.count("value").cast("int").alias("n_values"))
+    latest = latest_per_slot(rows, keys=[*by, "path", "epoch"]).withColumn(name, series)
+    return latest.groupBy(*by, name, "epoch").agg(F.sum("value").alias("value"),
+                                                  F.count(F.lit(1)).cast("int").alias("n_paths"),
+                                                  F.count("value").cast("int").alias("n_values"))
 
 
 def clean_samples(samples: DataFrame, keep_received: bool = True) -> DataFrame:
@@ -125,9 +128,8 @@ def sum_across_nodes(samples: DataFrame, m: int = 1) -> DataFrame:
     Per ``(merged_path, slot)``: the sum of non-null values (null when all are
     null), how many paths have a row there, and how many of those are non-null.
     """
-    rows = clean_values(samples.filter(node_count("path") > m)) \
-        .withColumn("merged_path", drop_node("path", m))
-    return merge_latest(rows, ("merged_path", "epoch"))
+    rows = clean_values(samples.filter(node_count("path") > m))
+    return merge_latest(rows, "merged_path", drop_node("path", m))
 
 
 def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
@@ -143,7 +145,7 @@ def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
     non-null).  Output: ``series`` (merged path), ``target`` (node
     ``name_node`` of the merged path), ``epoch`` (slot), ``value``.
 
-    Dedup per ``(series, slot, path)`` and the merge per ``(series, slot)`` are
+    Dedup per ``(path, slot)`` and the merge per ``(series, slot)`` are
     both combined map-side (see :func:`merge_latest`); one hot topic still
     spreads across its slots.
     """
@@ -157,8 +159,7 @@ def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
     if extra_filter is not None:
         rows = rows.filter(extra_filter)
     series = drop_node("path", merge_node, glob_node_count(pattern))
-    rows = clean_values(rows).withColumn("series", series)
-    merged = merge_latest(rows, ("series", "epoch"))
+    merged = merge_latest(clean_values(rows), "series", series)
     return merged.withColumn("target", node("series", name_node)).select(
         "series", "target", "epoch", "value")
 

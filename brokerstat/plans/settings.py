@@ -152,8 +152,7 @@ def slots_for_settings(samples: DataFrame, jobs: list[ConfiguredJob]) -> DataFra
         ids = [j.setting_id for j in jobs if j.spec.name_node == k]
         branch = F.col("setting_id").isin(ids)
         name_node = F.when(branch, F.lit(k)) if name_node is None else name_node.when(branch, F.lit(k))
-    cleaned = clean_values(tagged).withColumn("series", series)
-    merged = merge_latest(cleaned, ("setting_id", "series", "epoch"))
+    merged = merge_latest(clean_values(tagged), "series", series, by=["setting_id"])
     return merged.select("setting_id", "series", F.get(nodes("series"), name_node).alias("target"), "epoch", "value")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import urllib.parse
 
 import pytest
@@ -14,14 +15,16 @@ from brokerstat.functions.paths import drop_node, glob_to_regex, node
 from brokerstat.functions.timefmt import epoch_string, parse_lookback
 from brokerstat.operators import report as rep
 from brokerstat.operators import series as ser
-from brokerstat.operators.samples import (clean_values, latest_per_slot, sum_across_nodes,
-                                          topic_regex_filter)
+from brokerstat.operators.samples import (clean_values, latest_per_slot, merged_slots, sum_across_nodes,
+                                          topic_measure_pattern, topic_regex_filter)
 from brokerstat.plans.ingestion import ReportSpec, ingestion_report
 from brokerstat.plans.series_jobs import series_report
 from brokerstat.plans.settings import validate_settings
+from brokerstat.plans.store import partitioned_rows
 from brokerstat.sinks import delivery
 from brokerstat.sources.render import render_requests, topic_batches
 from brokerstat.sources.series_files import series_source
+from brokerstat.sources.tables import read_table
 
 # The one series of the original job's tests: 21 points 15 s apart, every
 # other value null, the last point null.
@@ -266,3 +269,12 @@ def test_global_positions_spread_full_ties(spark):
     # Values 5999..1 take places 1..5999, the tied rows 6000..8999, and t0 (also 0.0) comes last.
     assert {r["target"] for r in ranked.filter(F.col("position").between(6000, 8999)).collect()} == {"hot"}
     assert ranked.filter(F.col("position") == 9000).collect()[0]["target"] == "t0"
+
+
+def test_latest_deliveries_are_sorted_without_derived_columns(spark, sf0001):
+    """Columns that follow from the path are added after the sort of all raw rows, whose memory they would take."""
+    raw = read_table(spark, sf0001, "metric_samples")
+    for rows in (merged_slots(raw, topic_measure_pattern()), sum_across_nodes(raw), partitioned_rows(raw)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        first = re.findall(r"Aggregate \[([^\]]*)\]", plan)[-1]
+        assert re.sub(r"#\d+L?", "", first) == "_hash, path, epoch"
