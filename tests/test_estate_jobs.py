@@ -151,3 +151,19 @@ def test_a_backlog_of_files_is_put_in_order_of_arrival(spark, data_root, tmp_pat
         "topic", "unix_micros(raised_at)", "last_epoch", "unix_micros(cleared_at)").collect()
     expected = silences_one_by_one(duck_rows(folder, "SELECT path, epoch, value, epoch_us(received_at) FROM metric_samples"))
     assert sorted(map(tuple, alerts), key=str) == expected
+
+
+def test_silences_read_each_batch_once(spark, data_root, tmp_path):
+    """Alerts and states come from one pass over a batch, which holds the feed's rows as they arrived."""
+    raw = read_samples(spark, os.path.join(data_root, "sf0.001"))
+    raw.coalesce(1).write.parquet(str(tmp_path / "feed" / "w"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    feed = raw_sample_stream(spark, str(tmp_path / "feed" / "*"))
+    run_to_end(silence.start_silence_stream(spark, feed.mapInPandas(counted, feed.schema), str(tmp_path / "out")))
+    assert silence.silence_alerts(spark, str(tmp_path / "out")).count() and read.value == raw.count()
