@@ -8,8 +8,8 @@ table; only rows that pass become jobs.
 
 :func:`reports_for_settings` runs any number of jobs in **one pass** over the
 samples: each sample row is tagged with the jobs whose path pattern, time range
-and topic regex it satisfies (conditions inlined as literals, so every regex is
-compiled once and the epoch ranges reach the Parquet scan), then dedup, host
+and topic regex it satisfies (every distinct pattern and regex is tested once, and
+the range of all jobs reaches the Parquet scan), then dedup, host
 merge, records and per-job top-k all group by the job id as well.
 """
 
@@ -22,9 +22,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerstat.functions.paths import drop_node, glob_literal_prefix, nodes, path_matches_glob
+from brokerstat.functions.paths import drop_node, nodes, path_matches_glob
 from brokerstat.functions.patterns import start_anchored
-from brokerstat.functions.timefmt import lookback_seconds, slot_range_filter
+from brokerstat.functions.timefmt import lookback_seconds, slot_of, slot_range_filter
 from brokerstat.operators.ranking import top_k_per_group
 from brokerstat.operators.report import record_order
 from brokerstat.operators.samples import clean_values, merge_latest
@@ -37,6 +37,9 @@ from brokerstat.sources.tables import samples as read_samples
 TARGET_PATTERN = (r"^aliasByNode\(\s*sumSeriesWithWildcards\(\s*(.+?)\s*,\s*(-?[0-9]+)\s*\)"
                   r"\s*,\s*(-?[0-9]+)\s*\)$")
 
+MOST_SECONDS = 2 ** 60  # longer ranges take in all samples
+JOBS_PER_PLAN = 32
+
 
 def _valid_regex(column: Column) -> Column:
     # Compile with java.util.regex.Pattern, the dialect rlike uses; null on error.
@@ -116,45 +119,55 @@ def load_jobs(settings: DataFrame, now: int, setting_id: int | None = None) -> l
     return jobs
 
 
-def _pushable(spec: ReportSpec) -> Column:
-    start, end = spec.end - spec.lookback, spec.end
-    cond = (F.col("epoch") >= F.lit(-(-start // 60) * 60)) & (F.col("epoch") <= F.lit((end // 60) * 60 + 59))
-    prefix = glob_literal_prefix(spec.pattern)
-    return cond & F.col("path").startswith(prefix) if prefix else cond
+def _selector(spec: ReportSpec) -> tuple:
+    """What picks a job's paths.  Jobs of one table share a few selectors and differ in their times."""
+    return spec.pattern, spec.topic_node, spec.regex
+
+
+def _selects(pattern: str, topic_node: int, regex: str | None) -> Column:
+    cond = path_matches_glob(pattern)
+    return cond if regex is None else cond & F.get(nodes("path"), topic_node).rlike(start_anchored(regex))
+
 
+def _width(lookback: int) -> int:
+    """Seconds of the time blocks a job is looked up by: it reaches into two of them at most."""
+    width = 3600
+    while width < min(lookback, MOST_SECONDS):
+        width *= 8
+    return width
 
-def _job_condition(spec: ReportSpec) -> Column:
-    cond = path_matches_glob(spec.pattern) & slot_range_filter(spec.end - spec.lookback, spec.end)
-    if spec.regex is not None:
-        cond = cond & F.get(nodes("path"), spec.topic_node).rlike(start_anchored(spec.regex))
-    return cond
+
+def tagged_samples(samples: DataFrame, jobs: list[ConfiguredJob]) -> DataFrame:
+    """Each sample once for every job it feeds: its columns, ``setting_id, merge_node, name_node``.
+
+    Paths are matched once per selector, and a sample then meets only the jobs that reach into its block
+    of time, so the cost doesn't grow with samples times jobs.
+    """
+    selectors = list(dict.fromkeys(_selector(j.spec) for j in jobs))
+    start = lambda spec: max(spec.end - spec.lookback, -MOST_SECONDS)
+    params = samples.sparkSession.createDataFrame(
+        [(selectors.index(_selector(j.spec)), _width(j.spec.lookback), block, j.setting_id, j.spec.merge_node, j.spec.name_node,
+          start(j.spec), j.spec.end) for j in jobs
+         for block in range(start(j.spec) // _width(j.spec.lookback), j.spec.end // _width(j.spec.lookback) + 1)],
+        "_selector int, _width long, _block long, setting_id long, merge_node int, name_node int, _start long, _end long")
+    matches = F.array_compact(F.array(*[F.when(_selects(*s), F.lit(i)) for i, s in enumerate(selectors)]))
+    widths = F.array(*[F.lit(w).cast("long") for w in sorted({_width(j.spec.lookback) for j in jobs})])
+    # Parquet can skip by the range of all jobs; each job's own range is tested on the slot.
+    rows = samples.filter(slot_range_filter(min(start(j.spec) for j in jobs), max(j.spec.end for j in jobs))).withColumn(
+        "_selector", F.explode(matches)).withColumn("_width", F.explode(widths))
+    slot = slot_of("epoch")
+    return rows.withColumn("_block", (slot - F.pmod(slot, "_width")) / F.col("_width")).withColumn("_block", F.col("_block").cast("long")).join(
+        F.broadcast(params), ["_selector", "_width", "_block"]).where(slot.between(F.col("_start"), F.col("_end"))).select(
+        *samples.columns, "setting_id", "merge_node", "name_node")
 
 
 def slots_for_settings(samples: DataFrame, jobs: list[ConfiguredJob]) -> DataFrame:
     """All jobs' merged slots from one scan: ``setting_id, series, target, epoch, value``."""
-    # A cheap pre-filter Parquet can use (the union of the jobs' epoch ranges
-    # and their literal path prefixes); each job's full condition is then
-    # evaluated once per row to tag the row with the jobs it feeds.
-    scan_filter = reduce(lambda a, b: a | b, (_pushable(j.spec) for j in jobs))
-    tags = F.array_compact(F.array(*[F.when(_job_condition(j.spec), F.lit(j.setting_id))
-                                     for j in jobs]))
-    tagged = samples.filter(scan_filter).withColumn("_tags", tags) \
-        .filter(F.size("_tags") > 0).withColumn("setting_id", F.explode("_tags")).drop("_tags")
-    # Per-job node positions: a short CASE over the distinct values in use.
-    series = None
-    for m in sorted({j.spec.merge_node for j in jobs}):
-        ids = [j.setting_id for j in jobs if j.spec.merge_node == m]
-        branch = F.col("setting_id").isin(ids)
-        series = F.when(branch, drop_node("path", m)) if series is None else \
-            series.when(branch, drop_node("path", m))
-    name_node = None
-    for k in sorted({j.spec.name_node for j in jobs}):
-        ids = [j.setting_id for j in jobs if j.spec.name_node == k]
-        branch = F.col("setting_id").isin(ids)
-        name_node = F.when(branch, F.lit(k)) if name_node is None else name_node.when(branch, F.lit(k))
-    cleaned = clean_values(tagged).withColumn("series", series)
-    merged = merge_latest(cleaned, ("setting_id", "series", "epoch"))
-    return merged.select("setting_id", "series", F.get(nodes("series"), name_node).alias("target"), "epoch", "value")
+    series = reduce(lambda c, m: c.when(F.col("merge_node") == m, drop_node("path", m)),
+                    sorted({j.spec.merge_node for j in jobs}), F)
+    rows = clean_values(tagged_samples(samples, jobs)).withColumn("series", series)
+    merged = merge_latest(rows, ("setting_id", "name_node", "series", "epoch"))
+    return merged.select("setting_id", "series", F.get(nodes("series"), F.col("name_node")).alias("target"), "epoch", "value")
 
 
 def records_for_settings(spark: SparkSession, samples: DataFrame, jobs: list[ConfiguredJob]) -> DataFrame:
@@ -246,22 +259,28 @@ def run_configured_transform(spark: SparkSession, folder: str, now: int,
     """
     jobs = load_jobs(settings_table(spark, folder), now)
     path = work_dir(spark, "configured_records")
-    records_for_settings(spark, read_samples(spark, folder), jobs).write.partitionBy("setting_id").parquet(path)
+    # A job's records are gathered in a task or a few, which write one file each.
+    (records_for_settings(spark, read_samples(spark, folder), jobs).hint("rebalance", "setting_id")
+     .write.partitionBy("setting_id").parquet(path))
     records = spark.read.schema("at_timestamp string, target string, value double, setting_id long").parquet(path)
     if not jobs:
         return transform(records.drop("setting_id")).select(F.lit(0).cast("long").alias("setting_id"), "*")
-    made = [transform(records.filter(F.col("setting_id") == j.setting_id).drop("setting_id"))
-            .select(F.lit(j.setting_id).cast("long").alias("setting_id"), "*") for j in jobs]
     checkpoint_root(spark)
-    rows = reduce(DataFrame.unionByName, made).checkpoint()  # what is delivered is what is returned
-    counts = dict(map(tuple, rows.groupBy("setting_id").count().collect()))
-    for job in jobs:
-        part = rows.filter(F.col("setting_id") == job.setting_id).drop("setting_id")
-        if job.console_writer:
-            delivery.console_sink(part, counts.get(job.setting_id, 0))
-        elif job.output_topic:
-            delivery.deliver_rows(part, job.output_topic, dry_run=dry_run)
-    return rows
+    groups = []
+    for i in range(0, len(jobs), JOBS_PER_PLAN):  # a plan's cost grows faster than its number of jobs
+        group = jobs[i:i + JOBS_PER_PLAN]
+        made = [transform(records.filter(F.col("setting_id") == j.setting_id).drop("setting_id"))
+                .select(F.lit(j.setting_id).cast("long").alias("setting_id"), "*") for j in group]
+        groups.append((group, reduce(DataFrame.unionByName, made).checkpoint()))  # what is delivered is what is returned
+    for group, rows in groups:
+        counts = dict(map(tuple, rows.groupBy("setting_id").count().collect()))
+        for job in group:
+            part = rows.filter(F.col("setting_id") == job.setting_id).drop("setting_id")
+            if job.console_writer:
+                delivery.console_sink(part.coalesce(1), counts.get(job.setting_id, 0))
+            elif job.output_topic:
+                delivery.deliver_rows(part, job.output_topic, dry_run=dry_run)
+    return reduce(DataFrame.unionByName, [rows for _, rows in groups])
 
 
 def share_of_total(records: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Running every settings row in one pass equals running each row on its own."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from brokerstat.plans.settings import (load_jobs, report_per_setting_job, run_configured_setting,
-                                       settings_table)
+from brokerstat import schemas
+from brokerstat.plans.ingestion import ReportSpec
+from brokerstat.plans.settings import (ConfiguredJob, load_jobs, report_per_setting_job, run_configured_setting,
+                                       settings_table, slots_for_settings)
 from tests.conftest import assert_same_rows
 
 NOW = 1779062400
@@ -22,3 +25,17 @@ def test_one_pass_equals_each_setting_alone(spark, data_root):
             .select("at_timestamp", "target", "message_count").collect()
         assert_same_rows(alone, mine, ordered=True)
     together.unpersist()
+
+
+def test_paths_are_matched_once_however_many_jobs_share_them(spark):
+    """Jobs that differ in their times only: one match of the path, and each sample meets its own jobs."""
+    path = "servers.h1.KafkaBrokerTopicMetrics.app_1.MessagesInPerSec.OneMinuteRate"
+    samples = spark.createDataFrame([(path, 60 * i, 1.0, dt.datetime(2026, 5, 18)) for i in range(300)], schemas.METRIC_SAMPLES)
+    spec = lambda end, lookback: ReportSpec(regex="app_", pattern="servers.*.KafkaBrokerTopicMetrics.*.MessagesInPerSec.OneMinuteRate",
+                                            as_of=end, lookback=lookback)
+    jobs = [ConfiguredJob(i, "job", spec(600 * i, 600), False, None) for i in range(1, 30)] + [
+        ConfiguredJob(99, "all", spec(17940, 10 ** 17), False, None)]
+    slots = slots_for_settings(samples, jobs)
+    assert {r["setting_id"]: r["count"] for r in slots.groupBy("setting_id").count().collect()} == {i: 11 for i in range(1, 30)} | {99: 300}
+    plan = lambda some: slots_for_settings(samples, some)._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+    assert plan(jobs) == plan(jobs[:2]) > 0
