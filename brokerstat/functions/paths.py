@@ -134,6 +134,20 @@ def glob_literal_prefix(pattern: str) -> str:
     return pattern[:cut]
 
 
+def literal_ends(pattern: str, dropped: int) -> tuple[str, str]:
+    """The text that starts and ends every path matching the glob once node ``dropped`` is removed.
+
+    Both are whole nodes with their dots and leave at least one node between them.  The glob has no
+    dots inside braces.
+    """
+    parts = pattern.split(".")
+    rest = ".".join(parts[:dropped] + parts[dropped + 1:])
+    head, tail = glob_literal_prefix(rest), glob_literal_suffix(rest)
+    if tail == rest or "." not in tail:
+        tail = ""
+    return head[:head.rfind(".") + 1], tail[tail.find("."):] if tail else ""
+
+
 def path_matches_glob(pattern: str, path="path") -> Column:
     """True when the glob matches the whole path.
 

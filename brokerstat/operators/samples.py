@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerstat.functions.paths import (drop_node, glob_node_count, node, node_count,
+from brokerstat.functions.paths import (drop_node, glob_node_count, literal_ends, node, node_count,
                                         path_matches_glob)
 from brokerstat.functions.patterns import starts_with_regex
 from brokerstat.functions.timefmt import slot_of, slot_range_filter
@@ -102,7 +102,8 @@ def latest_per_slot(samples: DataFrame, keys=("path", "epoch"), carry=(),
 def merge_latest(rows: DataFrame, keys) -> DataFrame:
     """Per ``keys`` (a merge key such as ``(series, slot)``): latest value per path, merged.
 
-    ``rows`` hold ``path``, ``value`` and ``received_at``.  Output adds
+    ``rows`` hold ``path``, ``value`` and ``received_at``; where the merge key names the rest of the
+    path, ``path`` need only hold the node that was removed.  Output adds
     ``value`` (sum of the paths' latest non-null values, null when none),
     ``n_paths`` and ``n_values``.  Each path's latest delivery is a bounded,
     map-side combined aggregate; the merge over paths is a second one.
@@ -126,7 +127,7 @@ def sum_across_nodes(samples: DataFrame, m: int = 1) -> DataFrame:
     null), how many paths have a row there, and how many of those are non-null.
     """
     rows = clean_values(samples.filter(node_count("path") > m)) \
-        .withColumn("merged_path", drop_node("path", m))
+        .withColumns({"merged_path": drop_node("path", m), "path": node("path", m)})
     return merge_latest(rows, ("merged_path", "epoch"))
 
 
@@ -145,7 +146,9 @@ def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
 
     Dedup per ``(series, slot, path)`` and the merge per ``(series, slot)`` are
     both combined map-side (see :func:`merge_latest`); one hot topic still
-    spreads across its slots.
+    spreads across its slots.  These steps sort every selected row, so the rows
+    hold only what differs between paths: the removed node stands for the path,
+    and text that the pattern fixes at either end of the series is added last.
     """
     rows = samples.filter(path_matches_glob(pattern))
     if start is not None or end is not None:
@@ -156,9 +159,14 @@ def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
         rows = rows.filter(starts_with_regex(regex, node("path", topic_node)))
     if extra_filter is not None:
         rows = rows.filter(extra_filter)
-    series = drop_node("path", merge_node, glob_node_count(pattern))
-    rows = clean_values(rows).withColumn("series", series)
-    merged = merge_latest(rows, ("series", "epoch"))
+    count = glob_node_count(pattern)
+    series, path, head, tail = drop_node("path", merge_node, count), F.col("path"), "", ""
+    if count is not None and merge_node < count:
+        head, tail = literal_ends(pattern, merge_node)
+        series = F.substring(series, F.lit(len(head) + 1), F.length(series) - len(head) - len(tail))
+        path = node("path", merge_node)
+    rows = clean_values(rows).withColumns({"series": series, "path": path})
+    merged = merge_latest(rows, ("series", "epoch")).withColumn("series", F.concat(F.lit(head), "series", F.lit(tail)))
     return merged.withColumn("target", node("series", name_node)).select(
         "series", "target", "epoch", "value")
 

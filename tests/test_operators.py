@@ -277,3 +277,24 @@ def test_latest_deliveries_are_sorted_without_derived_columns(spark, sf0001):
     plan = partitioned_rows(raw)._jdf.queryExecution().optimizedPlan().toString()
     first = re.findall(r"Aggregate \[([^\]]*)\]", plan)[-1]
     assert re.sub(r"#\d+L?", "", first) == "path, epoch"
+
+
+@pytest.mark.parametrize("pattern, merge_node, key, series", [
+    ("servers.*.Topics.*.In.Rate", 1, ("a", "h1"), "servers.Topics.a.In.Rate"),
+    ("servers.*.Topics.*.{In,Out}.Rate", 1, ("a.In", "h1"), "servers.Topics.a.In.Rate"),
+    ("servers.h1.Topics.a.In.*", 5, ("In", "Rate"), "servers.h1.Topics.a.In"),
+    ("*.h1.Topics.a.In.Rate", 0, ("Rate", "servers"), "h1.Topics.a.In.Rate"),
+    ("servers.*.Topics.a.In.Rate", 3, ("h1", "a"), "servers.h1.Topics.In.Rate"),
+    ("servers.{h1.Topics,h2}.a.In.Rate", 1, ("servers.Topics.a.In.Rate", "servers.h1.Topics.a.In.Rate"), "servers.Topics.a.In.Rate"),
+    ("servers.*.Topics.*.In.Rate", 9, ("servers.h1.Topics.a.In.Rate", "servers.h1.Topics.a.In.Rate"), "servers.h1.Topics.a.In.Rate")])
+def test_merge_sorts_only_what_differs_between_paths(spark, monkeypatch, pattern, merge_node, key, series):
+    """All selected rows are sorted by these keys, so their length decides the memory of a task."""
+    from brokerstat.operators import samples as ops
+
+    sorted_rows, merge = [], ops.merge_latest
+    monkeypatch.setattr(ops, "merge_latest", lambda rows, keys: sorted_rows.append(rows) or merge(rows, keys))
+    at = dt.datetime(2026, 5, 18)
+    raw = spark.createDataFrame([("servers.h1.Topics.a.In.Rate", 60, 2.0, at)] * 2, "path string, epoch long, value double, received_at timestamp")
+    merged = ops.merged_slots(raw, pattern, merge_node=merge_node)
+    assert {(r["series"], r["path"]) for r in sorted_rows[0].collect()} == {key}
+    assert [(r["series"], r["epoch"], r["value"]) for r in merged.collect()] == [(series, 60, 2.0)]
