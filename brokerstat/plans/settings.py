@@ -124,9 +124,10 @@ def _selector(spec: ReportSpec) -> tuple:
     return spec.pattern, spec.topic_node, spec.regex
 
 
-def _selects(pattern: str, topic_node: int, regex: str | None) -> Column:
-    cond = path_matches_glob(pattern)
-    return cond if regex is None else cond & F.get(nodes("path"), topic_node).rlike(start_anchored(regex))
+def _numbers_where(conditions: list[Column]) -> Column:
+    """The numbers of the conditions that hold, one row each."""
+    # Unlike a filter with a lambda, array_remove leaves the conditions in compiled code.
+    return F.explode(F.array_remove(F.array(*[F.when(c, F.lit(i)).otherwise(F.lit(-1)) for i, c in enumerate(conditions)]), -1))
 
 
 def _width(lookback: int) -> int:
@@ -140,8 +141,8 @@ def _width(lookback: int) -> int:
 def tagged_samples(samples: DataFrame, jobs: list[ConfiguredJob]) -> DataFrame:
     """Each sample once for every job it feeds: its columns, ``setting_id, merge_node, name_node``.
 
-    Paths are matched once per selector, and a sample then meets only the jobs that reach into its block
-    of time, so the cost doesn't grow with samples times jobs.
+    A path is matched once per pattern, its topic once per regex used with that pattern, and a sample then
+    meets only the jobs that reach into its block of time, so the cost doesn't grow with samples times jobs.
     """
     selectors = list(dict.fromkeys(_selector(j.spec) for j in jobs))
     start = lambda spec: max(spec.end - spec.lookback, -MOST_SECONDS)
@@ -150,11 +151,16 @@ def tagged_samples(samples: DataFrame, jobs: list[ConfiguredJob]) -> DataFrame:
           start(j.spec), j.spec.end) for j in jobs
          for block in range(start(j.spec) // _width(j.spec.lookback), j.spec.end // _width(j.spec.lookback) + 1)],
         "_selector int, _width long, _block long, setting_id long, merge_node int, name_node int, _start long, _end long")
-    matches = F.array_compact(F.array(*[F.when(_selects(*s), F.lit(i)) for i, s in enumerate(selectors)]))
+    patterns = list(dict.fromkeys(s[:2] for s in selectors))
+    topic_node = F.get(F.array(*[F.lit(n) for _, n in patterns]), F.col("_pattern"))
+    selected = [(F.col("_pattern") == patterns.index((pattern, n))) & (
+        F.lit(True) if regex is None else F.col("_topic").rlike(start_anchored(regex))) for pattern, n, regex in selectors]
     widths = F.array(*[F.lit(w).cast("long") for w in sorted({_width(j.spec.lookback) for j in jobs})])
     # Parquet can skip by the range of all jobs; each job's own range is tested on the slot.
     rows = samples.filter(slot_range_filter(min(start(j.spec) for j in jobs), max(j.spec.end for j in jobs))).withColumn(
-        "_selector", F.explode(matches)).withColumn("_width", F.explode(widths))
+        "_pattern", _numbers_where([path_matches_glob(pattern) for pattern, _ in patterns])).withColumn(
+        "_topic", F.get(nodes("path"), topic_node)).withColumn(
+        "_selector", _numbers_where(selected)).withColumn("_width", F.explode(widths))
     slot = slot_of("epoch")
     return rows.withColumn("_block", (slot - F.pmod(slot, "_width")) / F.col("_width")).withColumn("_block", F.col("_block").cast("long")).join(
         F.broadcast(params), ["_selector", "_width", "_block"]).where(slot.between(F.col("_start"), F.col("_end"))).select(
@@ -165,7 +171,8 @@ def slots_for_settings(samples: DataFrame, jobs: list[ConfiguredJob]) -> DataFra
     """All jobs' merged slots from one scan: ``setting_id, series, target, epoch, value``."""
     series = reduce(lambda c, m: c.when(F.col("merge_node") == m, drop_node("path", m)),
                     sorted({j.spec.merge_node for j in jobs}), F)
-    rows = clean_values(tagged_samples(samples, jobs)).withColumn("series", series)
+    # Beside the series, the removed node tells its paths apart.
+    rows = clean_values(tagged_samples(samples, jobs)).withColumns({"series": series, "path": F.get(nodes("path"), F.col("merge_node"))})
     merged = merge_latest(rows, ("setting_id", "name_node", "series", "epoch"))
     return merged.select("setting_id", "series", F.get(nodes("series"), F.col("name_node")).alias("target"), "epoch", "value")
 

@@ -39,3 +39,19 @@ def test_paths_are_matched_once_however_many_jobs_share_them(spark):
     assert {r["setting_id"]: r["count"] for r in slots.groupBy("setting_id").count().collect()} == {i: 11 for i in range(1, 30)} | {99: 300}
     plan = lambda some: slots_for_settings(samples, some)._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
     assert plan(jobs) == plan(jobs[:2]) > 0
+
+
+def test_a_path_is_matched_once_for_all_topic_regexes(spark):
+    pattern = "servers.*.KafkaBrokerTopicMetrics.*.MessagesInPerSec.OneMinuteRate"
+    at = dt.datetime(2026, 5, 18)
+    samples = spark.createDataFrame([(pattern.replace("*", host, 1).replace("*", topic), 60, value, at) for host, topic, value in [
+        ("h1", "app_1", 1.0), ("h2", "app_1", 2.0), ("h2", "app_1", 2.0), ("h1", "svc_1", 4.0)]], schemas.METRIC_SAMPLES)
+    jobs = [ConfiguredJob(i, "job", ReportSpec(regex=regex, pattern=used, as_of=60, lookback=60, merge_node=merge, name_node=2), False, None)
+            for i, (regex, used, merge) in enumerate([("app_", pattern, 1), ("svc_", pattern, 1), (None, pattern, 1), ("app_", pattern, 9),
+                                                      (None, pattern.replace("*", "h1", 1), 1)])]
+    slots = slots_for_settings(samples, jobs)
+    assert sorted((r["setting_id"], r["target"], r["value"]) for r in slots.collect()) == [
+        (0, "app_1", 3.0), (1, "svc_1", 4.0), (2, "app_1", 3.0), (2, "svc_1", 4.0),
+        (3, "KafkaBrokerTopicMetrics", 1.0), (3, "KafkaBrokerTopicMetrics", 2.0), (4, "app_1", 1.0), (4, "svc_1", 4.0)]
+    plan = slots_for_settings(samples, jobs[:4])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("^servers") == 1
