@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from brokerstat import schemas
 from brokerstat.functions.timefmt import slot_of, utc_day, utc_hour
 from brokerstat.operators.samples import latest_per_slot
-from brokerstat.session import work_dir
+from brokerstat.session import small_tasks, work_dir
 from brokerstat.sources.tables import samples as read_samples
 
 # Possessive quantifiers: a path is read once, however long it is.
@@ -78,6 +78,7 @@ def replace_partitions(spark: SparkSession, rows: Callable[[], DataFrame], store
     it computes its own rows, whatever batch it brings.  A store's merges run one at a time and
     share one ``staging`` folder.  A run removes only what it has staged itself.
     """
+    small_tasks(spark)  # each task sorts the staged rows that it reads
     staged = complete_folders(spark, staging)
     for name in staged:
         if not name.endswith(APPLIED) and name + APPLIED not in staged:
