@@ -107,10 +107,15 @@ def merge_latest(rows: DataFrame, keys) -> DataFrame:
     ``value`` (sum of the paths' latest non-null values, null when none),
     ``n_paths`` and ``n_values``.  Each path's latest delivery is a bounded,
     map-side combined aggregate; the merge over paths is a second one.
+
+    The latest deliveries come out sorted by ``keys``.  A struct among the
+    merge's aggregates makes Spark merge them in that order, slot by slot; it
+    would otherwise keep a hash table of all slots of a task beside its rows.
     """
     keys = list(keys)
     latest = latest_per_slot(rows, keys=[*keys, "path"])
-    return latest.groupBy(*keys).agg(F.sum("value").alias("value"),
+    has_value = F.max(F.struct(F.col("value").isNotNull().alias("any")))["any"]
+    return latest.groupBy(*keys).agg(F.when(has_value, F.sum("value")).alias("value"),
                                      F.count(F.lit(1)).cast("int").alias("n_paths"),
                                      F.count("value").cast("int").alias("n_values"))
 

@@ -298,3 +298,13 @@ def test_merge_sorts_only_what_differs_between_paths(spark, monkeypatch, pattern
     merged = ops.merged_slots(raw, pattern, merge_node=merge_node)
     assert {(r["series"], r["path"]) for r in sorted_rows[0].collect()} == {key}
     assert [(r["series"], r["epoch"], r["value"]) for r in merged.collect()] == [(series, 60, 2.0)]
+
+
+def test_hosts_are_merged_without_a_table_of_all_slots(spark):
+    """A hash table of every slot of a task would take more memory than the sorted rows it is filled from."""
+    at = dt.datetime(2026, 5, 18)
+    raw = spark.createDataFrame([("servers.h1.a", 60, 2.0, at), ("servers.h2.a", 60, None, at), ("servers.h1.a", 120, None, at)],
+                                "path string, epoch long, value double, received_at timestamp")
+    merged = sum_across_nodes(raw)
+    assert "HashAggregate" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert {(r["epoch"], r["value"], r["n_paths"], r["n_values"]) for r in merged.collect()} == {(60, 2.0, 2, 1), (120, None, 1, 0)}
