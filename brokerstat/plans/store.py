samples_upsert_merge: gather a batch's hours while its bad rows are written

Symptom: A merge read its batch three times: for the bad rows, for the list of hours to rewrite, and for the merge itself.
Evidence: Over 0.09 GB of samples the query read 30.9 million rows, and checking the paths for the list of hours took as long as writing the bad rows (about 12 CPU seconds each).
Fix: The pass that writes the bad rows also gathers the days and hours of the good ones, so the separate pass is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1185 -> 1184 s, shuffle 4.94 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 4.36 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7045 -> 5406 s, shuffle 31.26 -> 31.25 GB, spill 0.00 -> 0.00 GB, read 33.92 -> 29.33 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1431 -> 1088 s, shuffle 4.94 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 4.36 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,9 +105,17 @@ def quarantine_reason(path: Column | str = "path", value: Column | str = "value"
             .when(bad_value, F.lit("non_finite_value")))
 
 
-def quarantined_rows(raw: DataFrame) -> DataFrame:
-    """Every bad raw row (repeats kept) with its reason."""
-    return raw.withColumn("reason", quarantine_reason()).filter(F.col("reason").isNotNull())
+def quarantined_rows(raw: DataFrame, good: Observation | None = None) -> DataFrame:
+    """Every bad raw row (repeats kept) with its reason.
+
+    While the result is written, ``good`` gathers the ``hours`` of all other rows: their ``(day, hour)`` pairs.
+    """
+    rows = raw.withColumn("reason", quarantine_reason())
+    if good is not None:
+        slot = slot_of("epoch")
+        pair = F.when(F.col("reason").isNull(), F.struct(utc_day(slot), hour_of(slot)))
+        rows = rows.observe(good, F.collect_set(pair).alias("hours"))
+    return rows.filter(F.col("reason").isNotNull())
 
 
 def store_rows(raw: DataFrame, validate: bool = True) -> DataFrame:
@@ -192,16 +200,17 @@ def merge_samples(spark: SparkSession, batch_rows: DataFrame, store_path: str,
                   quarantine_path: str, batch: str, staging_path: str) -> None:
     """Merge a batch of raw rows into the store, touching only its days and hours.
 
-    The affected partitions are read (the batch's day/hour pairs become literal
-    partition filters), combined with the batch, reduced again and staged to
-    ``staging_path``; the staged rows then replace exactly those partitions.  A
+    The batch is read twice: once for its bad rows and the day/hour pairs of the
+    good ones, once to merge.  The affected partitions are read (the pairs become
+    literal partition filters), combined with the batch, reduced again and staged
+    to ``staging_path``; the staged rows then replace exactly those partitions.  A
     merge that stopped halfway is finished by the next one with the same
     ``staging_path``, which may bring the same batch or another.
     """
-    _write_quarantine(quarantined_rows(batch_rows), quarantine_path, batch)
+    seen = Observation()
+    _write_quarantine(quarantined_rows(batch_rows, seen), quarantine_path, batch)
+    pairs = [tuple(pair) for pair in seen.get["hours"]]
     good = batch_rows.filter(quarantine_reason().isNull())
-    slot = slot_of("epoch")
-    pairs = [tuple(r) for r in good.select(utc_day(slot), hour_of(slot)).distinct().collect()]
     columns = schemas.METRIC_SAMPLES.fieldNames()
 
     def combined() -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from brokerstat import schemas
 from brokerstat.functions.timefmt import utc_day
 from brokerstat.plans.store import (ingest_samples, merge_samples, quarantined_rows,
                                     read_quarantine, read_store, store_rows)
@@ -65,3 +66,29 @@ def test_rerun_of_ingest_leaves_store_unchanged(spark):
     assert got == [("a.b", 60, 1.0, "1970-01-01"), ("a.b", 86460, None, "1970-01-02")]
     reasons = sorted(r["reason"] for r in read_quarantine(spark, f"{base}/q").collect())
     assert reasons == ["bad_path", "non_finite_value"]
+
+
+def test_merge_reads_its_batch_twice(spark):
+    """Once for bad rows and hours, once to merge; an hour that only bad rows reach stays as it is."""
+    at, t = 1777856400, dt.datetime(2026, 5, 4, 1)
+    base = tempfile.mkdtemp(prefix="brokerstat-store-")
+    store, quarantine = f"{base}/store", f"{base}/quarantine"
+    old = [("a.b", at, 1.0, t), ("a.b", at + 3600, 1.0, t)]
+    ingest_samples(spark.createDataFrame(old, schemas.METRIC_SAMPLES), store, quarantine)
+    before = _files(store)["day=2026-05-04"]
+    batch = [("a.b", at + 5, None, t), ("a.b", at + 60, 2.0, t), ("a.b", at + 60, 2.0, t), ("c", -30, 3.0, t),
+             ("a..b", at + 3600, 1.0, t), ("a..b", at + 3600, 1.0, t), ("a.b", at + 3600, float("nan"), t)]
+    sc = spark.sparkContext
+    for rows in (batch, []):
+        read = sc.accumulator(0)
+        counted = sc.parallelize(rows, 2).map(lambda row, read=read: read.add(1) or row)
+        merge_samples(spark, spark.createDataFrame(counted, schemas.METRIC_SAMPLES), store, quarantine,
+                      f"late-{len(rows)}", f"{base}/stage")
+        assert read.value == 2 * len(rows)
+        got = {(r["path"], r["epoch"], r["value"], str(r["day"])) for r in read_store(spark, store).collect()}
+        assert got == {("a.b", at, 1.0, "2026-05-04"), ("a.b", at + 60, 2.0, "2026-05-04"),
+                       ("a.b", at + 3600, 1.0, "2026-05-04"), ("c", -60, 3.0, "1969-12-31")}
+        assert read_quarantine(spark, quarantine).count() == 3
+    after = _files(store)["day=2026-05-04"]
+    assert [f for f in after if "hour=2" in f] == [f for f in before if "hour=2" in f]
+    assert [f for f in after if "hour=1" in f] != [f for f in before if "hour=1" in f]
