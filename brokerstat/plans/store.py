@@ -127,24 +127,35 @@ def store_rows(raw: DataFrame, validate: bool = True) -> DataFrame:
     return partitioned_rows(raw, validate).drop("hour")
 
 
-def partitioned_rows(raw: DataFrame, validate: bool = True) -> DataFrame:
+def partitioned_rows(raw: DataFrame, validate: bool = True, gather: str = "latest") -> DataFrame:
     """:func:`store_rows` plus the ``hour`` partition column, clustered for writing.
 
     With ``validate`` (the clean store) bad rows are left out; without it every
     row takes part and NaN counts as a gap, which is what the reports use.
+
+    ``gather`` names the rows that are brought together by output partition: the
+    ``latest`` ones, ``all`` rows, or ``none``.  ``all`` is for rows that were
+    reduced before and hold few deliveries of a slot: the latest are then found in
+    their partition, without a shuffle of their own.  With ``all`` and ``none``
+    each task's rows come out in order of day, hour, path and slot.
     """
     if validate:
         rows = raw.filter(quarantine_reason().isNull())
     else:
         rows = raw.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
-    latest = latest_per_slot(rows.withColumn("epoch", slot_of("epoch")), keep_received=True) \
-        .withColumn("day", utc_day("epoch")).withColumn("hour", hour_of()) \
-        .withColumn("_bucket", F.pmod(F.xxhash64("path"), F.lit(_buckets(raw))))
-    # De-duplicated rows are then gathered by output partition (day, hour) and
-    # a path bucket, so each task writes one file per bucket it holds instead
-    # of one file per partition it happens to touch.
-    return latest.repartition("day", "hour", "_bucket") \
-        .select("path", "epoch", "value", "received_at", "day", "hour")
+    rows = rows.withColumn("epoch", slot_of("epoch"))
+    place = {"day": utc_day("epoch"), "hour": hour_of(),
+             "_bucket": F.pmod(F.xxhash64("path"), F.lit(_buckets(raw)))}
+    # Rows are gathered by output partition (day, hour) and a path bucket, so
+    # each task writes one file per bucket it holds instead of one file per
+    # partition it happens to touch.
+    if gather == "latest":
+        latest = latest_per_slot(rows, keep_received=True).withColumns(place).repartition(*place)
+    else:
+        order, rows = (*PARTITIONS, "path", "epoch"), rows.withColumns(place)
+        latest = latest_per_slot(rows.repartition(*place), order, carry=["_bucket"], keep_received=True) \
+            if gather == "all" else latest_per_slot(rows, order, keep_received=True)
+    return latest.select("path", "epoch", "value", "received_at", "day", "hour")
 
 
 def hour_of(epoch="epoch"):

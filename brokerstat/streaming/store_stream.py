@@ -1,7 +1,7 @@
 """Keep a table of samples current from the raw feed read as a stream.
 
 Each micro-batch is reduced to the latest delivery per ``(path, slot)`` and appended as it is, so
-late rows cost no more than others.  Readers take the latest delivery over the appended batches and
+late rows cost no more than others, and its hours are noted while it is written.  Readers take the latest delivery over the appended batches and
 the compacted store.  Every ``compact_every`` batches the appended rows are merged into the store, which
 is partitioned by day and hour, rewriting each hour they reach once.  Derived tables (topic windows,
 hourly reports) are recomputed after each batch for exactly the hours it touched and swapped in with a
@@ -18,7 +18,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brokerstat import schemas
@@ -55,17 +56,18 @@ class SampleTable:
     def __init__(self, spark: SparkSession, base: str, validate: bool = True):
         self.spark, self.base, self.validate = spark, base, validate
         self.store, self.recent = f"{base}/store", f"{base}/recent"
-        self.own: set[str] = set()  # batches appended by this object, which it may remove
+        self.own: dict[str, list] = {}  # batches appended by this object, which it may remove, and their hours
 
     def append(self, batch: DataFrame, batch_id: int) -> list:
         """Add one batch of raw rows; return the ``(day, hour)`` pairs it touches."""
         name = f"{batch_id:012d}-{uuid.uuid4().hex}"
         if self.validate:
             _write_quarantine(quarantined_rows(batch), f"{self.base}/quarantine", f"stream-{batch_id}")
-        rows = partitioned_rows(batch, self.validate)
-        rows.sortWithinPartitions(*PARTITIONS, "path", "epoch").write.parquet(f"{self.recent}/{name}")
-        self.own.add(name)
-        return self._hours([name])
+        seen = Observation()
+        rows = partitioned_rows(batch, self.validate, gather="none")
+        rows.observe(seen, F.collect_set(F.struct(*PARTITIONS)).alias("hours")).write.parquet(f"{self.recent}/{name}")
+        self.own[name] = [tuple(pair) for pair in seen.get["hours"]]
+        return self.own[name]
 
     def rows(self, hours: list | None = None) -> DataFrame:
         """The table's present rows, of all hours or of the given ``(day, hour)`` pairs."""
@@ -74,7 +76,7 @@ class SampleTable:
             rows = rows.unionByName(read_store_partitions(self.spark, self.store))
         if hours is not None:
             rows = rows.filter(in_partitions(hours))
-        return partitioned_rows(rows.select(*schemas.METRIC_SAMPLES.fieldNames()), validate=False)
+        return partitioned_rows(rows.select(*schemas.METRIC_SAMPLES.fieldNames()), validate=False, gather="all")
 
     def compact(self) -> None:
         """Merge the appended batches into the store."""
@@ -90,7 +92,7 @@ class SampleTable:
                 for done in (f"{path}/_SUCCESS", path):  # without its mark a half-removed batch isn't read
                     files, target = _folder(self.spark, done)
                     files.delete(target, True)
-                self.own.remove(name)
+                del self.own[name]
             else:
                 self.spark.range(1).write.mode("append").parquet(path + APPLIED)
 
@@ -104,7 +106,11 @@ class SampleTable:
         return self.spark.read.schema(STORE_LAYOUT).parquet(*[f"{self.recent}/{n}" for n in names])
 
     def _hours(self, names: list[str]) -> list:
-        return [tuple(r) for r in self._appended(names).select(*PARTITIONS).distinct().collect()]
+        """The ``(day, hour)`` pairs of appended batches; only those of an earlier run are read for it."""
+        hours = {pair for n in names for pair in self.own.get(n, [])}
+        if earlier := [n for n in names if n not in self.own]:
+            hours.update(tuple(r) for r in self._appended(earlier).select(*PARTITIONS).distinct().collect())
+        return list(hours)
 
     def _has_store(self) -> bool:
         files, target = _folder(self.spark, self.store)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from brokerstat import schemas
 from brokerstat.plans.store import quarantined_rows, read_quarantine, read_store, store_rows
 from brokerstat.sources.tables import samples as read_samples
 from brokerstat.streaming.reports import (hourly_reports, stream_hourly_reports,
@@ -73,6 +75,25 @@ def test_batches_are_appended_and_compacted_once(spark, sf001):
     assert len(waiting()) == 2  # the other run's batch, marked as merged
 
 
+def test_appended_batches_merge_with_one_shuffle(spark):
+    """Batches are reduced when they are appended, so that merging them gathers rows by hour only."""
+    at, t = 1777856400, [dt.datetime(2026, 5, 4, hour) for hour in range(4)]
+    first = [("a.b", at, 1.0, t[1]), ("a.b", at + 9, 5.0, t[0]), ("a.b", at + 3600, None, t[1]), ("a..b", at + 7200, 1.0, t[1])]
+    second = [("a.b", at, None, t[1]), ("a.b", at + 3600, 2.0, t[1]), ("c", at, 3.0, t[2]), ("c", at, 4.0, t[2]), ("c", -30, 0.0, t[3])]
+    base = tempfile.mkdtemp(prefix="brokerstat-merge-")
+    table = SampleTable(spark, base)
+    day = dt.date(2026, 5, 4)
+    assert sorted(table.append(spark.createDataFrame(first, schemas.METRIC_SAMPLES), 0)) == [(day, 1), (day, 2)]
+    table.append(spark.createDataFrame(second, schemas.METRIC_SAMPLES), 1)
+    assert table.append(spark.createDataFrame([], schemas.METRIC_SAMPLES), 2) == []
+    assert table.rows()._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    expected = store_rows(spark.createDataFrame(first + second, schemas.METRIC_SAMPLES)).collect()
+    assert len(expected) == 4
+    assert_same_rows(table.rows().drop("hour").collect(), expected)
+    SampleTable(spark, base).compact()  # another run has to read the batches' hours
+    assert_same_rows(read_store(spark, f"{base}/store").collect(), expected)
+
+
 def test_derived_streams_match_batch(spark, sf001):
     frames = _feed_files(spark, sf001, 4)
     source = tempfile.mkdtemp(prefix="brokerstat-source-")
