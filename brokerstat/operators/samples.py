topic_rates_stream: shuffle appended rows once for the topic windows

Symptom: Before each update of the topic windows, the stream shuffled the appended rows to find the latest deliveries, then twice more to find them again and to add up the hosts.
Evidence: Over 0.09 GB of samples 370 MB were shuffled, in a plan with 6 shuffles and 7 sorts.
Fix: The windows take the appended rows as they are and find the latest deliveries themselves. The rows go straight to their series and slot, where both steps run; the hourly reports do the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 754 s, shuffle 6.33 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.71 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 9848 -> 6014 s, shuffle 100.39 -> 41.38 GB, spill 8.80 -> 0.00 GB, read 16.50 -> 20.83 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 1342 -> 503 MB; with hot keys, at 1 GB of input CPU 923 -> 775 s, shuffle 6.33 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.71 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -139,7 +139,7 @@ def sum_across_nodes(samples: DataFrame, m: int = 1) -> DataFrame:
 def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
                  start: int | None = None, end: int | None = None,
                  topic_node: int = 3, merge_node: int = 1, name_node: int = 2,
-                 extra_filter: Column | None = None) -> DataFrame:
+                 extra_filter: Column | None = None, few_repeats: bool = False) -> DataFrame:
     """Per series and slot, the sum over hosts of the latest values.
 
     Selects paths matching ``pattern`` in full, slots in ``[start, end]`` and
@@ -154,6 +154,9 @@ def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
     spreads across its slots.  These steps sort every selected row, so the rows
     hold only what differs between paths: the removed node stands for the path,
     and text that the pattern fixes at either end of the series is added last.
+
+    ``few_repeats`` is for samples that were reduced before and hold few deliveries
+    of a path and slot: they are shuffled once, by series and slot, for both steps.
     """
     rows = samples.filter(path_matches_glob(pattern))
     if start is not None or end is not None:
@@ -171,6 +174,8 @@ def merged_slots(samples: DataFrame, pattern: str, regex: str | None = None,
         series = F.substring(series, F.lit(len(head) + 1), F.length(series) - len(head) - len(tail))
         path = node("path", merge_node)
     rows = clean_values(rows).withColumns({"series": series, "path": path})
+    if few_repeats:
+        rows = rows.repartition("series", "epoch")
     merged = merge_latest(rows, ("series", "epoch")).withColumn("series", F.concat(F.lit(head), "series", F.lit(tail)))
     return merged.withColumn("target", node("series", name_node)).select(
         "series", "target", "epoch", "value")

@@ -26,18 +26,19 @@ from brokerstat.streaming.store_stream import (SampleTable, overwrite_partitions
 MESSAGES_IN = topic_measure_pattern("MessagesInPerSec", "OneMinuteRate")
 
 
-def topic_windows(store_rows: DataFrame, width: int = 300) -> DataFrame:
+def topic_windows(store_rows: DataFrame, width: int = 300, few_repeats: bool = False) -> DataFrame:
     """Per topic and window: total, present slots and peak of the merged rate."""
-    slots = merged_slots(store_rows, MESSAGES_IN)
+    slots = merged_slots(store_rows, MESSAGES_IN, few_repeats=few_repeats)
     return slots.groupBy(F.col("target").alias("topic"),
                          slot_of("epoch", width).alias("window_start")).agg(
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_rate"),
         F.count(F.lit(1)).cast("int").alias("n_slots"), F.max("value").alias("max_rate"))
 
 
-def hourly_reports(store_rows: DataFrame, regex: str = DEFAULT_REGEX, k: int = 20) -> DataFrame:
+def hourly_reports(store_rows: DataFrame, regex: str = DEFAULT_REGEX, k: int = 20,
+                   few_repeats: bool = False) -> DataFrame:
     """Per hour window: a total row and the top-k topics by summed merged rate."""
-    slots = merged_slots(store_rows, MESSAGES_IN, regex)
+    slots = merged_slots(store_rows, MESSAGES_IN, regex, few_repeats=few_repeats)
     records = slots.groupBy(slot_of("epoch", 3600).alias("window_start"), "series", "target").agg(
         F.max("epoch").cast("string").alias("at_timestamp"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
@@ -53,7 +54,7 @@ def hourly_reports(store_rows: DataFrame, regex: str = DEFAULT_REGEX, k: int = 2
 
 def _refresher(builder, out_path: str, time_col: str):
     def refresh(rows: DataFrame) -> None:
-        result = builder(rows.select("path", "epoch", "value", "received_at")) \
+        result = builder(rows.select("path", "epoch", "value", "received_at"), few_repeats=True) \
             .withColumn("day", utc_day(time_col)) \
             .withColumn("hour", hour_of(time_col))
         overwrite_partitions(result, out_path, f"{out_path}-stage/{uuid.uuid4().hex}")

@@ -69,14 +69,18 @@ class SampleTable:
         self.own[name] = [tuple(pair) for pair in seen.get["hours"]]
         return self.own[name]
 
-    def rows(self, hours: list | None = None) -> DataFrame:
-        """The table's present rows, of all hours or of the given ``(day, hour)`` pairs."""
+    def rows(self, hours: list | None = None, latest: bool = True) -> DataFrame:
+        """The table's present rows, of all hours or of the given ``(day, hour)`` pairs.
+
+        Without ``latest`` a slot that several batches delivered has a row for each of them.
+        """
         rows = self._appended(self._waiting())
         if self._has_store():
             rows = rows.unionByName(read_store_partitions(self.spark, self.store))
         if hours is not None:
             rows = rows.filter(in_partitions(hours))
-        return partitioned_rows(rows.select(*schemas.METRIC_SAMPLES.fieldNames()), validate=False, gather="all")
+        rows = rows.select(*schemas.METRIC_SAMPLES.fieldNames())
+        return partitioned_rows(rows, validate=False, gather="all") if latest else rows
 
     def compact(self) -> None:
         """Merge the appended batches into the store."""
@@ -120,13 +124,16 @@ class SampleTable:
 def start_store_stream(table: SampleTable, raw: DataFrame, refreshers: tuple[Refresher, ...] = (),
                        available_now: bool = True, checkpoint: str | None = None,
                        compact_every: int = 60) -> StreamingQuery:
-    """Start the stream that feeds ``table``; ``refreshers`` get the present rows of the hours each batch touches."""
+    """Start the stream that feeds ``table``.
+
+    ``refreshers`` get the rows of the hours each batch touches, and find a slot's latest delivery themselves.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         hours = table.append(batch, batch_id)
         if hours:
             for refresh in refreshers:
-                refresh(table.rows(hours))
+                refresh(table.rows(hours, latest=False))
         if (batch_id + 1) % compact_every == 0:
             table.compact()
 

@@ -94,6 +94,24 @@ def test_appended_batches_merge_with_one_shuffle(spark):
     assert_same_rows(read_store(spark, f"{base}/store").collect(), expected)
 
 
+def test_windows_shuffle_appended_rows_once(spark):
+    """Appended rows go to their topic's slot at once; slots that several batches delivered count once."""
+    at, t = 1777856400, [dt.datetime(2026, 5, 4, hour) for hour in range(4)]
+    path = lambda host, topic: f"servers.{host}.KafkaBrokerTopicMetrics.{topic}.MessagesInPerSec.OneMinuteRate"
+    a, b, c = path("h1", "app_in_a"), path("h2", "app_in_a"), path("h1", "app_in_c")
+    batches = [[(a, at, 1.0, t[1]), (b, at + 5, 2.0, t[1]), (a, at + 60, float("nan"), t[1]), (c, at, None, t[1])],
+               [(a, at, 8.0, t[2]), (b, at, 9.0, t[0]), (a, at + 60, 4.0, t[1]), (a, at + 60, 4.0, t[1]), (c, at, None, t[1])]]
+    table = SampleTable(spark, tempfile.mkdtemp(prefix="brokerstat-windows-"), validate=False)
+    for batch_id, rows in enumerate(batches):
+        hours = table.append(spark.createDataFrame(rows, schemas.METRIC_SAMPLES), batch_id)
+    kept, raw = table.rows(hours, latest=False), spark.createDataFrame(sum(batches, []), schemas.METRIC_SAMPLES)
+    windows = topic_windows(kept, few_repeats=True)
+    assert windows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2  # slots, then windows
+    assert_same_rows(windows.collect(), [("app_in_a", at, 14.0, 2, 10.0), ("app_in_c", at, 0.0, 1, None)])
+    assert_same_rows(topic_windows(raw).collect(), windows.collect())
+    assert_same_rows(hourly_reports(kept, few_repeats=True).collect(), hourly_reports(raw).collect())
+
+
 def test_derived_streams_match_batch(spark, sf001):
     frames = _feed_files(spark, sf001, 4)
     source = tempfile.mkdtemp(prefix="brokerstat-source-")
